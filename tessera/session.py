@@ -48,3 +48,36 @@ def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/tessera/{job}/{digest}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, sorted."""
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(s.getPath().toString()) for s in found)
+
+
+def complete_output(spark: SparkSession, folder: str) -> str | None:
+    """A finished attempt below ``folder``: a child folder holding ``_SUCCESS``, if any."""
+    done = glob_paths(spark, f"{folder.rstrip('/')}/*/_SUCCESS")
+    return done[0].rsplit("/", 1)[0] if done else None
+
+
+def attempt_dir(folder: str) -> str:
+    """A new attempt folder below ``folder``; finished attempts are found with
+    :func:`complete_output`, so an interrupted attempt is simply ignored."""
+    return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
