@@ -28,11 +28,14 @@ def csv_scan_typed(
     """Read CSV under a declared schema.
 
     Quoted fields may hold the separator and doubled quotes; CRLF and LF line ends are
-    both accepted. An unquoted empty field is null; a quoted empty field is ''.
+    both accepted. An unquoted empty field is null; a quoted empty field is ''. (The null
+    marker is set to a NUL character, which cannot occur in text, because Spark would
+    otherwise read a quoted empty field as null too.)
     """
     return (
         spark.read.schema(schema)
         .options(**_KEEP_BLANKS)
+        .option("nullValue", "\u0000")
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("quote", '"')
