@@ -299,3 +299,38 @@ def first_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_MINIMUM_SQL = """
 SELECT id, name, score FROM movies WHERE score IS NOT NULL ORDER BY score, id LIMIT 1
 """
+
+
+# --------------------------------------------------------------------------- full report
+
+SEPARATOR = "~~~~~"
+
+
+def movie_sql_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole movie report: load and publish the tables, then six result sets and two
+    text searches, each printed as comma-separated lines between separator lines.
+
+    Output ``section_no, section, line_no, line``; results are small (counts, top-k
+    lists), so they are formatted on the driver after the distributed queries ran.
+    """
+    from tessera.plans import overviews
+
+    sections: list[tuple[str, DataFrame]] = [
+        ("load", load_movie_catalog(spark, data_dir, root)),
+        ("score_share", movie_score_share(spark, data_dir)),
+        ("top_movies", top_movies_by_score(spark, data_dir)),
+        ("top_cast_by_movie_count", top_cast_by_movie_count(spark, data_dir)),
+        ("top_cast_by_average_score", top_cast_by_average_score(spark, data_dir)),
+        ("good_collaboration_mean", good_collaboration_mean(spark, data_dir)),
+        ("best_collaborators", best_collaborators(spark, data_dir)),
+        ("term_count", overviews.overview_term_count(spark, data_dir)),
+        ("near_ids", overviews.overview_near_ids(spark, data_dir).orderBy("id")),
+    ]
+    out = []
+    for no, (name, df) in enumerate(sections, start=1):
+        lines = [SEPARATOR] + [
+            ",".join("" if v is None else (f"{v:.2f}" if isinstance(v, float) else str(v)) for v in r)
+            for r in df.collect()
+        ] + [SEPARATOR]
+        out += [(no, name, i + 1, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(out, "section_no int, section string, line_no int, line string")
