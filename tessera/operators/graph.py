@@ -15,6 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.indexing import dense_index
+from tessera.session import materialize
+
 
 def endpoints(edges: DataFrame, src: str = "src", dst: str = "dst", **measures) -> DataFrame:
     """Both ends of every edge as rows ``(node, *measures)``.
@@ -199,7 +202,7 @@ def pagerank(
         if store is not None:
             ranks = store(k, new)
         else:
-            ranks = new.checkpoint(eager=True)
+            ranks = materialize(new, "pagerank_round")
         default = base
         if on_round is not None:
             on_round(k, time.time() - t0)
@@ -236,20 +239,21 @@ def path_metrics(
     src: str = "src",
     dst: str = "dst",
     sources: DataFrame | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Reachable pairs, diameter and mean shortest-path length of a directed graph.
 
-    Multi-source breadth-first search: the frontier of every source advances one edge per
-    round, and newly reached ``(source, node)`` pairs are the candidates minus the pairs
-    already visited (anti-joins). Each round's new pairs are hash-partitioned by
-    ``(source, node)`` and checkpointed, so the visited pairs are never shuffled again:
-    a round shuffles only its candidates. ``sources`` (one column ``source``) restricts the
-    searches; by default every node is a source and the result is exact.
+    Multi-source breadth-first search with source bitsets: sources are numbered densely
+    and a row ``(node, block, bits)`` records which of the 64 sources of ``block`` have
+    reached ``node``. A round sends every frontier row along the node's out-edges, ORs the
+    bits per ``(node, block)`` (partially aggregated before the shuffle), keeps the bits not
+    seen before and adds them to the visited rows. A round's new pairs are the set bits.
+    The new and the visited rows are written to the checkpoint folder every round, which
+    cuts the lineage and keeps the planner's size estimates honest.
+    ``sources`` (one column ``source``) restricts the searches; by default every node is a
+    source and the result is exact.
     Output: ``reachable_pairs, diameter, mean_path_length`` over pairs of different nodes.
     """
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
         edges.select(F.col(src).alias("node"), F.col(dst).alias("next"))
         .filter(F.col("node") != F.col("next"))
@@ -258,23 +262,37 @@ def path_metrics(
     )
     if sources is None:
         sources = endpoints(edges, src, dst).select(F.col("node").alias("source")).distinct()
-    start = sources.select("source", F.col("source").alias("node")).distinct()
-    seen = [start.repartition(parts, "source", "node").checkpoint(eager=True)]
-    frontier = seen[0]
+    numbered = dense_index(sources.select("source").distinct(), "source", "_sidx")
+    start = numbered.select(
+        F.col("source").alias("node"),
+        F.expr("_sidx div 64").alias("block"),
+        F.expr("shiftleft(cast(1 AS BIGINT), cast(_sidx % 64 AS INT))").alias("bits"),
+    )
+    visited = start.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
+    visited = materialize(visited, "bfs_visited")
+    frontier = visited
     level, pairs, dist_sum = 0, 0, 0
     while True:
-        cand = frontier.join(links, "node").select("source", F.col("next").alias("node"))
-        cand = cand.repartition(parts, "source", "node").distinct()
-        for earlier in seen:
-            cand = cand.join(earlier, ["source", "node"], "left_anti")
-        new = cand.checkpoint(eager=True)
-        cnt = new.count()
+        reached = (
+            frontier.join(links, "node")
+            .groupBy(F.col("next").alias("node"), "block")
+            .agg(F.bit_or("bits").alias("bits"))
+        )
+        seen = visited.withColumnRenamed("bits", "_seen")
+        new = (
+            reached.join(seen, ["node", "block"], "left")
+            .select("node", "block", F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("_seen", F.lit(0).cast("bigint")))).alias("bits"))
+            .filter(F.col("bits") != 0)
+        )
+        new = materialize(new, "bfs_new")
+        cnt = new.agg(F.sum(F.bit_count("bits"))).first()[0] or 0
         if cnt == 0:
             break
         level += 1
         pairs += cnt
         dist_sum += level * cnt
-        seen.append(new)
+        merged = visited.unionByName(new).groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
+        visited = materialize(merged, "bfs_visited")
         frontier = new
     links.unpersist()
     schema = "reachable_pairs bigint, diameter int, mean_path_length double"

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_uniform
+from tessera.operators.indexing import dense_index
+from tessera.session import materialize
 
 
 def entropy_expr(n: Column, pos: Column) -> Column:
@@ -185,7 +187,7 @@ def fit_trees(
     keys = ["tree_id", "node_id"]
     nodes: list[dict] = []
     for depth in range(max_depth + 1):
-        cur = cur.checkpoint(eager=True)
+        cur = materialize(cur, "tree_level")
         stats = cur.groupBy(*keys).agg(
             F.sum("_w").alias("n"), F.sum(F.when(F.col("_y") != 0, F.col("_w")).otherwise(0)).alias("pos")
         ).collect()
@@ -299,31 +301,6 @@ def predict_expr(nodes: list[dict], feats: Features, tree_id: int = 1) -> Column
 # --------------------------------------------------------------------------- bootstrap and bagging
 
 
-def dense_index(df: DataFrame, order: str, out: str = "row_idx") -> DataFrame:
-    """Number the rows ``0 .. n-1`` in ``order`` without a single-task window.
-
-    Rows are range-partitioned on ``order``; each partition numbers its rows locally and adds
-    the row counts of the partitions before it (one small aggregate of one row per
-    partition). Rows with equal ``order`` values get consecutive numbers in any order.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    counts = sorted((r[0], r[1]) for r in ranged.groupBy("_pid").count().collect())
-    offsets, acc = [], 0
-    for pid, c in counts:
-        offsets.append((pid, acc))
-        acc += c
-    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off bigint")
-    local = Window.partitionBy("_pid").orderBy(order)
-    return (
-        ranged.join(F.broadcast(off), "_pid")
-        .withColumn(out, F.col("_off") + F.row_number().over(local) - 1)
-        .drop("_pid", "_off")
-    )
-
-
 def bootstrap_samples(df: DataFrame, id_col: str, trees: int = 10, seed: int = 0) -> DataFrame:
     """For each tree ``1..trees``, ``n`` uniform draws with replacement over the ``n`` rows.
 
@@ -333,7 +310,7 @@ def bootstrap_samples(df: DataFrame, id_col: str, trees: int = 10, seed: int = 0
     once; per tree the weights sum to ``n``.
     """
     spark = df.sparkSession
-    indexed = dense_index(df.select(id_col), id_col).checkpoint(eager=True)
+    indexed = materialize(dense_index(df.select(id_col), id_col), "row_index")
     n = indexed.count()
     if n == 0:
         return spark.createDataFrame([], f"tree_id int, {id_col} bigint, weight bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hash_fold
 from tessera.operators import models as MD
 from tessera.operators import trees as TR
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, materialize
 from tessera.sources.tables import read_table
 
 FEATURES = [f"x{i}" for i in range(1, 25)]
@@ -183,7 +183,7 @@ def bootstrap_samples(spark: SparkSession, data_dir: str, trees: int = 10, seed:
 def _bagged(spark, data_dir, trees, seed, max_depth):
     ensure_checkpoint_dir(spark)
     df = _readings(spark, data_dir)
-    samples = TR.bootstrap_samples(df, "reading_id", trees, seed).checkpoint(eager=True)
+    samples = materialize(TR.bootstrap_samples(df, "reading_id", trees, seed), "bootstrap")
     # Copies share their reading_id and the weight counts draws over all copies, so each
     # id joins its weight once.
     rows = df.dropDuplicates(["reading_id"]).join(samples, "reading_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators.relational import distinct_rows, outer_merge
-from tessera.session import attempt_dir, complete_output, ensure_checkpoint_dir, fresh_dir, stable_dir
+from tessera.session import attempt_dir, complete_output, ensure_checkpoint_dir, fresh_dir, materialize, stable_dir
 from tessera.sources.delimited import delimited_sink, tsv_scan
 from tessera.sources.tables import read_table
 
@@ -274,7 +274,7 @@ def rating_path_metrics_sampled(
     edges = _edges(spark, data_dir).select("src", "dst")
     raters = edges.select(F.col("src").alias("source")).distinct()
     sample = raters.orderBy(F.xxhash64(F.lit(seed), "source"), "source").limit(num_sources)
-    sample = sample.checkpoint(eager=True)
+    sample = materialize(sample, "path_sources")
     k = sample.count()
     m = G.path_metrics(edges, sources=sample)
     return m.select(

@@ -81,3 +81,16 @@ def attempt_dir(folder: str) -> str:
     """A new attempt folder below ``folder``; finished attempts are found with
     :func:`complete_output`, so an interrupted attempt is simply ignored."""
     return f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str = "stage"):
+    """Write ``df`` to a new Parquet folder under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` and survives executor loss, and the re-read
+    table's size statistics come from its files. (A checkpointed plan keeps the estimate of
+    the plan it replaced, and join estimates multiply, so in a loop that estimate grows
+    round after round.)
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
