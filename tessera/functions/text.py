@@ -51,19 +51,16 @@ def _java_quote(s: str) -> str:
 def near(tok: Column, a: str, b: str, gap: int) -> Column:
     """True when some token ``a`` and some token ``b`` are 1 to ``gap + 1`` positions apart.
 
-    For each position holding ``a`` only the window of ``gap + 1`` tokens on either side is
-    searched for ``b``, so the cost is linear in the text length.
+    The positions of each term are collected in one pass over the tokens (the token array
+    is referenced once per term, never per element); the pairwise test then runs over
+    those positions only, which are few for any real term.
     """
     fa, fb = fold_term(a), fold_term(b)
     reach = gap + 1
 
-    def window_has_b(i: Column) -> Column:
-        start = F.greatest(i - reach, F.lit(0))
-        before = F.slice(tok, start + 1, i - start)
-        after = F.slice(tok, i + 2, F.lit(reach))
-        return F.exists(before, lambda t: t == F.lit(fb)) | F.exists(after, lambda t: t == F.lit(fb))
+    def positions(term: str) -> Column:
+        marked = F.transform(tok, lambda t, i: F.when(t == F.lit(term), i))
+        return F.filter(marked, lambda i: i.isNotNull())
 
-    idx = F.sequence(F.lit(0), F.size(tok) - 1)
-    return F.when(F.size(tok) < 2, F.lit(False)).otherwise(
-        F.exists(idx, lambda i: (F.get(tok, i) == F.lit(fa)) & window_has_b(i))
-    )
+    pos_a, pos_b = positions(fa), positions(fb)
+    return F.exists(pos_a, lambda p: F.exists(pos_b, lambda q: F.abs(p - q).between(1, reach)))

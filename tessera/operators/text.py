@@ -25,5 +25,5 @@ def text_near(docs: DataFrame, col: str, a: str, b: str, gap: int = 5, keep: tup
     """
     folded = fold_ascii(F.col(col))
     candidates = docs.filter(folded.contains(fold_term(a)) & folded.contains(fold_term(b)))
-    tok = tokens(F.col(col))
-    return candidates.filter(near(tok, a, b, gap)).select(*keep)
+    with_tokens = candidates.select(*keep, tokens(F.col(col)).alias("_tok"))
+    return with_tokens.filter(near(F.col("_tok"), a, b, gap)).select(*keep)
