@@ -102,12 +102,16 @@ class Features:
         return idx > len(self.numeric)
 
 
-def best_splits(rows: DataFrame, keys: Sequence[str], feats: Features, label: str, weight: str) -> DataFrame:
+def best_splits(
+    rows: DataFrame, keys: Sequence[str], feats: Features, label: str, weight: str, with_totals: bool = False
+) -> DataFrame:
     """The best split of every group ``keys`` (for example one tree node).
 
     Candidates are every observed numeric value (left: ``x <= v``) and every observed
     non-null text value (left: ``x == v``) that leave both sides non-empty. Output per group:
-    ``*keys, fidx, threshold, category, gain``.
+    ``*keys, fidx, threshold, category, gain``. With ``with_totals`` every group is listed
+    with its weighted row count ``n`` and non-zero label count ``pos``, and null split
+    columns where no candidate exists.
     """
     keys = list(keys)
     w = F.col(weight).cast("bigint")
@@ -148,7 +152,10 @@ def best_splits(rows: DataFrame, keys: Sequence[str], feats: Features, label: st
     scored = scored.withColumn("gain", gain_expr(F.col("_n"), F.col("_pos"), F.col("_nl"), F.col("_pl")))
     order = F.struct((-F.col("gain")).alias("g"), "fidx", "threshold", "category")
     best = scored.groupBy(*keys).agg(F.min_by(F.struct("fidx", "threshold", "category", "gain"), order).alias("b"))
-    return best.select(*keys, "b.fidx", "b.threshold", "b.category", "b.gain")
+    best = best.select(*keys, "b.fidx", "b.threshold", "b.category", "b.gain")
+    if with_totals:
+        return totals.join(best, keys, "left").withColumnRenamed("_n", "n").withColumnRenamed("_pos", "pos")
+    return best
 
 
 # --------------------------------------------------------------------------- growing trees
@@ -188,18 +195,20 @@ def fit_trees(
     nodes: list[dict] = []
     for depth in range(max_depth + 1):
         cur = materialize(cur, "tree_level")
-        stats = cur.groupBy(*keys).agg(
-            F.sum("_w").alias("n"), F.sum(F.when(F.col("_y") != 0, F.col("_w")).otherwise(0)).alias("pos")
-        ).collect()
-        if not stats:
+        if depth < max_depth:
+            found = best_splits(cur, keys, feats, "_y", "_w", with_totals=True).collect()
+        else:
+            found = cur.groupBy(*keys).agg(
+                F.sum("_w").alias("n"), F.sum(F.when(F.col("_y") != 0, F.col("_w")).otherwise(0)).alias("pos")
+            ).collect()
+        if not found:
             break
-        open_keys = [(r.tree_id, r.node_id) for r in stats if depth < max_depth and 0 < r.pos < r.n]
-        splits = {}
-        if open_keys:
-            open_df = cur.sparkSession.createDataFrame(open_keys, "tree_id int, node_id bigint")
-            cand_rows = cur.join(F.broadcast(open_df), keys, "left_semi")
-            for b in best_splits(cand_rows, keys, feats, "_y", "_w").collect():
-                splits[(b.tree_id, b.node_id)] = b
+        stats = found
+        splits = {
+            (r.tree_id, r.node_id): r
+            for r in found
+            if depth < max_depth and 0 < r.pos < r.n and r["fidx"] is not None
+        }
         split_rows = []
         for r in stats:
             s = splits.get((r.tree_id, r.node_id))
