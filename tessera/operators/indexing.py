@@ -13,11 +13,15 @@ def dense_index(df: DataFrame, order: str, out: str = "row_idx") -> DataFrame:
 
     Rows are range-partitioned on ``order``; each partition numbers its rows locally and adds
     the row counts of the partitions before it (one small aggregate of one row per
-    partition). Rows with equal ``order`` values get consecutive numbers in any order.
+    partition, so the broadcast offsets are bounded by the partition count). Rows with
+    equal ``order`` values get consecutive numbers in any order.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, order).withColumn("_pid", F.spark_partition_id())
+    # The tie-breaker spreads many rows with one ``order`` value over several range
+    # partitions, so a hot value never lands in a single task.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = tagged.repartitionByRange(parts, order, "_tie").withColumn("_pid", F.spark_partition_id())
     ranged = materialize(ranged, "ranged")
     counts = sorted((r[0], r[1]) for r in ranged.groupBy("_pid").count().collect())
     offsets, acc = [], 0
@@ -25,9 +29,9 @@ def dense_index(df: DataFrame, order: str, out: str = "row_idx") -> DataFrame:
         offsets.append((pid, acc))
         acc += c
     off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off bigint")
-    local = Window.partitionBy("_pid").orderBy(order)
+    local = Window.partitionBy("_pid").orderBy(order, "_tie")
     return (
         ranged.join(F.broadcast(off), "_pid")
         .withColumn(out, F.col("_off") + F.row_number().over(local) - 1)
-        .drop("_pid", "_off")
+        .drop("_pid", "_off", "_tie")
     )
