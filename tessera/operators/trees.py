@@ -5,8 +5,9 @@ once: rows carry ``(tree_id, node_id)``, candidate splits are aggregated per
 ``(tree_id, node_id, feature, value)``, running class counts over the sorted values give
 the left side of every ``<=`` split, and the best split per node is one grouped
 ``min_by``. Only the chosen splits (a handful of rows per node) reach the driver; the rows
-are then routed to their children by a generated expression and checkpointed, so each
-round starts from a short lineage and a lost executor recomputes at most one round.
+are then routed to their children by a broadcast join with the split table and written to
+the checkpoint folder, so each round starts from a short lineage and a lost executor
+recomputes at most one round.
 
 Labels are taken as zero or non-zero. Entropy is in bits and 0 for an empty or pure set;
 gains are rounded half-to-even to five places before they are compared, and ties go to
