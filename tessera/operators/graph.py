@@ -244,11 +244,12 @@ def path_metrics(
 
     Multi-source breadth-first search with source bitsets: sources are numbered densely
     and a row ``(node, block, bits)`` records which of the 64 sources of ``block`` have
-    reached ``node``. A round sends every frontier row along the node's out-edges, ORs the
-    bits per ``(node, block)`` (partially aggregated before the shuffle), keeps the bits not
-    seen before and adds them to the visited rows. A round's new pairs are the set bits.
-    The new and the visited rows are written to the checkpoint folder every round, which
-    cuts the lineage and keeps the planner's size estimates honest.
+    reached ``node``. A round sends the newly reached bits along each node's out-edges and,
+    in one grouping by ``(node, block)`` over the visited rows and the reached rows, ORs
+    both: the reached bits not seen before are the next frontier, and their OR with the seen
+    bits is the new visited set. A round's new pairs are the frontier's set bits. The state
+    is written to the checkpoint folder every round, which cuts the lineage and keeps the
+    planner's size estimates honest.
     ``sources`` (one column ``source``) restricts the searches; by default every node is a
     source and the result is exact.
     Output: ``reachable_pairs, diameter, mean_path_length`` over pairs of different nodes.
@@ -268,32 +269,31 @@ def path_metrics(
         F.expr("_sidx div 64").alias("block"),
         F.expr("shiftleft(cast(1 AS BIGINT), cast(_sidx % 64 AS INT))").alias("bits"),
     )
-    visited = start.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
-    visited = materialize(visited, "bfs_visited")
-    frontier = visited
+    zero = F.lit(0).cast("bigint")
+    state = start.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
+    state = materialize(state.withColumn("new", F.col("bits")), "bfs_state")
     level, pairs, dist_sum = 0, 0, 0
     while True:
-        reached = (
-            frontier.join(links, "node")
-            .groupBy(F.col("next").alias("node"), "block")
-            .agg(F.bit_or("bits").alias("bits"))
+        frontier = state.filter(F.col("new") != 0).select("node", "block", F.col("new").alias("r"))
+        reached = frontier.join(links, "node").select(F.col("next").alias("node"), "block", "r")
+        both = state.select("node", "block", F.col("bits").alias("seen"), zero.alias("r")).unionByName(
+            reached.select("node", "block", zero.alias("seen"), "r")
         )
-        seen = visited.withColumnRenamed("bits", "_seen")
-        new = (
-            reached.join(seen, ["node", "block"], "left")
-            .select("node", "block", F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("_seen", F.lit(0).cast("bigint")))).alias("bits"))
-            .filter(F.col("bits") != 0)
+        merged = both.groupBy("node", "block").agg(F.bit_or("seen").alias("seen"), F.bit_or("r").alias("r"))
+        state = materialize(
+            merged.select(
+                "node", "block",
+                F.col("seen").bitwiseOR(F.col("r")).alias("bits"),
+                F.col("r").bitwiseAND(F.bitwise_not(F.col("seen"))).alias("new"),
+            ),
+            "bfs_state",
         )
-        new = materialize(new, "bfs_new")
-        cnt = new.agg(F.sum(F.bit_count("bits"))).first()[0] or 0
+        cnt = state.agg(F.sum(F.bit_count("new"))).first()[0] or 0
         if cnt == 0:
             break
         level += 1
         pairs += cnt
         dist_sum += level * cnt
-        merged = visited.unionByName(new).groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
-        visited = materialize(merged, "bfs_visited")
-        frontier = new
     links.unpersist()
     schema = "reachable_pairs bigint, diameter int, mean_path_length double"
     if pairs == 0:
