@@ -29,7 +29,7 @@ def test_matches_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, d).collect(), duck(sql, d))
 
 
-# ----------------------------------------------------------------- a plain-Python reference tree
+# ----------------------------------------------------------------- a plain-Python brute-force tree
 
 
 def _h(n, pos):
