@@ -91,8 +91,8 @@ def good_collaboration(
 
     Repeated credit rows are first folded into a multiplicity, so the self-join pairs
     distinct credits and a pair's weight is the product of the two multiplicities; the
-    result equals pairing every raw row. Scores are attached before the self-join on the
-    same key, so both joins share one partitioning of the credits by item.
+    result equals pairing every raw row. Scores are attached before the self-join, and both
+    sides of the self-join read the same scored credits, shuffled once by item.
     Output: ``cast_member_id1, cast_member_id2, movie_count, average_movie_score``.
     """
     credits = (
@@ -103,15 +103,14 @@ def good_collaboration(
     scored = credits.join(
         items.select(F.col(item_key).alias(item), F.col(score).alias("_score")), item, "inner"
     )
-    a = scored.select(
-        F.col(item), F.col(member).alias("id1"), F.col(name).alias("n1"), F.col("_w").alias("w1"),
-        F.col("_score"),
+    # One scored-credits table joined with itself: both sides are the same subtree, so the
+    # planner computes and shuffles it once and reuses the exchange for the other side.
+    a, b = scored.alias("a"), scored.alias("b")
+    pairs = a.join(b, (F.col(f"a.{item}") == F.col(f"b.{item}")) & (F.col(f"a.{name}") < F.col(f"b.{name}")), "inner")
+    pairs = pairs.select(
+        F.col(f"a.{member}").alias("id1"), F.col("a._w").alias("w1"), F.col(f"b.{member}").alias("id2"),
+        F.col("b._w").alias("w2"), F.col("a._score").alias("_score"),
     )
-    b = scored.select(
-        F.col(item).alias("_item_b"), F.col(member).alias("id2"), F.col(name).alias("n2"),
-        F.col("_w").alias("w2"),
-    )
-    pairs = a.join(b, (F.col(item) == F.col("_item_b")) & (F.col("n1") < F.col("n2")), "inner")
     w = F.col("w1") * F.col("w2")
     grouped = pairs.groupBy(F.col("id1").alias("cast_member_id1"), F.col("id2").alias("cast_member_id2")).agg(
         F.sum(w).alias("movie_count"),
