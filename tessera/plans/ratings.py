@@ -130,7 +130,7 @@ def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_EDGES_SQL = """
-SELECT DISTINCT src, dst, weight, rated_at FROM rating_edges
+SELECT DISTINCT src, dst, weight, rated_at::TIMESTAMP AS rated_at FROM rating_edges
 """
 
 
