@@ -38,9 +38,12 @@ def tokens(col: Column) -> Column:
 def contains_token(col: Column, term: str) -> Column:
     """True when the folded text holds ``term`` as a whole token (null text gives false).
 
-    Evaluated as one regular-expression search, without building the token array.
+    Evaluated as one regular-expression search, without building the token array. A term that is
+    no single token, such as two words, equals none.
     """
-    pattern = f"(?:^|{NON_TOKEN_CLASS}){_java_quote(fold_term(term))}(?:$|{NON_TOKEN_CLASS})"
+    if not term or any(c.isascii() and not c.isalnum() for c in term):
+        return F.lit(False)
+    pattern = f"(?:^|{NON_TOKEN_CLASS}){_java_quote(fold_term(term))}(?:\\z|{NON_TOKEN_CLASS})"
     return F.coalesce(fold_ascii(col).rlike(pattern), F.lit(False))
 
 
@@ -51,16 +54,20 @@ def _java_quote(s: str) -> str:
 def near(tok: Column, a: str, b: str, gap: int) -> Column:
     """True when some token ``a`` and some token ``b`` are 1 to ``gap + 1`` positions apart.
 
-    The positions of each term are collected in one pass over the tokens (the token array
-    is referenced once per term, never per element); the pairwise test then runs over
-    those positions only, which are few for any real term.
+    One pass over the tokens carries the last position of each term, so the work grows with the
+    length of the text and not with the number of hits.
     """
     fa, fb = fold_term(a), fold_term(b)
     reach = gap + 1
-
-    def positions(term: str) -> Column:
-        marked = F.transform(tok, lambda t, i: F.when(t == F.lit(term), i))
-        return F.filter(marked, lambda i: i.isNotNull())
-
-    pos_a, pos_b = positions(fa), positions(fb)
-    return F.exists(pos_a, lambda p: F.exists(pos_b, lambda q: F.abs(p - q).between(1, reach)))
+    never = F.lit(-reach - 1)
+    start = F.struct(F.lit(0).alias("at"), never.alias("a"), never.alias("b"), F.lit(False).alias("hit"))
+
+    def step(last: Column, token: Column) -> Column:
+        at, is_a, is_b = last["at"], token == F.lit(fa), token == F.lit(fb)
+        hit = last["hit"] | (is_a & (at - last["b"] <= reach)) | (is_b & (at - last["a"] <= reach))
+        return F.struct(
+            (at + 1).alias("at"), F.when(is_a, at).otherwise(last["a"]).alias("a"),
+            F.when(is_b, at).otherwise(last["b"]).alias("b"), hit.alias("hit"),
+        )
+
+    return F.aggregate(tok, start, step, lambda last: last["hit"])

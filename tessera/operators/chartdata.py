@@ -39,7 +39,9 @@ def equal_width_bins(
     v, lo, hi = F.col(col), F.col("_lo"), F.col("_hi")
     integral = dict(df.dtypes)[col] in ("bigint", "int", "smallint", "tinyint")
     if integral:
-        raw = F.floor((F.lit(n) * (v - lo).cast("decimal(38,0)")) / (hi - lo).cast("decimal(38,0)"))
+        # Without its remainder the dividend is a multiple of the range, so no rounding can occur.
+        part, whole = F.lit(n) * (v - lo).cast("decimal(38,0)"), (hi - lo).cast("decimal(38,0)")
+        raw = (part - part % whole) / whole
     else:
         raw = F.floor(F.lit(float(n)) * (v - lo) / (hi - lo))
     b = F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(n - 1))).cast("int")

@@ -8,15 +8,14 @@ large share of all edges still sends one row per map task.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.operators.indexing import dense_index
-from tessera.session import materialize
+from tessera.session import fresh_dir, materialize
 
 
 def endpoints(edges: DataFrame, src: str = "src", dst: str = "dst", **measures) -> DataFrame:
@@ -148,7 +147,6 @@ def pagerank(
     num_nodes: int | None = None,
     store: Callable[[int, DataFrame], DataFrame] | None = None,
     start: tuple[int, DataFrame] | None = None,
-    on_round: Callable[[int, float], None] | None = None,
     partitions: int | None = None,
 ) -> tuple[DataFrame, float, int]:
     """Fixed-count power iteration ``r'(v) = (1 - d)/N + d * sum r(u)/outdeg(u)`` over ``u -> v``.
@@ -191,7 +189,6 @@ def pagerank(
         default = base if done > 0 else 1.0 / n
 
     for k in range(done + 1, iterations + 1):
-        t0 = time.time()
         r = ranks.select(F.col("node").alias("u"), F.col("score").alias("r"))
         contrib = links.join(r, "u", "left").select(
             "v", (F.coalesce(F.col("r"), F.lit(default)) * F.col("share")).alias("c")
@@ -204,8 +201,6 @@ def pagerank(
         else:
             ranks = materialize(new, "pagerank_round")
         default = base
-        if on_round is not None:
-            on_round(k, time.time() - t0)
     links.unpersist()
     return ranks, default, num_nodes
 
@@ -243,13 +238,11 @@ def path_metrics(
     """Reachable pairs, diameter and mean shortest-path length of a directed graph.
 
     Multi-source breadth-first search with source bitsets: sources are numbered densely
-    and a row ``(node, block, bits)`` records which of the 64 sources of ``block`` have
-    reached ``node``. A round sends the newly reached bits along each node's out-edges and,
-    in one grouping by ``(node, block)`` over the visited rows and the reached rows, ORs
-    both: the reached bits not seen before are the next frontier, and their OR with the seen
-    bits is the new visited set. A round's new pairs are the frontier's set bits. The state
-    is written to the checkpoint folder every round, which cuts the lineage and keeps the
-    planner's size estimates honest.
+    and a row ``(node, block, bits)`` says which of the 64 sources of ``block`` reached ``node``
+    in a round. A round sends the last round's bits along the out-edges, looks up what was seen
+    before at the nodes they reach, and writes only the bits that are new there. The written
+    rounds together are the visited pairs. Writing cuts the lineage, and the number of new pairs
+    is counted on the way.
     ``sources`` (one column ``source``) restricts the searches; by default every node is a
     source and the result is exact.
     Output: ``reachable_pairs, diameter, mean_path_length`` over pairs of different nodes.
@@ -269,26 +262,22 @@ def path_metrics(
         F.expr("_sidx div 64").alias("block"),
         F.expr("shiftleft(cast(1 AS BIGINT), cast(_sidx % 64 AS INT))").alias("bits"),
     )
-    zero = F.lit(0).cast("bigint")
-    state = start.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
-    state = materialize(state.withColumn("new", F.col("bits")), "bfs_state")
+    root = fresh_dir(spark, "bfs")
+    rounds = [f"{root}/level=0"]
+    start.groupBy("node", "block").agg(F.bit_or("bits").alias("bits")).write.parquet(rounds[0])
+    schema = spark.read.parquet(rounds[0]).schema
     level, pairs, dist_sum = 0, 0, 0
     while True:
-        frontier = state.filter(F.col("new") != 0).select("node", "block", F.col("new").alias("r"))
-        reached = frontier.join(links, "node").select(F.col("next").alias("node"), "block", "r")
-        both = state.select("node", "block", F.col("bits").alias("seen"), zero.alias("r")).unionByName(
-            reached.select("node", "block", zero.alias("seen"), "r")
-        )
-        merged = both.groupBy("node", "block").agg(F.bit_or("seen").alias("seen"), F.bit_or("r").alias("r"))
-        state = materialize(
-            merged.select(
-                "node", "block",
-                F.col("seen").bitwiseOR(F.col("r")).alias("bits"),
-                F.col("r").bitwiseAND(F.bitwise_not(F.col("seen"))).alias("new"),
-            ),
-            "bfs_state",
-        )
-        cnt = state.agg(F.sum(F.bit_count("new"))).first()[0] or 0
+        frontier = spark.read.schema(schema).parquet(rounds[-1])
+        reached = frontier.join(links, "node").groupBy(F.col("next").alias("node"), "block").agg(F.bit_or("bits").alias("r"))
+        visited = spark.read.schema(schema).parquet(*rounds)
+        seen = visited.join(reached.select("node", "block"), ["node", "block"]).groupBy("node", "block").agg(F.bit_or("bits").alias("seen"))
+        bits = F.col("r").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0).cast("bigint"))))
+        new = reached.join(seen, ["node", "block"], "left").select("node", "block", bits.alias("bits")).where("bits <> 0")
+        counted = Observation()
+        rounds.append(f"{root}/level={level + 1}")
+        new.observe(counted, F.sum(F.bit_count("bits")).alias("pairs")).write.parquet(rounds[-1])
+        cnt = counted.get["pairs"] or 0
         if cnt == 0:
             break
         level += 1

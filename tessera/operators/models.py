@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, HasSeed, Param, Params, TypeConverters
 from pyspark.ml.regression import LinearRegression
@@ -32,12 +32,10 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-def l2_normalize_array(cols: Sequence[str]) -> F.Column:
-    """The values of ``cols`` divided by their Euclidean norm, as ``array<double>``; an
-    all-zero row stays all zero."""
-    arr = F.array(*[F.col(c).cast("double") for c in cols])
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda a, x: a + x * x))
-    return F.when(norm > 0, F.transform(arr, lambda x: x / norm)).otherwise(arr)
+def l2_normalize(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+    """Add the vector of ``cols`` scaled to unit Euclidean length; an all-zero row stays all zero."""
+    scaled = Normalizer(inputCol="_raw", outputCol=out, p=2.0).transform(assemble(df, cols, "_raw"))
+    return scaled.drop("_raw")
 
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:

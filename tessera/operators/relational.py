@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of ``df`` in the given order."""
@@ -103,8 +105,9 @@ def good_collaboration(
     scored = credits.join(
         items.select(F.col(item_key).alias(item), F.col(score).alias("_score")), item, "inner"
     )
-    # One scored-credits table joined with itself: both sides are the same subtree, so the
-    # planner computes and shuffles it once and reuses the exchange for the other side.
+    # Read from a written table, both sides of the self-join are plain shuffles, whose large
+    # partitions (a movie with very many credits) adaptive execution can split.
+    scored = materialize(scored, "scored_credits")
     a, b = scored.alias("a"), scored.alias("b")
     pairs = a.join(b, (F.col(f"a.{item}") == F.col(f"b.{item}")) & (F.col(f"a.{name}") < F.col(f"b.{name}")), "inner")
     pairs = pairs.select(

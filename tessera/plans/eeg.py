@@ -7,13 +7,15 @@ The split into training and test rows is a seeded hash of ``reading_id`` (70/30
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import hash_fold
+from tessera.functions.hashing import hash_fold, hash_uniform
 from tessera.operators import models as MD
 from tessera.operators import trees as TR
-from tessera.session import ensure_checkpoint_dir, materialize
+from tessera.operators.indexing import dense_index
+from tessera.session import ensure_checkpoint_dir, fresh_dir, materialize
 from tessera.sources.tables import read_table
 
 FEATURES = [f"x{i}" for i in range(1, 25)]
@@ -71,8 +73,8 @@ SELECT reading_id, [{", ".join(FEATURES)}]::DOUBLE[] AS features, y::INTEGER AS
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's 24 features scaled to unit Euclidean length."""
-    df = _readings(spark, data_dir)
-    return df.select("reading_id", MD.l2_normalize_array(FEATURES).alias("features"), "y")
+    df = MD.l2_normalize(_readings(spark, data_dir), FEATURES)
+    return df.select("reading_id", vector_to_array("features").alias("features"), "y")
 
 
 _NORM = "sqrt(" + " + ".join(f"{c} * {c}" for c in FEATURES) + ")"
@@ -205,13 +207,13 @@ def forest_oob_error(
 ) -> DataFrame:
     """Out-of-bag accuracy and error of a bagged forest of exact entropy trees.
 
-    The fitted trees are kept as a node table with ``tree_id`` (written to ``out_dir`` when
-    given).
+    The fitted trees are kept as a node table with ``tree_id``, written to ``out_dir`` (by default a
+    new folder below the checkpoint folder).
     """
     df, samples, nodes = _bagged(spark, data_dir, trees, seed, max_depth)
-    if out_dir:
-        TR.nodes_frame(spark, nodes).write.parquet(f"{out_dir}/forest_nodes")
-    frame = TR.nodes_frame(spark, nodes)
+    kept = f"{out_dir or fresh_dir(spark, 'forest')}/forest_nodes"
+    TR.nodes_frame(spark, nodes).write.parquet(kept)
+    frame = spark.read.parquet(kept)
     return TR.oob_vote(df, frame, samples, TREE_FEATURES, "reading_id", "y", trees, max_depth)
 
 
@@ -279,23 +281,19 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized(df: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector
-
-    return df.select(
-        "reading_id", F.col("y").cast("double").alias("label"),
-        array_to_vector(MD.l2_normalize_array(FEATURES)).alias("features"),
-    )
+    return MD.l2_normalize(df, FEATURES).select("reading_id", F.col("y").cast("double").alias("label"), "features")
 
 
 def svm_linear(spark: SparkSession, data_dir: str, c: float = 0.0001) -> DataFrame:
     """Accuracy on both splits of a linear SVM on L2-normalized readings."""
-    train, test = _normalized(_train(spark, data_dir)), _normalized(_test(spark, data_dir))
-    n = train.count()
-    model = MD.linear_svm(c, n).fit(train)
-    acc = [
-        (name, MD.accuracy(model.transform(d), "label", "prediction").first()["accuracy"])
-        for name, d in (("train", train), ("test", test))
-    ]
+    rows = _normalized(with_split(_readings(spark, data_dir)).repartition("reading_id")).select("reading_id", "label", "features")
+    rows = with_split(rows).persist()
+    train = rows.filter(F.col("split") == "train")
+    model = MD.linear_svm(c, train.count()).fit(train)
+    hit = F.avg((F.col("label") == F.col("prediction")).cast("double"))
+    scored = dict(model.transform(rows).groupBy("split").agg(hit).collect())
+    rows.unpersist()
+    acc = [(name, scored.get(name)) for name in ("train", "test")]
     return spark.createDataFrame(acc, "split string, accuracy double")
 
 
@@ -326,6 +324,18 @@ def pca_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return spark.createDataFrame(rows, "component int, explained_variance_ratio double, singular_value double")
 
 
+def stratified_folds(df: DataFrame, seed: int, folds: int, label: str = "label") -> DataFrame:
+    """Add ``fold`` (1 to ``folds``) so that all folds have the same label mix, up to one id.
+
+    The ids of each label are put in a random order, given by a hash, and dealt out in turn.
+    Copies of a reading share its id and so its fold.
+    """
+    ids = df.groupBy("reading_id").agg(F.min(label).alias("_label"))
+    ordered = ids.withColumn("_order", F.struct("_label", hash_uniform(seed, F.col("reading_id")), "reading_id"))
+    dealt = dense_index(ordered, "_order", "_row")
+    return df.join(dealt.select("reading_id", (F.col("_row") % folds + 1).cast("int").alias("fold")), "reading_id")
+
+
 def _best_flags(results: list[dict], order) -> list[dict]:
     best = min(results, key=order)
     for r in results:
@@ -337,7 +347,7 @@ def forest_grid_search(
     spark: SparkSession, data_dir: str, trees=(100, 125, 150), depths=(2, 4, 6), folds: int = GRID_FOLDS
 ) -> DataFrame:
     """Cross-validated grid search of forest size and depth on the training rows."""
-    df = _ml_frame(_train(spark, data_dir)).withColumn("fold", hash_fold(GRID_SEED, F.col("reading_id"), folds))
+    df = stratified_folds(_ml_frame(_train(spark, data_dir)), GRID_SEED, folds)
     df = df.select("fold", "features", "label").persist()
     settings = [{"num_trees": t, "max_depth": d} for t in trees for d in depths]
     res = MD.grid_search(df, "fold", settings, lambda s, n: MD.random_forest(s["num_trees"], s["max_depth"], 0))
@@ -354,7 +364,7 @@ def svm_grid_search(
     spark: SparkSession, data_dir: str, cs=(0.0001, 0.001, 0.01), kernels=("linear", "rbf"), folds: int = GRID_FOLDS
 ) -> DataFrame:
     """Cross-validated grid search of SVM penalty and kernel on all L2-normalized readings."""
-    base = _normalized(_readings(spark, data_dir)).withColumn("fold", hash_fold(GRID_SEED, F.col("reading_id"), folds))
+    base = stratified_folds(_normalized(_readings(spark, data_dir)), GRID_SEED, folds)
     fmap = rbf_map()
     df = fmap.transform(base).select("fold", "label", "features", "rff").persist()
     settings = [{"c": c, "kernel": k} for c in cs for k in kernels]

@@ -127,6 +127,38 @@ def listing_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/listings_clean")
 
 
+def listing_cleanup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two reports that :func:`listing_cleanup` writes, read back as one table.
+
+    Output: ``report, item, spellings, listing_count``.
+    """
+    out_dir = fresh_dir(spark, "listing_cleanup")
+    listing_cleanup(spark, data_dir, out_dir)
+    blanks = spark.read.parquet(f"{out_dir}/blank_counts").select(
+        F.lit("blank_counts").alias("report"), F.col("column_name").alias("item"),
+        F.lit(None).cast("array<string>").alias("spellings"), F.col("blank_count").alias("listing_count"),
+    )
+    clusters = spark.read.parquet(f"{out_dir}/brand_clusters").select(
+        F.lit("brand_clusters").alias("report"), F.col("fingerprint").alias("item"), "spellings", "listing_count"
+    )
+    return blanks.unionByName(clusters)
+
+
+def listing_brand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its brand's most common spelling, ties to the smallest.
+
+    Brands with the same fingerprint are one brand. Null brands, and brands without letters or
+    digits, stay as they are. Output: ``listing_id, brand, merged_brand``.
+    """
+    listings = _listings(spark, data_dir).select("listing_id", "brand")
+    counts = listings.where("brand is not null").groupBy("brand").agg(F.count("*").alias("n"))
+    keyed = counts.withColumn("key", fingerprint(F.col("brand"))).where("key <> ''")
+    best = keyed.groupBy("key").agg(F.min_by("brand", F.struct(-F.col("n"), "brand")).alias("merged"))
+    merged = keyed.join(best, "key").select(F.col("brand").alias("spelling"), "merged")
+    joined = listings.join(merged, F.col("brand") == F.col("spelling"), "left")
+    return joined.select("listing_id", "brand", F.coalesce("merged", "brand").alias("merged_brand"))
+
+
 LISTING_CLEANUP_SQL = """
 SELECT listing_id, category, name, coalesce(brand, 'Unbranded') AS brand, price, description,
        CASE WHEN price > 100 THEN 1 ELSE 0 END::INTEGER AS price_flag,

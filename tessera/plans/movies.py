@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import relational as R
-from tessera.session import fresh_dir
+from tessera.operators.indexing import dense_index
+from tessera.session import fresh_dir, materialize
 from tessera.sources.tables import read_table, register_relation
 
 MOVIES_SCHEMA = T.StructType(
@@ -84,15 +85,44 @@ def load_movie_catalog(spark: SparkSession, data_dir: str, root: str | None = No
         ("movies", MOVIES_SCHEMA, ["id"]),
         ("movie_cast", CAST_SCHEMA, ["movie_id", "cast_id"]),
     ):
-        published, rejected = publish_checked(read_table(spark, data_dir, name), name, schema, keys, root)
-        w = published.count()
-        r = rejected.count()
-        out.append((name, w + r, w, r))
+        table = read_table(spark, data_dir, name)
+        published, rejected = publish_checked(table, name, schema, keys, root)
+        read, written, set_aside = table.count(), published.count(), rejected.count()
+        if read != written + set_aside:
+            raise RuntimeError(f"{name}: {read} rows read, but {written} written and {set_aside} rejected")
+        out.append((name, read, written, set_aside))
     return spark.createDataFrame(
         out, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
     )
 
 
+def movie_cast_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One credit per movie and cast member, with one name per member; written and read back.
+
+    A member's name is the spelling on most credit rows after blanks at its ends are removed, ties to
+    the smallest. Credits of unknown movies go to ``{out_dir}/unknown_movies``, the others to
+    ``{out_dir}/credits``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "movie_cast_cleanup")
+    cast, known = _cast(spark, data_dir), _movies(spark, data_dir).select(F.col("id").alias("movie_id"))
+    cast.join(known, "movie_id", "left_anti").write.parquet(f"{out_dir}/unknown_movies")
+    spelled = cast.select("cast_id", F.trim("cast_name").alias("name")).where("name <> ''")
+    counts = spelled.groupBy("cast_id", "name").agg(F.count("*").alias("n"))
+    names = counts.groupBy("cast_id").agg(F.min_by("name", F.struct(-F.col("n"), "name")).alias("cast_name"))
+    credits = cast.join(known, "movie_id", "left_semi").select("movie_id", "cast_id").distinct()
+    credits.join(names, "cast_id", "left").select("movie_id", "cast_id", "cast_name").write.parquet(f"{out_dir}/credits")
+    return spark.read.parquet(f"{out_dir}/credits")
+
+
+MOVIE_CAST_CLEANUP_SQL = """
+WITH n AS (SELECT cast_id, trim(cast_name, ' ') AS name, count(*) AS n FROM movie_cast
+           WHERE trim(cast_name, ' ') <> '' GROUP BY ALL),
+best AS (SELECT cast_id, name FROM n QUALIFY row_number() OVER (PARTITION BY cast_id ORDER BY n DESC, name) = 1)
+SELECT DISTINCT c.movie_id, c.cast_id, b.name AS cast_name
+FROM movie_cast c JOIN movies m ON m.id = c.movie_id LEFT JOIN best b ON b.cast_id = c.cast_id
+"""
+
+
 # --------------------------------------------------------------------------- simple reports
 
 
@@ -303,15 +333,15 @@ SELECT id, name, score FROM movies WHERE score IS NOT NULL ORDER BY score, id LI
 
 # --------------------------------------------------------------------------- full report
 
-SEPARATOR = "~~~~~"
+SEPARATOR = "=" * 20
 
 
 def movie_sql_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole movie report: load and publish the tables, then six result sets and two
     text searches, each printed as comma-separated lines between separator lines.
 
-    Output ``section_no, section, line_no, line``; results are small (counts, top-k
-    lists), so they are formatted on the driver after the distributed queries ran.
+    Output ``section_no, section, line_no, line``. Counts and top-k lists are formatted on the driver;
+    the ids of the last search, which can be many, are numbered where they are.
     """
     from tessera.plans import overviews
 
@@ -324,7 +354,6 @@ def movie_sql_report(spark: SparkSession, data_dir: str, root: str | None = None
         ("good_collaboration_mean", good_collaboration_mean(spark, data_dir)),
         ("best_collaborators", best_collaborators(spark, data_dir)),
         ("term_count", overviews.overview_term_count(spark, data_dir)),
-        ("near_ids", overviews.overview_near_ids(spark, data_dir).orderBy("id")),
     ]
     out = []
     for no, (name, df) in enumerate(sections, start=1):
@@ -333,4 +362,12 @@ def movie_sql_report(spark: SparkSession, data_dir: str, root: str | None = None
             for r in df.collect()
         ] + [SEPARATOR]
         out += [(no, name, i + 1, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(out, "section_no int, section string, line_no int, line string")
+    found = materialize(dense_index(overviews.overview_near_ids(spark, data_dir), "id"), "near_ids")
+    no, name = len(sections) + 1, "near_ids"
+    out += [(no, name, 1, SEPARATOR), (no, name, found.count() + 2, SEPARATOR)]
+    lines = spark.createDataFrame(out, "section_no int, section string, line_no int, line string")
+    ids = found.select(
+        F.lit(no).alias("section_no"), F.lit(name).alias("section"), (F.col("row_idx") + 2).cast("int").alias("line_no"),
+        F.col("id").cast("string").alias("line"),
+    )
+    return lines.unionByName(ids)

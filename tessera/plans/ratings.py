@@ -7,16 +7,24 @@ partial aggregation of every per-node total absorbs before the shuffle.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
+from tessera.operators.components import connected_components
 from tessera.operators.relational import distinct_rows, outer_merge
-from tessera.session import attempt_dir, complete_output, ensure_checkpoint_dir, fresh_dir, materialize, stable_dir
+from tessera.session import (
+    attempt_dir, ensure_checkpoint_dir, files_fingerprint, fresh_dir, glob_paths, materialize, stable_dir,
+)
 from tessera.sources.delimited import delimited_sink, tsv_scan
 from tessera.sources.tables import read_table
 
 
+_TIMES = "round int, seconds double"
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_edges")
 
@@ -185,6 +193,38 @@ def pagerank_scores(
     return G.expand_ranks(spark, ranks, default, n)
 
 
+def _run_pagerank(
+    spark: SparkSession, data_dir: str, damping: float, rounds: int, work_dir: str | None
+) -> tuple[list[str], int]:
+    """Run PageRank, or go on with an earlier run over the same files.
+
+    Returns a folder for each round and the number of ids. A folder holds the round's ``ranks``
+    and, written last, its ``seconds``; a round that was stopped in between is done again.
+    """
+    ensure_checkpoint_dir(spark)
+    edges = _edges(spark, data_dir).select("src", "dst")
+    files = files_fingerprint(spark, f"{data_dir.rstrip('/')}/rating_edges.parquet")
+    work = f"{work_dir.rstrip('/')}/{files}-{damping!r}" if work_dir else stable_dir(spark, "pagerank", files, repr(damping))
+    top = G.max_node_id(edges)
+    n = 0 if top is None else top + 1
+
+    def finished(r: int) -> str | None:
+        done = glob_paths(spark, f"{work}/round={r}/*/seconds/_SUCCESS")
+        return done[0].rsplit("/", 2)[0] if done else None
+
+    def store(r: int, ranks: DataFrame) -> DataFrame:
+        began, target = time.time(), attempt_dir(f"{work}/round={r}")
+        ranks.write.parquet(f"{target}/ranks")
+        spark.createDataFrame([(r, time.time() - began)], _TIMES).write.json(f"{target}/seconds")
+        return spark.read.parquet(f"{target}/ranks")
+
+    last = next((r for r in range(rounds, 0, -1) if finished(r)), 0)
+    if last < rounds:
+        start = (last, spark.read.parquet(f"{finished(last)}/ranks")) if last else None
+        G.pagerank(edges, damping, rounds, num_nodes=n, store=store, start=start)
+    return [finished(r) for r in range(1, rounds + 1)], n
+
+
 def pagerank_top_nodes(
     spark: SparkSession,
     data_dir: str,
@@ -196,50 +236,19 @@ def pagerank_top_nodes(
     """Run PageRank once to the largest round count and report the ``k`` best users after
     each of ``checkpoints`` rounds.
 
-    Every round's ranks are written to ``work_dir`` (by default a folder determined by the
-    input and the parameters), with the round's time in ``timings``. A rerun after a stop
-    resumes from the last completed round and ends with the same scores. One headerless
-    tab-separated file of ``node_id, score`` is written per reported round count.
+    Every round's ranks are written below ``work_dir`` (by default the checkpoint folder), in a
+    folder that belongs to the present input files and the damping. A rerun after a stop goes on
+    from the last completed round and ends with the same scores; changed files start a new run.
+    One headerless tab-separated file of ``node_id, score`` is written per reported round count.
     Output: ``iterations, rank, node_id, score``.
     """
-    ensure_checkpoint_dir(spark)
-    path = f"{data_dir.rstrip('/')}/rating_edges.parquet"
-    edges = _edges(spark, data_dir).select("src", "dst")
-    top = G.max_node_id(edges)
-    n = 0 if top is None else top + 1
-    work = work_dir or stable_dir(spark, "pagerank", path, repr(damping), str(n))
-
-    def round_dir(r: int) -> str:
-        return f"{work}/rounds/round={r}"
-
-    def store(r: int, ranks: DataFrame) -> DataFrame:
-        target = attempt_dir(round_dir(r))
-        ranks.write.parquet(target)
-        return spark.read.parquet(target)
-
-    def record(r: int, seconds: float) -> None:
-        spark.createDataFrame([(r, seconds)], "round int, seconds double").write.mode("append").json(
-            f"{work}/timings"
-        )
-
-    last = max(checkpoints)
-    start = None
-    for r in range(last, 0, -1):
-        found = complete_output(spark, round_dir(r))
-        if found:
-            start = (r, spark.read.parquet(found))
-            break
-    G.pagerank(edges, damping, last, num_nodes=n, store=store, start=start, on_round=record)
-
+    rounds, n = _run_pagerank(spark, data_dir, damping, max(checkpoints), work_dir)
     base = (1.0 - damping) / max(n, 1)
     out = None
     for r in checkpoints:
-        folder = f"{work}/top/iterations={r}"
-        report = complete_output(spark, folder)
-        if report is None:
-            ranks = spark.read.parquet(complete_output(spark, round_dir(r)))
-            report = attempt_dir(folder)
-            delimited_sink(G.top_ranks(ranks, base, n, k), report, sep="\t", single_file=True, quote=False)
+        report = attempt_dir(f"{rounds[r - 1]}/top={k}")
+        ranks = spark.read.parquet(f"{rounds[r - 1]}/ranks")
+        delimited_sink(G.top_ranks(ranks, base, n, k), report, sep="\t", single_file=True, quote=False)
         rows = tsv_scan(spark, report, "node_id bigint, score double")
         # The report holds k rows, so numbering them in one window is bounded work.
         ranked = rows.select(
@@ -252,9 +261,34 @@ def pagerank_top_nodes(
     return out
 
 
-def pagerank_round_times(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Recorded time of every round of a PageRank run (``round, seconds``)."""
-    return spark.read.json(f"{work_dir}/timings", schema="round int, seconds double")
+def pagerank_round_times(
+    spark: SparkSession, data_dir: str, damping: float = 0.85, iterations: int = 50, work_dir: str | None = None
+) -> DataFrame:
+    """The recorded time of every round of a PageRank run: ``round``, ``seconds``.
+
+    The run is that of :func:`pagerank_top_nodes`, and is completed first if it has to be. A round
+    that was interrupted counts with the attempt that completed it.
+    """
+    rounds, _ = _run_pagerank(spark, data_dir, damping, iterations, work_dir)
+    return spark.read.schema(_TIMES).json([f"{folder}/seconds" for folder in rounds])
+
+
+def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Islands of users that ratings link in either direction, however long the chain.
+
+    Output: ``node``, ``component`` (the smallest id in it) and ``component_size``.
+    """
+    found = materialize(connected_components(_edges(spark, data_dir)), "components")
+    sizes = found.groupBy("component").agg(F.count("*").alias("component_size"))
+    return found.join(sizes, "component").select("node", "component", "component_size")
+
+
+RATING_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM rating_edges UNION SELECT dst, src FROM rating_edges),
+reach(node, other) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM reach r JOIN e ON r.other = e.a),
+c AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
+"""
 
 
 # --------------------------------------------------------------------------- paths

@@ -71,6 +71,16 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found)
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or below ``path``."""
+    p, fs = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        file = found.next()
+        files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()
+
+
 def complete_output(spark: SparkSession, folder: str) -> str | None:
     """A finished attempt below ``folder``: a child folder holding ``_SUCCESS``, if any."""
     done = glob_paths(spark, f"{folder.rstrip('/')}/*/_SUCCESS")

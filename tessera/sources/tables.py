@@ -27,6 +27,10 @@ def register_relation(df: DataFrame, name: str, as_view: bool = True, root: str
         raise ValueError("root is required when publishing a table")
     location = f"{root.rstrip('/')}/{name}/version-{uuid.uuid4().hex}"
     df.write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(location).schema:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:  # a table with other columns cannot be pointed at the new rows
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{location}'")
     return spark.table(name)
