@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,21 @@ CHUNK = 4096
 TASK_ROWS = 50_000
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the clusters of items ``a`` and ``b``, pair by pair.
+
+    ``root`` names each item's cluster by its first item, before and after.
+    """
+    a, b = root[a], root[b]
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((up := root[root]) != root).any():
+            root = up
+        a, b = root[a], root[b]
+    return root
+
+
 def meeting_groups(rows: DataFrame, key: str, member: str, chunk: int = CHUNK) -> DataFrame:
     """Deal rows into groups so that every two rows with one ``key`` meet in some group.
 

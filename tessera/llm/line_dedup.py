@@ -4,7 +4,7 @@ A line is the set of its words, where the second "the" of a line is another toke
 first. Two lines match if their Jaccard similarity reaches a threshold. With the tokens of all
 lines in one order, rare words first, two matching lines share a token among the first few of
 each (the prefix), so only such lines are compared, after filters on the number of tokens, on the
-token's position and on a bitmap of the tokens. What passes is compared token by token.
+token's position and on parity bits of the tokens. What passes is compared token by token.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import BLANKS, LOWER, mix, span_hashes, text_groups
-from tessera.llm.blocking import meeting_groups
+from tessera.llm.batches import BLANKS, LOWER, mix, ranges, span_hashes, text_groups
+from tessera.llm.blocking import CHUNK, join_roots, meeting_groups
+from tessera.operators.components import connected_components
 from tessera.session import materialize
 
 #: Lines with fewer words are never compared: short phrases recur without being copied.
@@ -31,6 +33,9 @@ SIMILARITY = 0.8
 CELLS = 1 << 24
 
 _SLICE = 1 << 16
+
+#: Tasks that compare lines, for each task that reads texts.
+_TASKS_PER_SPLIT = 4
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -90,86 +95,153 @@ def _word_cells(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.mapInArrow(run, "cell int, n long")
 
 
-def _overlap(a: np.ndarray | int, b: np.ndarray | int, similarity: float) -> np.ndarray:
-    """Common tokens that sets of these sizes need to be similar."""
-    return np.ceil(similarity / (1 + similarity) * (np.asarray(a) + b) - 1e-9).astype(np.int64)
+_LINE = "doc_id long, line int, k1 long, k2 long, size int, b1 long, b2 long"
 
+#: Bits of a posting that hold the token's position in its line; larger positions count as the largest.
+_PLACE_BITS = 12
 
-_LINE = "doc_id long, line int, k1 long, k2 long, size int, b1 long, b2 long"
 
+def _scan(
+    docs: DataFrame, levels: Broadcast, min_words: int, similarity: float, only: Broadcast | None = None
+) -> DataFrame:
+    """One row per long line: its place, a 128-bit key of its token set, its size, 128 parity bits of its
+    tokens, and an array of tokens.
 
-def _lines(docs: DataFrame, levels: Broadcast, min_words: int, similarity: float, only: Broadcast | None = None) -> DataFrame:
-    """One row per long line: its place, a 128-bit key of its token set, its size, a 128-bit map of
-    its tokens, and ``tokens``: the prefix as (token, position), or all tokens of documents in ``only``."""
-    schema = _LINE + (", prefix array<struct<token: long, position: int>>" if only is None else ", tokens array<long>")
+    The array has the prefix, as postings (token and position in one number), and is null for a line
+    that equals an earlier one of the same batch. With ``only``, a table of document ids and first keys to
+    look at, it has all tokens.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if only is not None:
-                cells = _doc_cells(batch.column(0).to_numpy(zero_copy_only=False))
-                batch = batch.filter(pa.array(only.value[cells] > 0))
-            for words, line, text, number in _line_words(batch.column(1), min_words):
-                if not len(words):
-                    continue
-                level = levels.value[words % np.uint64(CELLS)]
-                order = np.lexsort((words, line * 256 + level))
-                words, line, level = words[order], line[order], level[order]
-                # The second, third ... of equal words in a line are tokens of their own.
-                place = np.arange(len(words))
-                new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])]
-                repeat = (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)
-                tokens = np.where(repeat > 0, mix(words + repeat * _SECOND), words)
-                begins = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                sizes = np.diff(np.r_[begins, len(words)])
-                columns = [
-                    batch.column(0).take(pa.array(text)),
-                    pa.array(number, pa.int32()),
-                    pa.array(np.add.reduceat(tokens, begins).view(np.int64)),
-                    pa.array(np.add.reduceat(mix(tokens ^ _SECOND), begins).view(np.int64)),
-                    pa.array(sizes, pa.int32()),
-                ]
-                for half in (0, 64):
-                    bit = (tokens >> np.uint64(57)).astype(np.int64) - half
-                    flags = np.where((bit >= 0) & (bit < 64), np.uint64(1) << (bit % 64).astype(np.uint64), 0)
-                    columns.append(pa.array(np.bitwise_or.reduceat(flags.astype(np.uint64), begins).view(np.int64)))
+                batch = batch.filter(pa.array(only.value[_cells(batch.column(0).to_numpy())] > 0))
+            parts = [
+                _token_sets(words, line, levels.value, similarity, batch.column(0).to_numpy()[text], number, only)
+                for words, line, text, number in _line_words(batch.column(1), min_words)
+                if len(words)
+            ]
+            if parts:
+                rows = pa.concat_tables(parts).combine_chunks()
                 if only is None:
-                    position = place - np.repeat(begins, sizes)
-                    longest = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64)
-                    # A word that no other line holds cannot be shared.
-                    shared = (position <= np.repeat(longest, sizes)) & (level > 1)
-                    counts = np.add.reduceat(shared.astype(np.int64), begins)
-                    values = pa.StructArray.from_arrays(
-                        [pa.array(tokens[shared].view(np.int64)), pa.array(position[shared], pa.int32())],
-                        names=["token", "position"],
-                    )
-                else:
-                    counts, values = sizes, pa.array(tokens.view(np.int64))
-                offsets = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
-                columns.append(pa.ListArray.from_arrays(offsets, values))
-                yield pa.RecordBatch.from_arrays(columns, names=[f.split(" ")[0] for f in _LINE.split(", ")] + ["t"])
-
-    return docs.mapInArrow(run, schema)
-
+                    _, again = _first_of_class(rows)
+                    tokens = pc.if_else(pa.array(again), None, rows["tokens"].chunk(0))
+                    rows = rows.set_column(rows.num_columns - 1, "tokens", tokens)
+                yield from rows.to_batches()
+
+    return docs.mapInArrow(run, _LINE + ", tokens array<long>")
+
+
+def _cells(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys.astype(np.int64).view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
+
+
+def _token_sets(
+    words: np.ndarray, line: np.ndarray, levels: np.ndarray, similarity: float, doc_ids: np.ndarray, number: np.ndarray,
+    only: Broadcast | None,
+) -> pa.Table:
+    """The rows of :func:`_scan` for the lines of one group of texts."""
+    level = levels[words % np.uint64(CELLS)]
+    order = np.lexsort((words, line * 256 + level))
+    words, line, level = words[order], line[order], level[order]
+    # The second, third ... of equal words in a line are tokens of their own.
+    place = np.arange(len(words))
+    new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])]
+    repeat = (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)
+    tokens = np.where(repeat > 0, mix(words + repeat * _SECOND), words)
+    begins = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+    sizes = np.diff(np.r_[begins, len(words)])
+    keys = np.add.reduceat(tokens, begins).view(np.int64)
+    columns = {
+        "doc_id": doc_ids.astype(np.int64),
+        "line": number.astype(np.int32),
+        "k1": keys,
+        "k2": np.add.reduceat(mix(tokens ^ _SECOND), begins).view(np.int64),
+        "size": sizes.astype(np.int32),
+    }
+    bit = tokens >> np.uint64(57)
+    for name, half in (("b1", 0), ("b2", 64)):
+        flags = np.where(bit // np.uint64(64) == half // 64, np.uint64(1) << (bit % np.uint64(64)), np.uint64(0))
+        columns[name] = np.bitwise_xor.reduceat(flags, begins).view(np.int64)
+    if only is None:
+        position = place - np.repeat(begins, sizes)
+        longest = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64)
+        # A word that no other line holds cannot be shared.
+        shared = (position <= np.repeat(longest, sizes)) & (level > 1)
+        counts = np.add.reduceat(shared.astype(np.int64), begins)
+        low = (1 << _PLACE_BITS) - 1
+        values = (tokens[shared] & ~np.uint64(low)) | np.minimum(position[shared], low).astype(np.uint64)
+    else:
+        counts, values = sizes, tokens
+    offsets = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
+    columns["tokens"] = pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+    table = pa.table(columns)
+    return table if only is None else table.filter(pa.array(only.value[_cells(keys)] > 0))
+
+
+def _first_of_class(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Lines that come first among those with their token set, and lines that do not."""
+    k1, k2, doc, line = (rows[c].to_numpy() for c in ("k1", "k2", "doc_id", "line"))
+    order = np.lexsort((line, doc, k2, k1))
+    new = np.r_[True, (np.diff(k1[order]) != 0) | (np.diff(k2[order]) != 0)][: len(order)]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    again = np.zeros(len(order), bool)
+    # Rows that repeat a document have their lines at one and the same place.
+    again[order] = (doc[order] != doc[first]) | (line[order] != line[first])
+    return order[new], again
+
+
+def _lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the value of every list element."""
+    lists = batch.column(batch.schema.get_field_index(column))
+    return np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().view(np.uint64)
+
+
+def _posting_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the postings of every token."""
+    for batch in batches:
+        _, posting = _lists(batch, "tokens")
+        cells, counts = np.unique(_cells(posting >> np.uint64(_PLACE_BITS)), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts)], names=["cell", "n"])
+
+
+def _postings(classes: DataFrame, crowds: Broadcast) -> DataFrame:
+    """A row for each prefix token that another line may share; lines meet on such tokens.
+
+    Lines of a very common token are dealt into chunks, and every two chunks meet.
+    """
 
-def _doc_cells(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, posting = _lists(batch, "tokens")
+            token = posting >> np.uint64(_PLACE_BITS)
+            crowd = crowds.value[_cells(token)]
+            row, posting, token, crowd = (x[crowd > 1] for x in (row, posting, token, crowd))
+            chunks = np.ceil(2 ** (crowd / 6) / CHUNK).astype(np.int64)
+            other = ranges(np.zeros(len(chunks), np.int64), chunks)
+            row, posting, token, chunks = (np.repeat(x, chunks) for x in (row, posting, token, chunks))
+            mine = (mix(batch.column(0).to_numpy()[row].view(np.uint64)) % chunks.astype(np.uint64)).astype(np.int64)
+            pair = np.minimum(mine, other) * (1 << 20) + np.maximum(mine, other)
+            columns = [batch.column(i).take(pa.array(row)) for i in range(4)]
+            columns.append(pa.array((posting & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int32)))
+            columns.append(pa.array(mix(token ^ mix(pair.astype(np.uint64))).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, names=["k1", "size", "b1", "b2", "position", "meeting"])
+
+    schema = "k1 long, size int, b1 long, b2 long, position int, meeting long"
+    return classes.select("k1", "size", "b1", "b2", "tokens").mapInArrow(run, schema)
 
 
 def _may_match(t: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether the lines in rows ``a`` and ``b`` can be similar, by sizes, positions and bitmaps."""
+    """Whether the lines in rows ``a`` and ``b`` can be similar, by sizes, positions and parity bits."""
     x, y = t["size"][a], t["size"][b]
-    need = _overlap(x, y, similarity)
-    fits = np.minimum(x - t["position"][a], y - t["position"][b]) + np.minimum(t["position"][a], t["position"][b]) >= need
+    need = np.ceil(similarity / (1 + similarity) * (x + y) - 1e-9).astype(np.int64)  # common tokens
+    i, j = t["position"][a], t["position"][b]
+    fits = (np.minimum(x - i, y - j) + np.minimum(i, j) >= need) | (np.maximum(i, j) == (1 << _PLACE_BITS) - 1)
     fits &= np.minimum(x, y) >= np.ceil(similarity * np.maximum(x, y) - 1e-9)
     apart = sum(np.bitwise_count((t[c][a] ^ t[c][b]).view(np.uint64)).astype(np.int64) for c in ("b1", "b2"))
     return fits & (x + y - apart >= 2 * need)
 
 
-def _columns(table: pa.Table, *names: str) -> dict[str, np.ndarray]:
-    out = {n: table[n].to_numpy() for n in names}
-    return {n: v.astype(np.int64) if v.dtype == np.int32 else v for n, v in out.items()}
-
-
 def repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -180,71 +252,82 @@ def repeated_lines(
     """Every line that matches an earlier one: ``doc_id``, ``line`` (from 0).
 
     Lines follow each other by document id and line number. Words are runs without blanks, with
-    A-Z in lower case. Only lines of ``min_words`` words or more take part.
+    A-Z in lower case. Only lines of ``min_words`` words or more take part. Rows without an id do not;
+    rows that share one have their lines at the same places, which do not repeat each other.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     chosen = chosen.where("doc_id is not null")
     levels = _cell_table(_word_cells(chosen.select("text"), min_words))
-    lines = materialize(_lines(chosen, levels, min_words, similarity), "lines")
-    place = F.struct("doc_id", "line")
-    fields = ("size", "b1", "b2", "prefix")
-    # Lines with equal token sets form a class, which its first line stands for.
-    classes = lines.groupBy("k1", "k2").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in fields])
-    postings = classes.select("k1", "k2", "first.*", "size", "b1", "b2", F.inline("prefix"))
-    met = meeting_groups(postings, "token", "k1")
-
-    def find_candidates(table: pa.Table) -> pa.Table:
-        """Postings that have a partner which passes the filters."""
+    lines = _scan(chosen, levels, min_words, similarity)
+
+    # Lines with equal token sets form a class, of which all but the first line go.
+    def mark(table: pa.Table) -> pa.Table:
+        settled = table.filter(table["tokens"].is_null())
+        table = table.filter(table["tokens"].is_valid())
+        first, again = _first_of_class(table)
+        gone = pa.concat_tables([settled, table.filter(pa.array(again))])
+        gone = gone.set_column(gone.num_columns - 1, "tokens", pa.nulls(len(gone), table["tokens"].type))
+        return pa.concat_tables([table.take(pa.array(first)), gone])
+
+    spread = F.when(F.col("tokens").isNull(), F.xxhash64("doc_id")).otherwise(F.col("k1"))
+    tasks = _TASKS_PER_SPLIT * chosen.rdd.getNumPartitions()
+    classes = materialize(lines.groupBy(F.pmod(spread, F.lit(tasks))).applyInArrow(mark, lines.schema), "line-classes")
+    equal = classes.where("tokens is null").select("doc_id", "line")
+    firsts = classes.where("size(tokens) > 0")
+
+    postings = _postings(firsts, _cell_table(firsts.select("tokens").mapInArrow(_posting_cells, "cell int, n long")))
+
+    def find_links(table: pa.Table) -> pa.Table:
+        """Links that connect all lines which pass the filters, not all pairs of them."""
         table = table.sort_by("meeting")
-        t = _columns(table, "meeting", "size", "position", "b1", "b2")
-        hit = np.zeros(len(table), bool)
-        rows = np.arange(len(table))
+        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", "b1", "b2")}
+        root, rows = np.arange(len(table)), np.arange(len(table))
         for shift in range(1, len(table)):
             rows = rows[rows + shift < len(table)]
             rows = rows[t["meeting"][rows] == t["meeting"][rows + shift]]
             if not len(rows):
                 break
             close = rows[_may_match(t, rows, rows + shift, similarity)]
-            hit[close] = hit[close + shift] = True
-        return table.filter(pa.array(hit)).drop_columns(["task"])
-
-    candidates = materialize(met.groupBy("task").applyInArrow(find_candidates, met.drop("task").schema), "line-candidates")
-    cells = candidates.select("doc_id").distinct().mapInArrow(
-        lambda batches: (
-            pa.RecordBatch.from_arrays([pa.array(_doc_cells(b.column(0).to_numpy()), pa.int32())], names=["cell"]) for b in batches
-        ),
-        "cell int",
-    )
-    only = _cell_table(cells.withColumn("n", F.lit(1)))
-    whole = _lines(chosen, levels, min_words, similarity, only).select("doc_id", "line", "k1", "k2", "tokens")
-    whole = whole.dropDuplicates(["doc_id", "line", "k1", "k2"])
-    sets = candidates.join(whole, ["doc_id", "line", "k1", "k2"])
+            root = join_roots(root, close, close + shift)
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        keys = table["k1"].to_numpy()
+        return pa.table({"src": keys[linked], "dst": keys[root[linked]]})
+
+    links = postings.groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(find_links, "src long, dst long")
+    clusters = connected_components(links).withColumnRenamed("node", "k1")
+    members = materialize(firsts.select("doc_id", "line", "k1").join(clusters, "k1"), "line-clusters")
+
+    def key_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.unique(_cells(np.concatenate([c.to_numpy() for c in batch.columns])))
+            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(np.ones(len(cells), np.int64))], names=["cell", "n"])
+
+    # Only now are whole token sets needed, and only those of the clusters.
+    only = _cell_table(members.select("doc_id", "k1").mapInArrow(key_cells, "cell int, n long"))
+    whole = _scan(chosen, levels, min_words, similarity, only).select("doc_id", "line", "k1", "size", "b1", "b2", "tokens")
+    sets = meeting_groups(whole.join(members, ["doc_id", "line", "k1"]), "component", "k1")
 
     def find_matches(table: pa.Table) -> pa.Table:
-        """Classes whose first line matches an earlier one."""
+        """Lines that match an earlier one, token by token."""
         table = table.sort_by([("meeting", "ascending"), ("doc_id", "ascending"), ("line", "ascending")])
-        t = _columns(table, "meeting", "size", "position", "b1", "b2")
+        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "doc_id", "line", "size", "b1", "b2")}
+        t["position"] = np.zeros(len(table), np.int64)
         tokens = [frozenset(x.tolist()) for x in table["tokens"].combine_chunks().to_numpy(zero_copy_only=False)]
         begin = np.searchsorted(t["meeting"], t["meeting"])
+        moved = np.r_[True, (np.diff(t["meeting"]) != 0) | (np.diff(t["doc_id"]) != 0) | (np.diff(t["line"]) != 0)][: len(table)]
+        place = np.maximum.accumulate(np.where(moved, np.arange(len(table)), 0))  # repeated rows share a place
         gone = []
         for row in range(len(table)):
-            earlier = np.arange(begin[row], row)
+            earlier = np.arange(begin[row], place[row])
             for other in earlier[_may_match(t, earlier, np.full(len(earlier), row), similarity)]:
                 common = len(tokens[row] & tokens[other])
                 if common >= similarity * (len(tokens[row]) + len(tokens[other]) - common) - 1e-9:
                     gone.append(row)
                     break
-        return table.select(["k1", "k2"]).take(pa.array(gone, pa.int64()))
-
-    tasks = F.pmod("meeting", F.lit(1 + 4 * candidates.count() // 50_000)).alias("task")
-    matched = sets.groupBy(tasks).applyInArrow(find_matches, "k1 long, k2 long").distinct().withColumn("gone", F.lit(True))
-    state = classes.select("k1", "k2", "first").join(matched, ["k1", "k2"], "left")
-    return (
-        lines.select("doc_id", "line", "k1", "k2").join(state, ["k1", "k2"])
-        .where(F.col("gone") | (place != F.col("first")))
-        .select("doc_id", "line")
-        .distinct()
-    )
+        return table.select(["doc_id", "line"]).take(pa.array(gone, pa.int64()))
+
+    similar = sets.groupBy("task").applyInArrow(find_matches, "doc_id long, line int")
+    return equal.unionByName(similar).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float) -> DataFrame:

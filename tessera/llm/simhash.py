@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import BLANKS, LOWER, Group, ranges, text_groups
-from tessera.llm.blocking import meeting_groups
+from tessera.llm.blocking import join_roots, meeting_groups
 from tessera.operators.components import connected_components
 from tessera.session import materialize
 
@@ -129,13 +129,7 @@ def close_links(groups: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarr
     for shift in range(1, int(sizes.max(initial=1))):
         rows = int(np.searchsorted(-sizes, -shift))  # rows of groups larger than the shift
         rows_here = _within(planes, shift, np.packbits(left[:rows] >= shift), radius)
-        a, b = root[rows_here], root[rows_here + shift]
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (up := root[root]).tobytes() != root.tobytes():
-                root = up
-            a, b = root[a], root[b]
+        root = join_roots(root, rows_here, rows_here + shift)
     linked = np.flatnonzero(root != np.arange(len(root)))
     return np.stack((order[linked], order[root[linked]]))
 
