@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_uniform
-from tessera.operators.indexing import dense_index
+from tessera.operators.indexing import dense_index, running_sums
 from tessera.session import materialize
 
 
@@ -103,8 +103,13 @@ class Features:
         return idx > len(self.numeric)
 
 
+#: Rows whose distinct values one task may sort for a split search.
+WINDOW_ROWS = 2_000_000
+
+
 def best_splits(
-    rows: DataFrame, keys: Sequence[str], feats: Features, label: str, weight: str, with_totals: bool = False
+    rows: DataFrame, keys: Sequence[str], feats: Features, label: str, weight: str, with_totals: bool = False,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """The best split of every group ``keys`` (for example one tree node).
 
@@ -113,6 +118,9 @@ def best_splits(
     ``*keys, fidx, threshold, category, gain``. With ``with_totals`` every group is listed
     with its weighted row count ``n`` and non-zero label count ``pos``, and null split
     columns where no candidate exists.
+
+    Up to ``window_rows`` rows, the counts on the left of a value are summed by one task per group
+    and feature; beyond, they are summed over range partitions. Both give the same splits.
     """
     keys = list(keys)
     w = F.col(weight).cast("bigint")
@@ -127,10 +135,12 @@ def best_splits(
         )
         long = base.select(*keys, "_w", "_p", F.inline(cells)).filter(F.col("value").isNotNull())
         per_value = long.groupBy(*keys, "fidx", "value").agg(F.sum("_w").alias("_nv"), F.sum("_p").alias("_pv"))
-        run = Window.partitionBy(*keys, "fidx").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        cum = per_value.select(
-            *keys, "fidx", "value", F.sum("_nv").over(run).alias("_nl"), F.sum("_pv").over(run).alias("_pl")
-        )
+        sums = {"_nl": "_nv", "_pl": "_pv"}
+        if rows.count() > window_rows:
+            cum = running_sums(per_value, [*keys, "fidx"], "value", sums)
+        else:
+            run = Window.partitionBy(*keys, "fidx").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+            cum = per_value.withColumns({out: F.sum(c).over(run) for out, c in sums.items()})
         cands.append(
             cum.select(*keys, "fidx", F.col("value").alias("threshold"), F.lit(None).cast("string").alias("category"), "_nl", "_pl")
         )

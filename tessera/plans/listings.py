@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.cleaning import fill_null, keyword_flag, threshold_flag
+from tessera.functions.cleaning import fill_null, fingerprint, keyword_flag, threshold_flag
 from tessera.operators.cleaning import blank_counts, cluster_names, split_column
 from tessera.session import fresh_dir
 from tessera.sources.delimited import csv_scan_typed, delimited_sink

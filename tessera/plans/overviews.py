@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scaling import clamped_log_scale, linear_scale, sqrt_scale
+from tessera.functions.text import fold_term, tokens
 from tessera.operators.text import text_match_count, text_near
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 
@@ -31,6 +33,35 @@ def overview_near_ids(
     return text_near(_overviews(spark, data_dir).select("id", "overview"), "overview", a, b, gap, ("id",))
 
 
+def overview_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the full-text index of the overviews and return its vocabulary.
+
+    ``{out_dir}/index`` has one row per term and overview row: ``term``, ``row`` (a number of the table
+    row), ``id`` and ``positions`` of the tokens. Term counts and proximity searches can be answered from
+    it, see :func:`index_term_count` and :func:`index_near_ids`.
+    Output: ``term, row_count, occurrence_count``.
+    """
+    index = f"{out_dir or fresh_dir(spark, 'overview_index')}/index"
+    rows = _overviews(spark, data_dir).select(F.monotonically_increasing_id().alias("row"), "id", tokens(F.col("overview")).alias("t"))
+    places = rows.select("row", "id", F.posexplode("t").alias("place", "term"))
+    places.groupBy("term", "row", "id").agg(F.array_sort(F.collect_list("place")).alias("positions")).write.parquet(index)
+    counts = spark.read.parquet(index).groupBy("term")
+    return counts.agg(F.count("*").alias("row_count"), F.sum(F.size("positions")).alias("occurrence_count"))
+
+
+def index_term_count(index: DataFrame, term: str) -> DataFrame:
+    """Number of overview rows holding ``term``, from the written index."""
+    return index.where(F.col("term") == fold_term(term)).agg(F.count("*").alias("count_overview"))
+
+
+def index_near_ids(index: DataFrame, a: str, b: str, gap: int = 5) -> DataFrame:
+    """Ids of overview rows with ``a`` and ``b`` at most ``gap`` tokens apart, from the written index."""
+    left = index.where(F.col("term") == fold_term(a)).select("row", "id", F.explode("positions").alias("x"))
+    right = index.where(F.col("term") == fold_term(b)).select("row", F.explode("positions").alias("y"))
+    near = left.join(right, "row").where(F.abs(F.col("x") - F.col("y")).between(1, gap + 1))
+    return near.select("row", "id").distinct().select("id")
+
+
 def _extent(df: DataFrame, col: str) -> tuple[float | None, float | None]:
     row = df.agg(F.min(col).cast("double"), F.max(col).cast("double")).first()
     return row[0], row[1]

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``source``, ``files_per_batch`` files per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of ``source``, all waiting files or ``files_per_batch`` per batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def run_updates(stream: DataFrame, state_dir: str, name: str) -> None:
@@ -67,7 +70,7 @@ def incremental(
     keys: Sequence[str],
     values: Sequence[str],
     out_schema: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Bring the running aggregate ``build(stream)`` up to date with ``source`` and return it."""
     run_updates(build(read_stream(spark, source, schema, files_per_batch)), state_dir, name)
