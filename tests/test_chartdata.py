@@ -54,17 +54,33 @@ def test_equal_width_edges(spark):
 
 
 def test_growth_series(spark):
-    rows = [("a", 105905297, 42488, 934, 52633, 112822, 160792), ("b", 13619520, 11862, 7997, 391, -8820, -17029),
-            ("z", 0, None, 5, None, None, None)]
+    rows = [("a", 1000, 100, None, 220, -132, 0), ("b", 50, -10, -40, 5, 5, 5), ("z", 0, None, 5, None, None, None)]
     df = spark.createDataFrame(rows, "k string, base bigint, d1 bigint, d2 bigint, d3 bigint, d4 bigint, d5 bigint")
     out = growth_series(df, "k", "base", [(2013, "d1"), (2014, "d2"), (2015, "d3"), (2016, "d4"), (2017, "d5")])
     got = {(r.k, r.year): (r.growth_pct, r.total) for r in out.collect()}
-    assert got[("a", 2013)][1] == 106274966 and got[("b", 2017)][1] == 13613921
-    a = [got[("a", y)][0] for y in range(2013, 2018)]
-    assert a == pytest.approx([0.040119, 0.000882, 0.049678, 0.106434, 0.151527], abs=1e-6)
-    b = [got[("b", y)][0] for y in range(2013, 2018)]
-    assert b == pytest.approx([0.087096, 0.058666, 0.002867, -0.064664, -0.124929], abs=1e-6)
-    assert got[("z", 2013)] == (None, 5) and got[("z", 2014)] == (None, 5)
+    # a: 100 of 1000, none, 220 of 1100, -132 of 1320, 0 of 1188. b reaches a level of 0 in 2015.
+    assert [got["a", y] for y in range(2013, 2018)] == [(10.0, 1188), (None, 1188), (20.0, 1188), (-10.0, 1188), (0.0, 1188)]
+    assert [got["b", y] for y in range(2013, 2018)] == [(-20.0, 15), (-100.0, 15), (None, 15), (100.0, 15), (50.0, 15)]
+    assert got["z", 2013] == (None, 5) and got["z", 2014] == (None, 5)
+
+
+def test_bins_are_exact_over_wide_ranges(spark):
+    values = [0, 9_999_999, 10_000_000, 89_999_999, 90_000_000]
+    df = spark.createDataFrame([(1, v) for v in values], "year int, value bigint")
+    assert [r.bin for r in equal_width_bins(df, "value", ["year"], 9).orderBy("value").collect()] == [0, 0, 1, 8, 8]
+
+
+def test_brands_get_their_most_common_spelling(spark, tmp_path):
+    brands = ["Acme Works", "acme works", "acme works", "Works, ACME", "B", "b", None, "", "--", "--"]
+    rows = spark.createDataFrame([(i, None, None, b, None, None) for i, b in enumerate(brands)], L.LISTING_SCHEMA)
+    rows.write.parquet(f"{tmp_path}/listings.parquet")
+    merged = {r.listing_id: r.merged_brand for r in L.listing_brand_merge(spark, str(tmp_path)).collect()}
+    assert [merged[i] for i in range(10)] == ["acme works"] * 4 + ["B", "B", None, "", "--", "--"]
+    reports = L.listing_cleanup_reports(spark, str(tmp_path)).collect()
+    blanks = {r["item"]: r.listing_count for r in reports if r.report == "blank_counts"}
+    assert len(blanks) == 5 and blanks["brand"] == 2
+    found = {r["item"]: (r.spellings, r.listing_count) for r in reports if r.report == "brand_clusters"}
+    assert found["acme works"] == (["Acme Works", "Works, ACME", "acme works"], 4) and found["b"] == (["B", "b"], 2)
 
 
 def test_fingerprint_and_flags(spark):

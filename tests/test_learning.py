@@ -94,11 +94,18 @@ def test_entropy_and_gain_examples(spark):
     six = spark.createDataFrame([(i, v) for i, v in enumerate([0, 0, 0, 1, 1, 1])], "i int, y int")
     g = TR.information_gain(six, "y", F.col("i") <= 1).first()
     assert g.gain == 0.45915 and (g.left_rows, g.right_rows) == (2, 4)
-    small = spark.createDataFrame([(3, "aa", 10), (1, "bb", 22), (2, "cc", 28), (5, "bb", 32), (4, "cc", 32)], "a int, b string, c int")
-    left = [r.side for r in TR.split_side(small, "a", 3, False).collect()]
-    assert left == ["left", "left", "left", "right", "right"]
-    left = [r.side for r in TR.split_side(small, "b", "bb", True).collect()]
-    assert left == ["right", "left", "right", "left", "right"]
+    small = spark.createDataFrame([(7.5, "red"), (-2.0, "blue"), (None, None), (8.0, "red")], "a double, b string")
+    sides = {c: [r.side for r in TR.split_side(small, c, v, c == "b").collect()] for c, v in (("a", 7.5), ("b", "red"))}
+    assert sides == {"a": ["left", "left", "right", "right"], "b": ["left", "right", "right", "left"]}
+
+
+@pytest.mark.parametrize("window_rows", [0, 10_000])
+def test_best_split_of_a_continuous_feature(spark, window_rows):
+    rows = [(i % 2, math.sin(i) * 1000, int(math.sin(i) * 1000 > 211.5 + 100 * (i % 2))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, x double, y int").withColumn("w", F.lit(1))
+    found = {r.k: r for r in TR.best_splits(df, ["k"], TR.Features(("x",)), "y", "w", window_rows=window_rows).collect()}
+    for k in (0, 1):
+        assert found[k].threshold == max(x for key, x, y in rows if key == k and not y)
 
 
 def test_best_split_and_tree_match_brute_force(spark):
@@ -254,3 +261,19 @@ def test_library_models_laws(spark):
     imp = E.feature_importances(spark, d).collect()
     assert sum(r.importance for r in imp) == pytest.approx(1.0)
     assert sorted(r.rank for r in imp) == list(range(1, 25))
+
+
+def test_folds_share_the_label_mix(spark):
+    df = spark.createDataFrame([(i, float(i % 10 < 3)) for i in range(1000)] + [(5, 0.0)] * 3, "reading_id long, label double")
+    folds = E.stratified_folds(df, 1, 10).collect()
+    counts = {}
+    for reading_id, fold, label in {(r.reading_id, r.fold, r.label) for r in folds}:
+        counts.setdefault(fold, []).append(label)
+    assert len(folds) == 1003 and sorted(counts) == list(range(1, 11))
+    assert all(abs(len(c) - 100) <= 1 and abs(sum(c) - 30) <= 1 for c in counts.values())
+
+
+def test_bagging_keeps_its_trees(spark, tmp_path):
+    row = E.forest_oob_error(spark, data_dir("sf0.001"), trees=3, max_depth=2, out_dir=str(tmp_path)).first()
+    nodes = spark.read.parquet(f"{tmp_path}/forest_nodes")
+    assert {r.tree_id for r in nodes.collect()} == {1, 2, 3} and row.accuracy + row.oob_error == pytest.approx(1)

@@ -45,3 +45,28 @@ def test_near_rules(spark):
     df = spark.createDataFrame(rows, "t string, want boolean")
     got = df.select(near(tokens(F.col("t")), "love", "story", 5).alias("g"), "want").collect()
     assert [r.g for r in got] == [r.want for r in got]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_index_answers_the_searches(spark, tmp_path, folder):
+    d = data_dir(folder)
+    terms = {r.term: r for r in O.overview_search_index(spark, d, str(tmp_path)).collect()}
+    index = spark.read.parquet(f"{tmp_path}/index")
+    count = O.overview_term_count(spark, d).first()[0]
+    assert O.index_term_count(index, "FIGHT").first()[0] == count == (terms["fight"].row_count if "fight" in terms else 0)
+    ids = sorted(r.id for r in O.overview_near_ids(spark, d).collect())
+    assert sorted(r.id for r in O.index_near_ids(index, "love", "story").collect()) == ids
+
+
+def test_terms_are_whole_tokens(spark):
+    texts = ["a fight", "fight\u0085", "fight\u2028", "fight", "a Fight-club", "fights", "new york", "fight\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(contains_token(F.col("t"), "fight")).collect()] == [True, False, False, True, True, False, False, True, False]
+    assert not any(r[0] for r in df.select(contains_token(F.col("t"), "new york")).collect())
+
+
+def test_near_counts_tokens_between(spark):
+    cases = [("a x x b", True), ("b x x a", True), ("a x x x b", False), ("a a", False), ("b a x x x b", True), ("a", False), ("", False)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    assert [r[0] for r in df.select(near(tokens(F.col("t")), "a", "b", 2)).collect()] == [e for _, e in cases]
+    assert [r[0] for r in df.select(near(tokens(F.col("t")), "a", "a", 2)).collect()] == [False, False, False, True, False, False, False]

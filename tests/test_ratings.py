@@ -4,7 +4,6 @@ import os
 from collections import deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.plans import ratings as RT
@@ -53,16 +52,23 @@ def test_weighted_small_graph(spark):
     assert sum(d * c for d, c in hist.items()) == 0
 
 
+def _ranks(edges, rounds, damping=0.85):
+    """PageRank by plain loops over every id from 0 to the largest."""
+    n = 1 + max(max(e) for e in edges)
+    out = [sum(s == u for s, _ in edges) for u in range(n)]
+    ranks = [1 / n] * n
+    for _ in range(rounds):
+        ranks = [(1 - damping) / n + damping * sum(ranks[s] / out[s] for s, t in edges if t == v) for v in range(n)]
+    return ranks
+
+
 def test_pagerank_small_graphs(spark):
-    toy = spark.createDataFrame([(0, 1), (1, 0), (1, 2), (2, 1), (3, 4), (4, 5), (5, 2)], "src bigint, dst bigint")
-    ranks, default, n = G.pagerank(toy, 0.85, 1)
-    got = {r.node_id: r.score for r in G.expand_ranks(spark, ranks, default, n).collect()}
-    want = [0.095833333, 0.308333333, 0.2375, 0.025, 0.166666667, 0.166666667]
-    assert [got[i] for i in range(6)] == pytest.approx(want, abs=1e-9)
-    ranks, default, n = G.pagerank(toy, 0.85, 10)
-    got = {r.node_id: r.score for r in G.expand_ranks(spark, ranks, default, n).collect()}
-    want = [0.199542188, 0.4106875, 0.254207813, 0.025, 0.04625, 0.0643125]
-    assert [got[i] for i in range(6)] == pytest.approx(want, abs=1e-9)
+    edges = [(0, 2), (2, 0), (2, 3), (2, 3), (3, 5), (5, 3), (6, 2), (6, 5), (6, 6)]
+    frame = spark.createDataFrame(edges, "src bigint, dst bigint")
+    for rounds in (1, 10):
+        ranks, default, n = G.pagerank(frame, 0.85, rounds)
+        got = {r.node_id: r.score for r in G.expand_ranks(spark, ranks, default, n).collect()}
+        assert [got[i] for i in range(7)] == pytest.approx(_ranks(edges, rounds), abs=1e-12)
     # Node 0 points at 1 and 3, which point nowhere: their rank is lost, and id 2 has no edges.
     dangling = spark.createDataFrame([(0, 1), (0, 3)], "src bigint, dst bigint")
     ranks, default, n = G.pagerank(dangling, 0.85, 10)
@@ -70,21 +76,52 @@ def test_pagerank_small_graphs(spark):
     assert [got[i] for i in range(4)] == pytest.approx([0.0375, 0.0534375, 0.0375, 0.0534375], abs=1e-12)
 
 
-def test_pagerank_top_nodes_resumes(spark, scratch_dir, tmp_path):
-    d = data_dir("sf0.001")
-    work = str(tmp_path / "pr")
-    first = RT.pagerank_top_nodes(spark, d, checkpoints=(2, 4), k=5, work_dir=work).collect()
-    assert len(first) == 10 and [r.rank for r in first[:5]] == [1, 2, 3, 4, 5]
-    again = RT.pagerank_top_nodes(spark, d, checkpoints=(2, 4), k=5, work_dir=work).collect()
-    assert first == again
-    times = RT.pagerank_round_times(spark, work).collect()
-    assert sorted(r.round for r in times) == [1, 2, 3, 4]
-    # Same scores as a single uninterrupted run.
-    direct = {
-        r.node_id: r.score
-        for r in RT.pagerank_scores(spark, d, iterations=4).orderBy(F.desc("score"), "node_id").limit(5).collect()
-    }
-    assert {r.node_id: r.score for r in first if r.iterations == 4} == pytest.approx(direct, rel=1e-12)
+def _write_edges(spark, folder, edges):
+    frame = spark.createDataFrame([(*e, 1, None) for e in edges], "src long, dst long, weight int, rated_at timestamp")
+    frame.write.mode("overwrite").parquet(f"{folder}/rating_edges.parquet")
+
+
+def test_pagerank_top_nodes_follow_the_input(spark, tmp_path):
+    edges = [(0, 1), (1, 2), (2, 1), (3, 1), (4, 3), (5, 4)]
+    work, folder = str(tmp_path / "work"), str(tmp_path)
+    for changed in (edges, [(0, 2), (1, 2), (2, 3), (3, 2), (4, 3), (5, 4)]):
+        _write_edges(spark, folder, changed)
+        for k in (2, 5):
+            rows = RT.pagerank_top_nodes(spark, folder, checkpoints=(2, 4), k=k, work_dir=work).collect()
+            for rounds in (2, 4):
+                ranks = _ranks(changed, rounds)
+                best = sorted(range(6), key=lambda i: (-ranks[i], i))[:k]
+                assert [r.node_id for r in sorted(rows, key=lambda r: r["rank"]) if r.iterations == rounds] == best
+
+
+def test_interrupted_pagerank_goes_on(spark, tmp_path, monkeypatch):
+    work, folder = str(tmp_path / "work"), str(tmp_path)
+    edges = [(0, 1), (1, 2), (2, 0), (2, 1), (3, 1)]
+    _write_edges(spark, folder, edges)
+    RT.pagerank_round_times(spark, folder, iterations=2, work_dir=work)
+    started = []
+    run = G.pagerank
+    monkeypatch.setattr(G, "pagerank", lambda *a, **k: started.append(k["start"][0]) or run(*a, **k))
+    times = RT.pagerank_round_times(spark, folder, iterations=5, work_dir=work).collect()
+    assert started == [2] and sorted(r.round for r in times) == [1, 2, 3, 4, 5] and min(r.seconds for r in times) > 0
+    top = RT.pagerank_top_nodes(spark, folder, checkpoints=(5,), k=4, work_dir=work).collect()
+    assert started == [2] and {r.node_id: r.score for r in top} == pytest.approx(dict(enumerate(_ranks(edges, 5))))
+
+
+def test_components_of_long_chains(spark, tmp_path):
+    chain = [(i + 1, i) if i % 3 else (i, i + 1) for i in range(100, 160)]
+    _write_edges(spark, str(tmp_path), [*chain, chain[0], (7, 7), (5, 900), (900, 6), (7, 7)])
+    rows = {r.node: (r.component, r.component_size) for r in RT.rating_graph_components(spark, str(tmp_path)).collect()}
+    assert rows == {i: (100, 61) for i in range(100, 161)} | {7: (7, 1)} | {i: (5, 3) for i in (5, 6, 900)}
+
+
+def test_sampled_paths_follow_breadth_first_search(spark, tmp_path):
+    edges = [(i, (i * 7 + 3) % 31) for i in range(31)] + [(i, i + 1) for i in range(0, 30, 4)]
+    _write_edges(spark, str(tmp_path), edges)
+    got = RT.rating_path_metrics_sampled(spark, str(tmp_path), num_sources=31).first()
+    pairs, longest, mean = _bfs_metrics(edges)
+    assert (got.sources, got.reachable_pairs, got.diameter_lower_bound) == (31, pairs, longest)
+    assert got.mean_path_length_estimate == pytest.approx(mean)
 
 
 def _bfs_metrics(edges):
