@@ -9,7 +9,7 @@ token's position and on parity bits of the tokens. What passes is compared token
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ CELLS = 1 << 24
 
 _SLICE = 1 << 16
 
+#: Pairs of lines whose tokens are compared at once.
+_PAIRS = 4096
+
 #: Tasks that compare lines, for each task that reads texts.
 _TASKS_PER_SPLIT = 4
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -242,6 +245,20 @@ def _may_match(t: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similarit
     return fits & (x + y - apart >= 2 * need)
 
 
+def _common_tokens(lists: pa.Array, sizes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that counts the tokens common to rows ``a`` and ``b``, pair by pair."""
+    names, tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    held = np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(names) + tokens)
+
+    def count(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        wanted = np.repeat(b, sizes[a]) * len(names) + tokens[ranges(starts[a], sizes[a])]
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        return np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[a]) - sizes[a])
+
+    return count
+
+
 def repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -279,12 +296,15 @@ def repeated_lines(
 
     def find_links(table: pa.Table) -> pa.Table:
         """Links that connect all lines which pass the filters, not all pairs of them."""
-        table = table.sort_by("meeting")
+        table = table.sort_by([("meeting", "ascending"), ("size", "ascending")])
         t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", "b1", "b2")}
+        # The last line, by size, that may be similar to each line of its meeting.
+        order = np.cumsum(np.r_[0, np.diff(t["meeting"]) != 0][: len(table)]) * (1 << 32)
+        limit = np.floor(t["size"] / similarity + 1e-9).astype(np.int64)
+        last = np.searchsorted(order + t["size"], order + limit, side="right") - 1
         root, rows = np.arange(len(table)), np.arange(len(table))
         for shift in range(1, len(table)):
-            rows = rows[rows + shift < len(table)]
-            rows = rows[t["meeting"][rows] == t["meeting"][rows + shift]]
+            rows = rows[rows + shift <= last[rows]]
             if not len(rows):
                 break
             close = rows[_may_match(t, rows, rows + shift, similarity)]
@@ -312,19 +332,22 @@ def repeated_lines(
         table = table.sort_by([("meeting", "ascending"), ("doc_id", "ascending"), ("line", "ascending")])
         t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "doc_id", "line", "size", "b1", "b2")}
         t["position"] = np.zeros(len(table), np.int64)
-        tokens = [frozenset(x.tolist()) for x in table["tokens"].combine_chunks().to_numpy(zero_copy_only=False)]
         begin = np.searchsorted(t["meeting"], t["meeting"])
         moved = np.r_[True, (np.diff(t["meeting"]) != 0) | (np.diff(t["doc_id"]) != 0) | (np.diff(t["line"]) != 0)][: len(table)]
         place = np.maximum.accumulate(np.where(moved, np.arange(len(table)), 0))  # repeated rows share a place
-        gone = []
-        for row in range(len(table)):
-            earlier = np.arange(begin[row], place[row])
-            for other in earlier[_may_match(t, earlier, np.full(len(earlier), row), similarity)]:
-                common = len(tokens[row] & tokens[other])
-                if common >= similarity * (len(tokens[row]) + len(tokens[other]) - common) - 1e-9:
-                    gone.append(row)
-                    break
-        return table.select(["doc_id", "line"]).take(pa.array(gone, pa.int64()))
+        common = _common_tokens(table["tokens"].combine_chunks(), t["size"])
+        gone, rows = np.zeros(len(table), bool), np.arange(len(table))
+        for shift in range(1, len(table)):
+            rows = rows[(rows - shift >= begin[rows]) & ~gone[rows]]
+            if not len(rows):
+                break
+            later = rows[rows - shift < place[rows]]
+            later = later[_may_match(t, later, later - shift, similarity)]
+            for first in range(0, len(later), _PAIRS):
+                x = later[first : first + _PAIRS]
+                both = common(x, x - shift)
+                gone[x] = both >= similarity * (t["size"][x] + t["size"][x - shift] - both) - 1e-9
+        return table.select(["doc_id", "line"]).filter(pa.array(gone))
 
     similar = sets.groupBy("task").applyInArrow(find_matches, "doc_id long, line int")
     return equal.unionByName(similar).distinct()
