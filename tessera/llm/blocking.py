@@ -30,7 +30,7 @@ def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def meeting_groups(rows: DataFrame, key: str, member: str, chunk: int = CHUNK) -> DataFrame:
+def meeting_groups(rows: DataFrame, key: str, member: str, chunk: int = CHUNK, *, task_rows: int = TASK_ROWS) -> DataFrame:
     """Deal rows into groups so that every two rows with one ``key`` meet in some group.
 
     Adds the columns ``meeting`` (the group) and ``task`` (groups that one task should take
@@ -45,5 +45,5 @@ def meeting_groups(rows: DataFrame, key: str, member: str, chunk: int = CHUNK) -
     dealt = rows.join(crowded, key).withColumn("_mine", mine).withColumn("_other", other)
     meeting = F.xxhash64(key, F.least("_mine", "_other"), F.greatest("_mine", "_other"))
     dealt = materialize(dealt.withColumn("meeting", meeting).drop("_chunks", "_mine", "_other"), "meetings")
-    tasks = max(1, dealt.count() // TASK_ROWS)
+    tasks = max(1, dealt.count() // task_rows)
     return dealt.withColumn("task", F.pmod("meeting", F.lit(tasks)))

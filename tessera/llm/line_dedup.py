@@ -9,7 +9,7 @@ token's position and on parity bits of the tokens. What passes is compared token
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,10 @@ CELLS = 1 << 24
 _SLICE = 1 << 16
 
 #: Pairs of lines whose tokens are compared at once.
-_PAIRS = 4096
+_PAIRS = 64
+
+#: Lines that one task compares token by token, about.
+_LINES_PER_TASK = 20_000
 
 #: Tasks that compare lines, for each task that reads texts.
 _TASKS_PER_SPLIT = 4
@@ -139,13 +142,24 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.int64).view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
 
 
+def _token_order(line: np.ndarray, level: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The order of the words by line, level and hash."""
+    # One number with the first 36 bits of the hash sorts much faster, and almost always suffices.
+    key = (line.astype(np.uint64) << np.uint64(44)) | (level.astype(np.uint64) << np.uint64(36)) | (words >> np.uint64(28))
+    order = np.argsort(key)
+    tie = np.flatnonzero(np.diff(key[order]) == 0)
+    if line[-1] >> 20 or (words[order[tie]] != words[order[tie + 1]]).any():
+        order = np.lexsort((words, line * 256 + level))
+    return order
+
+
 def _token_sets(
     words: np.ndarray, line: np.ndarray, levels: np.ndarray, similarity: float, doc_ids: np.ndarray, number: np.ndarray,
     only: Broadcast | None,
 ) -> pa.Table:
     """The rows of :func:`_scan` for the lines of one group of texts."""
     level = levels[words % np.uint64(CELLS)]
-    order = np.lexsort((words, line * 256 + level))
+    order = _token_order(line, level, words)
     words, line, level = words[order], line[order], level[order]
     # The second, third ... of equal words in a line are tokens of their own.
     place = np.arange(len(words))
@@ -245,18 +259,58 @@ def _may_match(t: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similarit
     return fits & (x + y - apart >= 2 * need)
 
 
-def _common_tokens(lists: pa.Array, sizes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that counts the tokens common to rows ``a`` and ``b``, pair by pair."""
-    names, tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    held = np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(names) + tokens)
+def _last_by_size(meeting: np.ndarray, size: np.ndarray, similarity: float) -> np.ndarray:
+    """For rows in order of meeting and size, the last row of each one's meeting that is not too long to match."""
+    order = np.cumsum(np.r_[0, np.diff(meeting) != 0][: len(size)]) * (1 << 32)
+    limit = np.floor(size / similarity + 1e-9).astype(np.int64)
+    return np.searchsorted(order + size, order + limit, side="right") - 1
 
-    def count(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        wanted = np.repeat(b, sizes[a]) * len(names) + tokens[ranges(starts[a], sizes[a])]
-        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
-        return np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[a]) - sizes[a])
 
-    return count
+def _later_matches(table: pa.Table, similarity: float) -> np.ndarray:
+    """Whether each line matches an earlier one of its meeting, token by token.
+
+    ``table`` is in order of meeting and size.
+    """
+    doc, line, size = (table[c].to_numpy().astype(np.int64) for c in ("doc_id", "line", "size"))
+    last = _last_by_size(table["meeting"].to_numpy(), size, similarity)
+    order = np.lexsort((line, doc))
+    place = np.zeros(len(table), np.int64)  # repeated rows share a place
+    place[order] = np.cumsum(np.r_[0, (np.diff(doc[order]) != 0) | (np.diff(line[order]) != 0)][: len(table)])
+
+    values = table["tokens"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    begins = np.cumsum(size) - size
+    word, flag = values >> np.uint64(61), np.uint64(1) << ((values >> np.uint64(55)) & np.uint64(63))
+    parity = [np.bitwise_xor.reduceat(np.where(word == i, flag, np.uint64(0)), begins) for i in range(8)]
+    names, tokens = np.unique(values, return_inverse=True)
+    held, gone = np.zeros(len(names), bool), np.zeros(len(table), bool)
+    room = size * ((1 - similarity) / (1 + similarity)) + 1e-6  # tokens that only one of two lines may hold
+
+    def matches(row: int, others: np.ndarray) -> np.ndarray:
+        shared = held[tokens[ranges(begins[others], size[others])]].astype(np.int64)
+        common = np.add.reduceat(shared, np.cumsum(size[others]) - size[others])
+        return common >= similarity * (size[row] + size[others] - common) - 1e-9
+
+    for row in np.flatnonzero(last > np.arange(len(table))):
+        others = slice(row + 1, last[row] + 1)
+        apart = np.bitwise_count(parity[0][others] ^ parity[0][row]).astype(np.int16)
+        for bits in parity[1:]:
+            apart += np.bitwise_count(bits[others] ^ bits[row])
+        near = np.flatnonzero(apart <= room[others] + room[row]) + row + 1
+        later = near[(place[near] > place[row]) & ~gone[near]]
+        earlier = near[place[near] < place[row]] if not gone[row] else near[:0]
+        if not len(later) and not len(earlier):
+            continue
+        mine = tokens[begins[row] : begins[row] + size[row]]
+        held[mine] = True
+        for first in range(0, len(later), _PAIRS):
+            part = later[first : first + _PAIRS]
+            gone[part] = matches(row, part)
+        for first in range(0, len(earlier), _PAIRS):
+            if matches(row, earlier[first : first + _PAIRS]).any():
+                gone[row] = True
+                break
+        held[mine] = False
+    return gone
 
 
 def repeated_lines(
@@ -298,10 +352,7 @@ def repeated_lines(
         """Links that connect all lines which pass the filters, not all pairs of them."""
         table = table.sort_by([("meeting", "ascending"), ("size", "ascending")])
         t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", "b1", "b2")}
-        # The last line, by size, that may be similar to each line of its meeting.
-        order = np.cumsum(np.r_[0, np.diff(t["meeting"]) != 0][: len(table)]) * (1 << 32)
-        limit = np.floor(t["size"] / similarity + 1e-9).astype(np.int64)
-        last = np.searchsorted(order + t["size"], order + limit, side="right") - 1
+        last = _last_by_size(t["meeting"], t["size"], similarity)
         root, rows = np.arange(len(table)), np.arange(len(table))
         for shift in range(1, len(table)):
             rows = rows[rows + shift <= last[rows]]
@@ -325,29 +376,12 @@ def repeated_lines(
     # Only now are whole token sets needed, and only those of the clusters.
     only = _cell_table(members.select("doc_id", "k1").mapInArrow(key_cells, "cell int, n long"))
     whole = _scan(chosen, levels, min_words, similarity, only).select("doc_id", "line", "k1", "size", "b1", "b2", "tokens")
-    sets = meeting_groups(whole.join(members, ["doc_id", "line", "k1"]), "component", "k1")
+    groups = meeting_groups(members, "component", "k1", task_rows=_LINES_PER_TASK)
+    sets = whole.join(groups, ["doc_id", "line", "k1"])
 
     def find_matches(table: pa.Table) -> pa.Table:
-        """Lines that match an earlier one, token by token."""
-        table = table.sort_by([("meeting", "ascending"), ("doc_id", "ascending"), ("line", "ascending")])
-        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "doc_id", "line", "size", "b1", "b2")}
-        t["position"] = np.zeros(len(table), np.int64)
-        begin = np.searchsorted(t["meeting"], t["meeting"])
-        moved = np.r_[True, (np.diff(t["meeting"]) != 0) | (np.diff(t["doc_id"]) != 0) | (np.diff(t["line"]) != 0)][: len(table)]
-        place = np.maximum.accumulate(np.where(moved, np.arange(len(table)), 0))  # repeated rows share a place
-        common = _common_tokens(table["tokens"].combine_chunks(), t["size"])
-        gone, rows = np.zeros(len(table), bool), np.arange(len(table))
-        for shift in range(1, len(table)):
-            rows = rows[(rows - shift >= begin[rows]) & ~gone[rows]]
-            if not len(rows):
-                break
-            later = rows[rows - shift < place[rows]]
-            later = later[_may_match(t, later, later - shift, similarity)]
-            for first in range(0, len(later), _PAIRS):
-                x = later[first : first + _PAIRS]
-                both = common(x, x - shift)
-                gone[x] = both >= similarity * (t["size"][x] + t["size"][x - shift] - both) - 1e-9
-        return table.select(["doc_id", "line"]).filter(pa.array(gone))
+        table = table.sort_by([("meeting", "ascending"), ("size", "ascending")])
+        return table.select(["doc_id", "line"]).filter(pa.array(_later_matches(table, similarity)))
 
     similar = sets.groupBy("task").applyInArrow(find_matches, "doc_id long, line int")
     return equal.unionByName(similar).distinct()
