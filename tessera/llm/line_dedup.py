@@ -38,7 +38,7 @@ _SLICE = 1 << 16
 _PAIRS = 64
 
 #: Lines that one task compares token by token, about.
-_LINES_PER_TASK = 20_000
+_LINES_PER_TASK = 4_000
 
 #: Tasks that compare lines, for each task that reads texts.
 _TASKS_PER_SPLIT = 4
@@ -266,6 +266,12 @@ def _last_by_size(meeting: np.ndarray, size: np.ndarray, similarity: float) -> n
     return np.searchsorted(order + size, order + limit, side="right") - 1
 
 
+def _parity(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """512 parity bits of the tokens of each line, as eight columns."""
+    word, flag = tokens >> np.uint64(61), np.uint64(1) << ((tokens >> np.uint64(55)) & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.where(word == i, flag, np.uint64(0)), begins) for i in range(8)]
+
+
 def _later_matches(table: pa.Table, similarity: float) -> np.ndarray:
     """Whether each line matches an earlier one of its meeting, token by token.
 
@@ -279,8 +285,7 @@ def _later_matches(table: pa.Table, similarity: float) -> np.ndarray:
 
     values = table["tokens"].combine_chunks().flatten().to_numpy().view(np.uint64)
     begins = np.cumsum(size) - size
-    word, flag = values >> np.uint64(61), np.uint64(1) << ((values >> np.uint64(55)) & np.uint64(63))
-    parity = [np.bitwise_xor.reduceat(np.where(word == i, flag, np.uint64(0)), begins) for i in range(8)]
+    parity = _parity(values, begins)
     names, tokens = np.unique(values, return_inverse=True)
     held, gone = np.zeros(len(names), bool), np.zeros(len(table), bool)
     room = size * ((1 - similarity) / (1 + similarity)) + 1e-6  # tokens that only one of two lines may hold
