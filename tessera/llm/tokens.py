@@ -26,7 +26,7 @@ _PIECE = re.compile(f"[{_WS}]*'?[^\\W_]+|[{_WS}]*(?:[^\\w{_WS}]|_)+|[{_WS}]+")
 _WS_RUN = re.compile(f"[{_WS}]{{2}}")
 
 #: Pieces remembered by one Python worker (about 200 bytes each).
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 250_000
 
 
 def _byte_characters() -> dict[int, str]:
