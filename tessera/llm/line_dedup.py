@@ -9,12 +9,13 @@ token's position and on parity bits of the tokens. What passes is compared token
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,23 +46,49 @@ _TASKS_PER_SPLIT = 4
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _cell_table(cells: DataFrame) -> Broadcast:
-    """Rows ``(cell, n)`` summed into one byte per cell: 0, 1, and then rising with log(n)."""
+def _cell_table(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> Broadcast:
+    """Counts the cells that ``cells_of`` finds in ``rows``, as one byte each: 0, 1, and then rising with log(n).
+
+    A task sends its counts by slices of the table. They are added up in two steps, so that no task holds
+    the slices of more than about twice the square root of all tasks.
+    """
+
+    def packed(counts: np.ndarray) -> tuple[bytes, bytes]:
+        used = np.flatnonzero(counts)
+        return used.astype(np.uint16).tobytes(), counts[used].astype(np.int64).tobytes()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.uint32)
+        for batch in batches:
+            for cells in cells_of(batch):
+                np.add.at(counts, cells, np.uint32(1))
+        part = math.isqrt(TaskContext.get().partitionId())
+        for i in range(0, CELLS, _SLICE):
+            used, n = packed(counts[i : i + _SLICE])
+            if used:
+                yield pa.RecordBatch.from_pylist([{"slice": i // _SLICE, "part": part, "used": used, "n": n}])
+
+    def total(table: pa.Table) -> np.ndarray:
+        counts = np.zeros(_SLICE, np.int64)
+        for used, n in zip(table["used"].to_pylist(), table["n"].to_pylist()):
+            counts[np.frombuffer(used, np.uint16)] += np.frombuffer(n, np.int64)
+        return counts
+
+    def add(table: pa.Table) -> pa.Table:
+        used, n = packed(total(table))
+        return pa.table({"slice": table["slice"][:1], "used": [used], "n": [n]})
 
     def level(table: pa.Table) -> pa.Table:
-        counts = np.zeros(_SLICE, np.float64)
-        cells = table["cell"].to_numpy()
-        counts[cells % _SLICE] = table["n"].to_numpy()
+        counts = total(table)
         levels = np.where(counts > 0, np.minimum(1 + np.floor(6 * np.log2(np.maximum(counts, 1))), 255), 0)
-        return pa.table({"slice": [int(cells[0]) // _SLICE], "levels": [levels.astype(np.uint8).tobytes()]})
+        return pa.table({"slice": table["slice"][:1], "levels": [levels.astype(np.uint8).tobytes()]})
 
-    sums = cells.groupBy("cell").agg(F.sum("n").alias("n"))
-    slices = sums.groupBy(F.floor(F.col("cell") / _SLICE))
-    found = slices.applyInArrow(level, "slice long, levels binary").collect()  # CELLS bytes in all
+    counted = rows.mapInArrow(count, "slice long, part long, used binary, n binary")
+    sums = counted.groupBy("slice", "part").applyInArrow(add, "slice long, used binary, n binary")
     table = np.zeros(CELLS, np.uint8)
-    for row in found:
+    for row in sums.groupBy("slice").applyInArrow(level, "slice long, levels binary").collect():  # CELLS bytes in all
         table[row.slice * _SLICE : (row.slice + 1) * _SLICE] = np.frombuffer(row.levels, np.uint8)
-    return cells.sparkSession.sparkContext.broadcast(table)
+    return rows.sparkSession.sparkContext.broadcast(table)
 
 
 def _line_words(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -81,27 +108,13 @@ def _line_words(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, .
         yield hashes, np.repeat(np.arange(len(lines)), sizes[lines]), text + group.rows.start, lines - first
 
 
-def _word_cells(texts: DataFrame, min_words: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def flush() -> pa.RecordBatch:
-            cells, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], names=["cell", "n"])
-
-        for batch in batches:
-            for hashes, *_ in _line_words(batch.column(0), min_words):
-                held.append((hashes % np.uint64(CELLS)).astype(np.int32))
-                if sum(map(len, held)) > 4_000_000:
-                    yield flush()
-                    held = []
-        if held:
-            yield flush()
-
-    return texts.mapInArrow(run, "cell int, n long")
+#: Parity bits of a line's tokens. Long lines have 256, in four columns; folded in half, they compare with the 128 of others.
+_PARITY = ("b1", "b2", "b3", "b4")
 
+#: Tokens from which a line is long: with 128 bits, many unrelated lines of this size would pass.
+_LONG = 128
 
-_LINE = "doc_id long, line int, k1 long, k2 long, size int, b1 long, b2 long"
+_LINE = "doc_id long, line int, k1 long, k2 long, size int, " + ", ".join(f"{b} long" for b in _PARITY)
 
 #: Bits of a posting that hold the token's position in its line; larger positions count as the largest.
 _PLACE_BITS = 12
@@ -110,12 +123,12 @@ _PLACE_BITS = 12
 def _scan(
     docs: DataFrame, levels: Broadcast, min_words: int, similarity: float, only: Broadcast | None = None
 ) -> DataFrame:
-    """One row per long line: its place, a 128-bit key of its token set, its size, 128 parity bits of its
-    tokens, and an array of tokens.
+    """One row per long line: its place, a 128-bit key of its token set, its size, parity bits of its
+    tokens, and tokens as packed 64-bit integers.
 
-    The array has the prefix, as postings (token and position in one number), and is null for a line
+    These are the prefix, as postings (token and position in one number), or null for a line
     that equals an earlier one of the same batch. With ``only``, a table of document ids and first keys to
-    look at, it has all tokens.
+    look at, they are all tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,13 +148,19 @@ def _scan(
                     rows = rows.set_column(rows.num_columns - 1, "tokens", tokens)
                 yield from rows.to_batches()
 
-    return docs.mapInArrow(run, _LINE + ", tokens array<long>")
+    return docs.mapInArrow(run, _LINE + ", tokens binary")
 
 
 def _cells(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.int64).view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
 
 
+def _parity(tokens: np.ndarray, begins: np.ndarray, columns: int) -> list[np.ndarray]:
+    """Parity bits of the tokens of each line, 64 in each of up to eight columns."""
+    word, flag = (tokens >> np.uint64(61)) % np.uint64(columns), np.uint64(1) << ((tokens >> np.uint64(55)) & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.where(word == i, flag, np.uint64(0)), begins) for i in range(columns)]
+
+
 def _token_order(line: np.ndarray, level: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The order of the words by line, level and hash."""
     # One number with the first 36 bits of the hash sorts much faster, and almost always suffices.
@@ -176,10 +195,10 @@ def _token_sets(
         "k2": np.add.reduceat(mix(tokens ^ _SECOND), begins).view(np.int64),
         "size": sizes.astype(np.int32),
     }
-    bit = tokens >> np.uint64(57)
-    for name, half in (("b1", 0), ("b2", 64)):
-        flags = np.where(bit // np.uint64(64) == half // 64, np.uint64(1) << (bit % np.uint64(64)), np.uint64(0))
-        columns[name] = np.bitwise_xor.reduceat(flags, begins).view(np.int64)
+    b1, b2, b3, b4 = _parity(tokens, begins, 4)
+    long = sizes >= _LONG
+    for name, bits in zip(_PARITY, (b1 ^ b3, b2 ^ b4, np.where(long, b3, 0), np.where(long, b4, 0))):
+        columns[name] = bits.astype(np.uint64).view(np.int64)
     if only is None:
         position = place - np.repeat(begins, sizes)
         longest = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64)
@@ -190,8 +209,8 @@ def _token_sets(
         values = (tokens[shared] & ~np.uint64(low)) | np.minimum(position[shared], low).astype(np.uint64)
     else:
         counts, values = sizes, tokens
-    offsets = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
-    columns["tokens"] = pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+    offsets = 8 * np.r_[0, np.cumsum(counts)].astype(np.int32)
+    columns["tokens"] = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
     table = pa.table(columns)
     return table if only is None else table.filter(pa.array(only.value[_cells(keys)] > 0))
 
@@ -208,18 +227,9 @@ def _first_of_class(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return order[new], again
 
 
-def _lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the value of every list element."""
-    lists = batch.column(batch.schema.get_field_index(column))
-    return np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().view(np.uint64)
-
-
-def _posting_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts the postings of every token."""
-    for batch in batches:
-        _, posting = _lists(batch, "tokens")
-        cells, counts = np.unique(_cells(posting >> np.uint64(_PLACE_BITS)), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts)], names=["cell", "n"])
+def _unpack(tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all rows of a column of packed 64-bit integers."""
+    return np.frombuffer(b"".join(tokens.to_pylist()), np.uint64)
 
 
 def _postings(classes: DataFrame, crowds: Broadcast) -> DataFrame:
@@ -230,7 +240,8 @@ def _postings(classes: DataFrame, crowds: Broadcast) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, posting = _lists(batch, "tokens")
+            packed = batch.column(batch.schema.get_field_index("tokens"))
+            row, posting = np.repeat(np.arange(len(batch)), pc.binary_length(packed).to_numpy() // 8), _unpack(packed)
             token = posting >> np.uint64(_PLACE_BITS)
             crowd = crowds.value[_cells(token)]
             row, posting, token, crowd = (x[crowd > 1] for x in (row, posting, token, crowd))
@@ -239,24 +250,32 @@ def _postings(classes: DataFrame, crowds: Broadcast) -> DataFrame:
             row, posting, token, chunks = (np.repeat(x, chunks) for x in (row, posting, token, chunks))
             mine = (mix(batch.column(0).to_numpy()[row].view(np.uint64)) % chunks.astype(np.uint64)).astype(np.int64)
             pair = np.minimum(mine, other) * (1 << 20) + np.maximum(mine, other)
-            columns = [batch.column(i).take(pa.array(row)) for i in range(4)]
+            columns = [batch.column(i).take(pa.array(row)) for i in range(len(names) - 2)]
             columns.append(pa.array((posting & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int32)))
             columns.append(pa.array(mix(token ^ mix(pair.astype(np.uint64))).view(np.int64)))
-            yield pa.RecordBatch.from_arrays(columns, names=["k1", "size", "b1", "b2", "position", "meeting"])
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "k1 long, size int, b1 long, b2 long, position int, meeting long"
-    return classes.select("k1", "size", "b1", "b2", "tokens").mapInArrow(run, schema)
+    names = ["k1", "size", *_PARITY, "position", "meeting"]
+    schema = ", ".join(f"{n} {'int' if n in ('size', 'position') else 'long'}" for n in names)
+    return classes.select("k1", "size", *_PARITY, "tokens").mapInArrow(run, schema)
 
 
 def _may_match(t: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether the lines in rows ``a`` and ``b`` can be similar, by sizes, positions and parity bits."""
+    """Which of the pairs of rows ``a`` and ``b`` can be similar lines, by sizes, positions and parity bits."""
     x, y = t["size"][a], t["size"][b]
     need = np.ceil(similarity / (1 + similarity) * (x + y) - 1e-9).astype(np.int64)  # common tokens
     i, j = t["position"][a], t["position"][b]
     fits = (np.minimum(x - i, y - j) + np.minimum(i, j) >= need) | (np.maximum(i, j) == (1 << _PLACE_BITS) - 1)
     fits &= np.minimum(x, y) >= np.ceil(similarity * np.maximum(x, y) - 1e-9)
-    apart = sum(np.bitwise_count((t[c][a] ^ t[c][b]).view(np.uint64)).astype(np.int64) for c in ("b1", "b2"))
-    return fits & (x + y - apart >= 2 * need)
+    pairs = np.flatnonzero(fits)
+    a, b, x, y, need = a[pairs], b[pairs], x[pairs], y[pairs], need[pairs]
+    folded = np.minimum(x, y) < _LONG
+    apart = np.zeros(len(pairs), np.int64)
+    for near, far in (("b1", "b3"), ("b2", "b4")):
+        half = np.where(folded, 0, t[far][a] ^ t[far][b]).view(np.uint64)
+        apart += np.bitwise_count(half)
+        apart += np.bitwise_count((t[near][a] ^ t[near][b]).view(np.uint64) ^ half)
+    return pairs[x + y - apart >= 2 * need]
 
 
 def _last_by_size(meeting: np.ndarray, size: np.ndarray, similarity: float) -> np.ndarray:
@@ -266,12 +285,6 @@ def _last_by_size(meeting: np.ndarray, size: np.ndarray, similarity: float) -> n
     return np.searchsorted(order + size, order + limit, side="right") - 1
 
 
-def _parity(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-    """512 parity bits of the tokens of each line, as eight columns."""
-    word, flag = tokens >> np.uint64(61), np.uint64(1) << ((tokens >> np.uint64(55)) & np.uint64(63))
-    return [np.bitwise_xor.reduceat(np.where(word == i, flag, np.uint64(0)), begins) for i in range(8)]
-
-
 def _later_matches(table: pa.Table, similarity: float) -> np.ndarray:
     """Whether each line matches an earlier one of its meeting, token by token.
 
@@ -283,9 +296,9 @@ def _later_matches(table: pa.Table, similarity: float) -> np.ndarray:
     place = np.zeros(len(table), np.int64)  # repeated rows share a place
     place[order] = np.cumsum(np.r_[0, (np.diff(doc[order]) != 0) | (np.diff(line[order]) != 0)][: len(table)])
 
-    values = table["tokens"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    values = _unpack(table["tokens"])
     begins = np.cumsum(size) - size
-    parity = _parity(values, begins)
+    parity = _parity(values, begins, 8)
     names, tokens = np.unique(values, return_inverse=True)
     held, gone = np.zeros(len(names), bool), np.zeros(len(table), bool)
     room = size * ((1 - similarity) / (1 + similarity)) + 1e-6  # tokens that only one of two lines may hold
@@ -333,7 +346,12 @@ def repeated_lines(
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     chosen = chosen.where("doc_id is not null")
-    levels = _cell_table(_word_cells(chosen.select("text"), min_words))
+
+    def word_cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for hashes, *_ in _line_words(batch.column(0), min_words):
+            yield (hashes % np.uint64(CELLS)).astype(np.int64)
+
+    levels = _cell_table(chosen.select("text"), word_cells)
     lines = _scan(chosen, levels, min_words, similarity)
 
     # Lines with equal token sets form a class, of which all but the first line go.
@@ -349,14 +367,15 @@ def repeated_lines(
     tasks = _TASKS_PER_SPLIT * chosen.rdd.getNumPartitions()
     classes = materialize(lines.groupBy(F.pmod(spread, F.lit(tasks))).applyInArrow(mark, lines.schema), "line-classes")
     equal = classes.where("tokens is null").select("doc_id", "line")
-    firsts = classes.where("size(tokens) > 0")
+    firsts = classes.where("length(tokens) > 0")
 
-    postings = _postings(firsts, _cell_table(firsts.select("tokens").mapInArrow(_posting_cells, "cell int, n long")))
+    crowds = _cell_table(firsts.select("tokens"), lambda batch: [_cells(_unpack(batch.column(0)) >> np.uint64(_PLACE_BITS))])
+    postings = _postings(firsts, crowds)
 
     def find_links(table: pa.Table) -> pa.Table:
         """Links that connect all lines which pass the filters, not all pairs of them."""
         table = table.sort_by([("meeting", "ascending"), ("size", "ascending")])
-        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", "b1", "b2")}
+        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", *_PARITY)}
         last = _last_by_size(t["meeting"], t["size"], similarity)
         root, rows = np.arange(len(table)), np.arange(len(table))
         for shift in range(1, len(table)):
@@ -373,14 +392,9 @@ def repeated_lines(
     clusters = connected_components(links).withColumnRenamed("node", "k1")
     members = materialize(firsts.select("doc_id", "line", "k1").join(clusters, "k1"), "line-clusters")
 
-    def key_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.unique(_cells(np.concatenate([c.to_numpy() for c in batch.columns])))
-            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(np.ones(len(cells), np.int64))], names=["cell", "n"])
-
     # Only now are whole token sets needed, and only those of the clusters.
-    only = _cell_table(members.select("doc_id", "k1").mapInArrow(key_cells, "cell int, n long"))
-    whole = _scan(chosen, levels, min_words, similarity, only).select("doc_id", "line", "k1", "size", "b1", "b2", "tokens")
+    only = _cell_table(members.select("doc_id", "k1"), lambda batch: [_cells(c.to_numpy()) for c in batch.columns])
+    whole = _scan(chosen, levels, min_words, similarity, only).select("doc_id", "line", "k1", "size", "tokens")
     groups = meeting_groups(members, "component", "k1", task_rows=_LINES_PER_TASK)
     sets = whole.join(groups, ["doc_id", "line", "k1"])
 
