@@ -155,6 +155,17 @@ def _cells(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.int64).view(np.uint64)) % np.uint64(CELLS)).astype(np.int64)
 
 
+def _pack(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the 64-bit ``values`` in turn, each row as many as ``counts`` says."""
+    ends = 8 * np.r_[0, np.cumsum(counts)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _unpack(tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all rows of a column of packed 64-bit integers."""
+    return np.frombuffer(b"".join(tokens.to_pylist()), np.uint64)
+
+
 def _parity(tokens: np.ndarray, begins: np.ndarray, columns: int) -> list[np.ndarray]:
     """Parity bits of the tokens of each line, 64 in each of up to eight columns."""
     word, flag = (tokens >> np.uint64(61)) % np.uint64(columns), np.uint64(1) << ((tokens >> np.uint64(55)) & np.uint64(63))
@@ -209,8 +220,7 @@ def _token_sets(
         values = (tokens[shared] & ~np.uint64(low)) | np.minimum(position[shared], low).astype(np.uint64)
     else:
         counts, values = sizes, tokens
-    offsets = 8 * np.r_[0, np.cumsum(counts)].astype(np.int32)
-    columns["tokens"] = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    columns["tokens"] = _pack(values, counts)
     table = pa.table(columns)
     return table if only is None else table.filter(pa.array(only.value[_cells(keys)] > 0))
 
@@ -227,36 +237,38 @@ def _first_of_class(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return order[new], again
 
 
-def _unpack(tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The numbers in all rows of a column of packed 64-bit integers."""
-    return np.frombuffer(b"".join(tokens.to_pylist()), np.uint64)
+_POSTING = ("k1", "size", *_PARITY, "position", "meeting")
 
 
-def _postings(classes: DataFrame, crowds: Broadcast) -> DataFrame:
-    """A row for each prefix token that another line may share; lines meet on such tokens.
+def _postings(classes: DataFrame, crowds: Broadcast, tasks: int) -> DataFrame:
+    """A posting for each prefix token that another line may share; lines meet on such tokens.
 
-    Lines of a very common token are dealt into chunks, and every two chunks meet.
+    Lines of a very common token are dealt into chunks, and every two chunks meet. A row holds the
+    postings of many lines for one ``task``, each column as packed 64-bit integers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = batch.column(batch.schema.get_field_index("tokens"))
-            row, posting = np.repeat(np.arange(len(batch)), pc.binary_length(packed).to_numpy() // 8), _unpack(packed)
+            lines = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+            row = np.repeat(np.arange(len(batch)), pc.binary_length(lines["tokens"]).to_numpy() // 8)
+            posting = _unpack(lines["tokens"])
             token = posting >> np.uint64(_PLACE_BITS)
             crowd = crowds.value[_cells(token)]
             row, posting, token, crowd = (x[crowd > 1] for x in (row, posting, token, crowd))
             chunks = np.ceil(2 ** (crowd / 6) / CHUNK).astype(np.int64)
             other = ranges(np.zeros(len(chunks), np.int64), chunks)
             row, posting, token, chunks = (np.repeat(x, chunks) for x in (row, posting, token, chunks))
-            mine = (mix(batch.column(0).to_numpy()[row].view(np.uint64)) % chunks.astype(np.uint64)).astype(np.int64)
+            mine = (mix(lines["k1"].to_numpy()[row].view(np.uint64)) % chunks.astype(np.uint64)).astype(np.int64)
             pair = np.minimum(mine, other) * (1 << 20) + np.maximum(mine, other)
-            columns = [batch.column(i).take(pa.array(row)) for i in range(len(names) - 2)]
-            columns.append(pa.array((posting & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int32)))
-            columns.append(pa.array(mix(token ^ mix(pair.astype(np.uint64))).view(np.int64)))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    names = ["k1", "size", *_PARITY, "position", "meeting"]
-    schema = ", ".join(f"{n} {'int' if n in ('size', 'position') else 'long'}" for n in names)
+            meeting = mix(token ^ mix(pair.astype(np.uint64)))
+            task = (meeting % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(task, kind="stable")
+            used, counts = np.unique(task, return_counts=True)
+            own = {"position": posting & np.uint64((1 << _PLACE_BITS) - 1), "meeting": meeting}
+            columns = [own[c][order] if c in own else lines[c].to_numpy().astype(np.int64)[row[order]] for c in _POSTING]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(_pack(c, counts) for c in columns)], names=["task", *_POSTING])
+
+    schema = ", ".join(["task long", *(f"{c} binary" for c in _POSTING)])
     return classes.select("k1", "size", *_PARITY, "tokens").mapInArrow(run, schema)
 
 
@@ -370,25 +382,25 @@ def repeated_lines(
     firsts = classes.where("length(tokens) > 0")
 
     crowds = _cell_table(firsts.select("tokens"), lambda batch: [_cells(_unpack(batch.column(0)) >> np.uint64(_PLACE_BITS))])
-    postings = _postings(firsts, crowds)
+    postings = _postings(firsts, crowds, tasks)
 
     def find_links(table: pa.Table) -> pa.Table:
         """Links that connect all lines which pass the filters, not all pairs of them."""
-        table = table.sort_by([("meeting", "ascending"), ("size", "ascending")])
-        t = {n: table[n].to_numpy().astype(np.int64) for n in ("meeting", "size", "position", *_PARITY)}
+        t = {c: _unpack(table[c]).view(np.int64) for c in _POSTING}
+        order = np.lexsort((t["size"], t["meeting"]))
+        t = {c: values[order] for c, values in t.items()}
         last = _last_by_size(t["meeting"], t["size"], similarity)
-        root, rows = np.arange(len(table)), np.arange(len(table))
-        for shift in range(1, len(table)):
+        root, rows = np.arange(len(order)), np.arange(len(order))
+        for shift in range(1, len(order)):
             rows = rows[rows + shift <= last[rows]]
             if not len(rows):
                 break
             close = rows[_may_match(t, rows, rows + shift, similarity)]
             root = join_roots(root, close, close + shift)
         linked = np.flatnonzero(root != np.arange(len(root)))
-        keys = table["k1"].to_numpy()
-        return pa.table({"src": keys[linked], "dst": keys[root[linked]]})
+        return pa.table({"src": t["k1"][linked], "dst": t["k1"][root[linked]]})
 
-    links = postings.groupBy(F.pmod("meeting", F.lit(tasks))).applyInArrow(find_links, "src long, dst long")
+    links = postings.groupBy("task").applyInArrow(find_links, "src long, dst long")
     clusters = connected_components(links).withColumnRenamed("node", "k1")
     members = materialize(firsts.select("doc_id", "line", "k1").join(clusters, "k1"), "line-clusters")
 
