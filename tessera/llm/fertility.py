@@ -2,13 +2,14 @@
 
 Text that a vocabulary was not made for, such as noise, markup or repeated filler, shows in the
 characters per token, in the share of tokens that stand for single bytes, and in the entropy of
-the tokens. What is usual differs by language and length, so the bands of accepted values come
-from the collection itself: the quartiles of each language and length class, widened.
+the tokens. What is usual differs by language and length, so each language has its own band of accepted
+values. The bands are fixed: a text gets the same verdict whatever else the collection holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import BLANKS, Group, byte_class, mix, rolling_hashes, span_hashes, spans, text_groups
-from tessera.session import materialize
 
 #: Characters that are rare in prose.
 _SYMBOLS = np.zeros(256, bool)
@@ -25,14 +25,35 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 
 _NOT_BREAK = byte_class((0x0A, 0x0A))
 
-#: A value is outside the band if it is this many quartile ranges beyond a quartile.
-WIDTH = 3.0
+#: First bytes of characters of scripts other than Latin, without signs and emoji.
+_FAR = byte_class((0xCD, 0xE1), (0xE3, 0xED))
 
-#: Least distance of a band's edge from the quartile: characters per token, byte share, bits.
-LEAST = (0.15, 0.02, 0.3)
 
-#: Classes with fewer texts reject nothing.
-CLASS_TEXTS = 30
+class Band(NamedTuple):
+    """Accepted values. ``least_entropy`` is in bits, for texts of 16, 32, 64 ... 8192 tokens; between them it is interpolated."""
+
+    least_rate: float  # characters per token
+    most_bytes: float  # share of tokens that stand for single bytes
+    least_entropy: tuple[float, ...]
+
+
+#: Bands by language, set a little below what nearly all clean texts reach with a vocabulary of 32,000 pieces.
+BANDS = {
+    "en": Band(1.6, 0.02, (3.6, 4.5, 5.05, 5.5, 5.9, 6.2, 6.45, 6.65, 6.75, 6.75)),
+    "de": Band(1.6, 0.02, (3.6, 4.5, 5.05, 5.5, 5.85, 6.1, 6.35, 6.45, 6.55, 6.55)),
+    "es": Band(1.6, 0.02, (3.6, 4.5, 5.05, 5.4, 5.75, 6.05, 6.35, 6.45, 6.6, 6.6)),
+    "fr": Band(1.6, 0.02, (3.6, 4.5, 5.05, 5.35, 5.8, 6.05, 6.25, 6.4, 6.5, 6.5)),
+}
+
+#: For other languages in Latin script, and for texts without letters.
+LATIN = Band(1.0, 0.1, (3.6, 4.5, 5.0, 5.3, 5.7, 6.0, 6.2, 6.4, 6.5, 6.5))
+
+#: For all other scripts, which a vocabulary may split into letters or bytes.
+OTHER_SCRIPT = Band(0.25, 1.0, tuple(0.6 * bits for bits in LATIN.least_entropy))
+
+#: Above these, a text is no prose in any language: one word without end, or tokens drawn at random.
+MOST_RATE = 8.0
+MOST_ENTROPY = (4.0, 5.0, 6.0, 7.0, 7.8, 8.5, 9.1, 9.7, 10.2, 10.6)
 
 #: Words remembered by one Python worker.
 _MEMO_WORDS = 700_000
@@ -70,7 +91,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 
 
 def _text_measures(group: Group, window: int = 8) -> list[np.ndarray]:
-    """Words, characters in words, symbols, repeated lines and words in repeated windows."""
+    """Words, characters in words, symbols, repeated lines, words in repeated windows and characters of other scripts."""
     starts, ends, first = group.words(BLANKS)
     characters = ((group.data & 0xC0) != 0x80) & ~BLANKS[group.data]
     symbols = _SYMBOLS[group.data]
@@ -93,12 +114,13 @@ def _text_measures(group: Group, window: int = 8) -> list[np.ndarray]:
         np.add.at(covered, again, 1)
         np.add.at(covered, again + window, -1)
     repeated = _sums(np.cumsum(covered[:-1]) > 0, first)
-    return [np.diff(first), _sums(characters, group.starts), _sums(symbols, group.starts), lines, repeated]
+    far = _sums(_FAR[group.data], group.starts)
+    return [np.diff(first), _sums(characters, group.starts), _sums(symbols, group.starts), lines, repeated, far]
 
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, byte_share double, entropy double"
+    "n_far_chars long, n_tokens long, byte_share double, entropy double"
 )
 
 
@@ -131,35 +153,42 @@ def text_measures(docs: DataFrame, model_path: str, columns: dict[str, str], tex
     return chosen.mapInArrow(run, f"{kept}, {_MEASURES}")
 
 
+def _at_length(bits: Sequence[float]) -> F.Column:
+    """The value for the text's number of tokens, from values for 16, 32, 64 ... tokens."""
+    place = F.least(F.greatest(F.log2(F.greatest("n_tokens", F.lit(1))) - 4, F.lit(0.0)), F.lit(len(bits) - 1.0))
+    low = F.least(F.floor(place), F.lit(len(bits) - 2)).cast("int")
+    values = F.array(*[F.lit(float(b)) for b in bits])
+    return values[low] + (place - low) * (values[low + 1] - values[low])
+
+
+def _inside(band: Band) -> F.Column:
+    rate = F.col("chars_per_token").between(band.least_rate, MOST_RATE)
+    entropy = F.col("entropy").between(_at_length(band.least_entropy), _at_length(MOST_ENTROPY) + 1e-6)
+    return rate & (F.col("byte_share") <= band.most_bytes) & entropy
+
+
 def judge_fertility(
     docs: DataFrame,
     model_path: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     group_column: str = "lang",
-    width: float = WIDTH,
+    bands: dict[str, Band] = BANDS,
 ) -> DataFrame:
     """Measures and verdict for every text, one row per input row.
 
     ``base_failed``: fewer than 20 words, or over 30% of the words lie in 8-word windows that
-    occur twice. ``kept`` is false for those and for texts outside a band of their language
-    (``group_column``; null is a group too) and length class. Null texts have no words.
+    occur twice. ``kept`` is false for those and for texts outside the band of their language
+    (``group_column``, a code such as ``en`` or ``en-GB``). A language without a band, or null, has that of
+    the text's script. Null texts have no words.
     """
     measures = text_measures(docs, model_path, {"doc_id": id_column, "lang": group_column}, text_column)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rate = F.col("word_chars") / F.greatest("n_tokens", F.lit(1))
     length_class = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
     rows = measures.withColumns({"base_failed": failed, "chars_per_token": rate, "length_class": length_class})
-    rows = materialize(rows, "fertility")
-    checked = ("chars_per_token", "byte_share", "entropy")
-    quartiles = [F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_band") for c in checked]
-    bands = rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("band_lang"), F.col("length_class").alias("band_class"))
-    bands = bands.agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= CLASS_TEXTS)
-    outside = F.lit(False)
-    for name, least in zip(checked, LEAST):
-        low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
-        margin = F.greatest(width * (high - low), F.lit(least))
-        outside |= (F.col(name) > high + margin) | (F.col(name) < low - margin)
-    same = F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("length_class") == F.col("band_class"))
-    kept = ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))
-    return rows.join(bands, same, "left").select(*rows.columns, kept.alias("kept"))
+    language = F.lower(F.regexp_extract(F.col("lang").cast("string"), "^[A-Za-z]+", 0))
+    inside = F.when(2 * F.col("n_far_chars") > F.col("word_chars"), _inside(OTHER_SCRIPT)).otherwise(_inside(LATIN))
+    for name, band in bands.items():
+        inside = F.when(language == name, _inside(band)).otherwise(inside)
+    return rows.withColumn("kept", ~F.col("base_failed") & inside).drop("n_far_chars")

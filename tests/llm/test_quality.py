@@ -63,6 +63,19 @@ def test_bands_reject_noise_and_keep_prose(spark):
     assert all(kept[i] for i in (*range(120), 2000)) and not any(kept[1000 + i] for i in range(6))
 
 
+def test_verdicts_do_not_depend_on_other_texts(spark):
+    def verdicts(rows):
+        found = fertility.judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECES).collect()
+        return {r.doc_id: r.kept for r in found}
+
+    noise = [re.sub(r"(\w) ", r"\1$$$ ", prose(i, 200)) for i in range(4)]  # made up for this test
+    rows = [(i, prose(i, 200), "xx") for i in range(40)] + [(100 + i, text, "xx") for i, text in enumerate(noise)]
+    copies = [(1000 + i, noise[0], "xx") for i in range(300)]
+    alone, crowded = verdicts(rows[38:42]), verdicts(rows + copies)
+    assert alone == {38: True, 39: True, 100: False, 101: False}
+    assert all(crowded[i] for i in range(40)) and not any(kept for i, kept in crowded.items() if i >= 100)
+
+
 def copied(texts: list[str | None], items: list[tuple[str | None, str | None]]) -> list[tuple[int, int, str]]:
     """Words, copied words and items for each text, by looking at every window of every item."""
 
