@@ -76,6 +76,24 @@ def test_verdicts_do_not_depend_on_other_texts(spark):
     assert all(crowded[i] for i in range(40)) and not any(kept for i, kept in crowded.items() if i >= 100)
 
 
+def test_single_texts_of_a_language_or_length_are_judged(spark):
+    noise = [re.sub(r"(\w) ", r"\1### ", prose(i, n)) for i, n in enumerate((60, 300, 6000))]  # made up for this test
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(zip(noise, ("en", "xx", None)))] + [(9, prose(1, 6000), "yy")]
+    found = fertility.judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECES).collect()
+    assert {r.doc_id: r.kept for r in found if not r.base_failed} == {0: False, 1: False, 2: False, 9: True}
+
+
+def test_clean_texts_of_many_scripts_are_kept(spark):
+    texts = {
+        "en-GB": "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and should act towards one another in a spirit of brotherhood.",
+        "vi": "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi. Mọi con người đều được tạo hoá ban cho lý trí",
+        "ru": "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.",
+        None: "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء في كل مكان وزمان",
+    }
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    assert [r.kept for r in fertility.judge_fertility(docs, PIECES).collect()] == [True] * 4
+
+
 def copied(texts: list[str | None], items: list[tuple[str | None, str | None]]) -> list[tuple[int, int, str]]:
     """Words, copied words and items for each text, by looking at every window of every item."""
 
