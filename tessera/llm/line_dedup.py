@@ -24,9 +24,6 @@ from tessera.llm.blocking import CHUNK, join_roots, meeting_groups
 from tessera.operators.components import connected_components
 from tessera.session import materialize
 
-#: Lines with fewer words are never compared: short phrases recur without being copied.
-MIN_WORDS = 10
-
 SIMILARITY = 0.8
 
 #: Cells of the table of word frequencies, one byte each. Words that share a cell count together,
@@ -92,7 +89,7 @@ def _cell_table(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[n
 
 
 def _line_words(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each group of texts: hashes of the words in long lines, the line of each word, and
+    """For each group of texts: hashes of the words in lines of ``min_words`` words or more, the line of each word, and
     for each line its text and its number in the text."""
     for group in text_groups(texts):
         starts, ends, _ = group.words(BLANKS)
@@ -123,7 +120,7 @@ _PLACE_BITS = 12
 def _scan(
     docs: DataFrame, levels: Broadcast, min_words: int, similarity: float, only: Broadcast | None = None
 ) -> DataFrame:
-    """One row per long line: its place, a 128-bit key of its token set, its size, parity bits of its
+    """One row per line: its place, a 128-bit key of its token set, its size, parity bits of its
     tokens, and tokens as packed 64-bit integers.
 
     These are the prefix, as postings (token and position in one number), or null for a line
@@ -206,20 +203,22 @@ def _token_sets(
         "k2": np.add.reduceat(mix(tokens ^ _SECOND), begins).view(np.int64),
         "size": sizes.astype(np.int32),
     }
-    b1, b2, b3, b4 = _parity(tokens, begins, 4)
-    long = sizes >= _LONG
-    for name, bits in zip(_PARITY, (b1 ^ b3, b2 ^ b4, np.where(long, b3, 0), np.where(long, b4, 0))):
-        columns[name] = bits.astype(np.uint64).view(np.int64)
     if only is None:
         position = place - np.repeat(begins, sizes)
         longest = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64)
         # A word that no other line holds cannot be shared.
         shared = (position <= np.repeat(longest, sizes)) & (level > 1)
+        # Very short lines can match only equal ones, which need no comparison.
+        shared &= np.repeat((1 - similarity) * sizes >= similarity - 1e-9, sizes)
         counts = np.add.reduceat(shared.astype(np.int64), begins)
         low = (1 << _PLACE_BITS) - 1
         values = (tokens[shared] & ~np.uint64(low)) | np.minimum(position[shared], low).astype(np.uint64)
     else:
         counts, values = sizes, tokens
+    b1, b2, b3, b4 = _parity(tokens, begins, 4)
+    compared, long = counts > 0, sizes >= _LONG
+    for name, bits, used in zip(_PARITY, (b1 ^ b3, b2 ^ b4, b3, b4), (compared, compared, compared & long, compared & long)):
+        columns[name] = np.where(used, bits, 0).astype(np.uint64).view(np.int64)
     columns["tokens"] = _pack(values, counts)
     table = pa.table(columns)
     return table if only is None else table.filter(pa.array(only.value[_cells(keys)] > 0))
@@ -347,13 +346,13 @@ def repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    min_words: int = MIN_WORDS,
+    min_words: int = 1,
     similarity: float = SIMILARITY,
 ) -> DataFrame:
     """Every line that matches an earlier one: ``doc_id``, ``line`` (from 0).
 
     Lines follow each other by document id and line number. Words are runs without blanks, with
-    A-Z in lower case. Only lines of ``min_words`` words or more take part. Rows without an id do not;
+    A-Z in lower case. Lines of ``min_words`` words or more take part, by default all but blank ones. Rows without an id do not;
     rows that share one have their lines at the same places, which do not repeat each other.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

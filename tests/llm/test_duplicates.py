@@ -88,7 +88,7 @@ def test_meeting_groups_bring_every_pair_together(spark):
     assert max(map(len, groups.values())) < 40
 
 
-def similar_lines(texts: list[str | None], least: int = 10) -> set[tuple[int, int]]:
+def similar_lines(texts: list[str | None], least: int = 1) -> set[tuple[int, int]]:
     """Lines that match an earlier one, found by comparing all pairs."""
     lines, out = [], set()
     for doc, text in enumerate(texts):
@@ -109,10 +109,11 @@ def test_repeated_lines_equal_all_pairs(spark):
     filler = "very very " * 12
     texts = [
         *ODD_TEXTS, *(prose(i, 250, 60) for i in range(12)), *near_copies()[:12], prose(3, 250, 60).upper(), filler, filler + "very much",
-        prose(4, 250, 60).replace("\n", "\n\n"),
+        prose(4, 250, 60).replace("\n", "\n\n"), "MIT license.\none two three four\na b c", "c b a\none two three four five\nmit License.\none two three six",
     ]
     found = {tuple(r) for r in repeated_lines(documents(spark, texts)).collect()}
-    assert found == similar_lines(texts) and found
+    assert found == similar_lines(texts) and {(len(texts) - 1, i) for i in range(3)} <= found
+    assert {tuple(r) for r in repeated_lines(documents(spark, texts), min_words=10).collect()} == similar_lines(texts, 10)
 
 
 def test_documents_without_their_repeated_lines(spark):
@@ -121,6 +122,6 @@ def test_documents_without_their_repeated_lines(spark):
     docs = docs.union(spark.createDataFrame([(None, line[0], 0.0, "")], SCHEMA))
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    expected = {0: f"{line[0]}\nshort", 1: f"{line[1]}\nshort", 3: None, 4: "", 5: f"{line[2]}\n", None: line[0]}
+    expected = {0: f"{line[0]}\nshort", 1: line[1], 3: None, 4: "", 5: f"{line[2]}\n", None: line[0]}
     assert {r.doc_id: r.text for r in kept.collect()} == expected
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
