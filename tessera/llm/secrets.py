@@ -98,10 +98,11 @@ def scan_secrets(
     book = f"{ledger.rstrip('/')}/rules={rules_version}"
     if path_exists(spark, book):
         holders = holders.join(spark.read.parquet(book), "blob", "left_anti")
-    # Each new content is read from one row that holds it; the join on the id spreads evenly.
-    texts = versions.select(F.col(id_column).alias("id"), text.alias("text"))
-    same = F.sha2(F.col("text").cast("binary"), 256) == F.col("blob")
-    new = texts.join(holders.withColumnRenamed("id", "holder"), F.col("id").eqNullSafe(F.col("holder")) & same)
+    # Each new content is read from one row that holds it; content and id together spread evenly.
+    # Rows that share both are one: the join has brought them together, so this moves no text again.
+    texts = versions.select(F.concat_ws(" ", F.sha2(text.cast("binary"), 256), F.col(id_column).cast("string")).alias("place"), text.alias("text"))
+    new = texts.join(holders.select(F.concat_ws(" ", "blob", F.col("id").cast("string")).alias("place"), "blob"), "place")
+    new = new.dropDuplicates(["place"])
     found = _findings(new.select("blob", "text"), rules)
     holders.select("blob").join(found, "blob", "left").write.mode("append").parquet(book)
     known = spark.read.parquet(book).where("spans is not null").dropDuplicates(["blob"])

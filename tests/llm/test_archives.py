@@ -61,6 +61,15 @@ def test_secrets_of_repeated_rows_and_of_no_rows(spark):
     assert scan_secrets(rows.limit(0), fresh_dir(spark, "ledger")).collect() == []
 
 
+def test_secrets_of_rows_that_share_id_and_text(spark):
+    rows = [(1, SECRET_TEXTS[0], 0.0, "")] * 3 + [(None, SECRET_TEXTS[1], 0.0, "")] * 3 + [(None, SECRET_TEXTS[2], 0.0, "")]
+    ledger = fresh_dir(spark, "ledger")
+    for _ in range(2):  # the second scan reads the ledger
+        found = scan_secrets(spark.createDataFrame(rows, SCHEMA), ledger).collect()
+        got = sorted([(s.start, s.end, s.kind) for s in r.spans] for r in found)
+        assert got == sorted(spans(text) for _, text, *_ in rows)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Tea &amp; cake</title><style>p{}</style></head><body>
 <script>var t="</p>";</script><!-- note --><h1>Tea &amp; cake</h1><p>One <b>bold</b> word<br>next&nbsp;line
 <a href="/menu?a=1&amp;b=2">menu</a> <a class=x href='http://[bad'>bad</a></body></html>"""
