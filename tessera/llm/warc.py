@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 _TAG_REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*+>"""
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)")
+#: What can stand in a head. Anything else ends it, since its end tag may be left out.
+_IN_HEAD = (
+    r"\s++|<!--.*?(?:-->|\Z)|<(title|script|style|noscript|template|noframes)\b[^>]*>"
+    r"(?:.*?</\2\s*>|.*?(?=</head\s*>|<body\b)|.*)"
+    r"|<(?:base|basefont|bgsound|link|meta)\b(?:" + _TAG_REST + r"|[^>]*>)|</(?!(?:head|body|html|br)\b)[^>]*>"
+)
+_HIDDEN = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<title\b[^>]*>.*?</title\s*>"
+    r"|<head\b[^>]*>(?:" + _IN_HEAD + r")*+(?:</head\s*>)?"
+)
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
 _LINK = re.compile(r"""(?is)<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 _BREAK = re.compile(

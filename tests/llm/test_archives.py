@@ -93,6 +93,16 @@ def test_derived_records_refer_to_their_response(spark):
     assert found[None, "conversion"].block == "x"
 
 
+def test_a_head_without_end_hides_only_itself():
+    head = """<html><head><meta name=a content="x > y"><title>Tea</title><script>document.write("<div>")</script>\n"""
+    for start in ("<body>", "</head><body>", "", "<div>", "</head>"):
+        page = f'{head}{start}Green <a href="/menu">menu</a><p>black'
+        assert warc.plain_text(page) == "Green menu\nblack"
+        assert "outlink: http://example.com/menu\r\n" in warc.derive("1", "http://example.com/", page.encode())[0][-1]
+    assert warc.plain_text("<head><title>Tea</head><body>Green") == "Green"
+    assert warc.plain_text("<head><x-note></x-note><title>Tea</title></head><body>Green") == "Green"
+
+
 def test_written_records_can_be_read(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", f"<p>{prose(i, 30)}") for i in range(7)] + [(8, None, None)], "page_id long, url string, html string")
     records = warc.derivative_records(warc.page_responses(pages))
