@@ -7,6 +7,7 @@ The split into training and test rows is a seeded hash of ``reading_id`` (70/30
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -360,6 +361,28 @@ def forest_grid_search(
     )
 
 
+def tuned_forest_scoring(spark: SparkSession, data_dir: str, **grid) -> DataFrame:
+    """Predictions for the test rows by a forest with the best setting of :func:`forest_grid_search`.
+
+    ``grid`` goes to that search. The forest is saved in a new folder below the shared checkpoint folder, as ``model``, and
+    read back for scoring. Beside it, the table ``report`` has the setting and the test accuracy before and after tuning.
+    """
+    best = forest_grid_search(spark, data_dir, **grid).where("is_best").first()
+    folder = fresh_dir(spark, "tuned-forest")
+    model, _ = _fit_forest(spark, data_dir, best.num_trees, best.max_depth)
+    model.save(f"{folder}/model")
+    saved = RandomForestClassificationModel.load(f"{folder}/model")
+    test = _test(spark, data_dir)
+    features = MD.assemble(test, FEATURES)
+    scored = saved.transform(features).select("reading_id", F.col("y").cast("int").alias("y"), F.col("prediction").cast("int").alias("prediction"))
+    before = random_forest_classify(spark, data_dir).where("split = 'test'").first().accuracy
+    after = MD.accuracy(scored, "y", "prediction").first()["accuracy"]
+    report = [(best.num_trees, best.max_depth, before, after)]
+    columns = "num_trees int, max_depth int, accuracy_before double, accuracy_after double"
+    spark.createDataFrame(report, columns).write.parquet(f"{folder}/report")
+    return scored
+
+
 def svm_grid_search(
     spark: SparkSession, data_dir: str, cs=(0.0001, 0.001, 0.01), kernels=("linear", "rbf"), folds: int = GRID_FOLDS
 ) -> DataFrame:

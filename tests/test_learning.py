@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import models as MD
 from tessera.operators import trees as TR
 from tessera.plans import eeg as E
+from tessera.session import checkpoint_root
 from tests.helpers import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -248,6 +249,18 @@ def test_grid_search_flags_one_best(spark):
         assert 0 <= r.mean_test_accuracy <= 1 and r.mean_fit_seconds > 0
 
 
+def test_saved_forest_scores_every_test_row(spark):
+    d = data_dir("sf0.001")
+    out = E.tuned_forest_scoring(spark, d, trees=(5, 10), depths=(2, 4), folds=3)
+    assert out.dtypes == [("reading_id", "bigint"), ("y", "int"), ("prediction", "int")]
+    rows = out.collect()
+    assert sorted((r.reading_id, r.y) for r in rows) == sorted((r.reading_id, r.y) for r in E._test(spark, d).collect())
+    assert {r.prediction for r in rows} <= {0, 1}
+    report = spark.read.parquet(f"{checkpoint_root(spark)}/tessera/tuned-forest/*/report").collect()
+    assert len(report) == 1 and report[0].num_trees in (5, 10) and report[0].max_depth in (2, 4)
+    assert report[0].accuracy_after == pytest.approx(sum(r.y == r.prediction for r in rows) / len(rows))
+
+
 def test_library_models_laws(spark):
     d = data_dir("sf0.01")
     test = E._test(spark, d)
