@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.indexing import dense_index
@@ -241,8 +241,8 @@ def path_metrics(
     and a row ``(node, block, bits)`` says which of the 64 sources of ``block`` reached ``node``
     in a round. A round sends the last round's bits along the out-edges, looks up what was seen
     before at the nodes they reach, and writes only the bits that are new there. The written
-    rounds together are the visited pairs. Writing cuts the lineage, and the number of new pairs
-    is counted on the way.
+    rounds together are the visited pairs. Writing cuts the lineage, and the new pairs are
+    counted from the written files.
     ``sources`` (one column ``source``) restricts the searches; by default every node is a
     source and the result is exact.
     Output: ``reachable_pairs, diameter, mean_path_length`` over pairs of different nodes.
@@ -274,10 +274,9 @@ def path_metrics(
         seen = visited.join(reached.select("node", "block"), ["node", "block"]).groupBy("node", "block").agg(F.bit_or("bits").alias("seen"))
         bits = F.col("r").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0).cast("bigint"))))
         new = reached.join(seen, ["node", "block"], "left").select("node", "block", bits.alias("bits")).where("bits <> 0")
-        counted = Observation()
         rounds.append(f"{root}/level={level + 1}")
-        new.observe(counted, F.sum(F.bit_count("bits")).alias("pairs")).write.parquet(rounds[-1])
-        cnt = counted.get["pairs"] or 0
+        new.write.parquet(rounds[-1])
+        cnt = spark.read.schema(schema).parquet(rounds[-1]).agg(F.sum(F.bit_count("bits"))).first()[0] or 0
         if cnt == 0:
             break
         level += 1
