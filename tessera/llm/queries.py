@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, fertility, packing, quality_model, secrets, simhash, token_counts, token_files, warc
+from tessera.llm import decontaminate, fertility, language_model, packing, quality_model, secrets, simhash, token_counts, token_files, warc
 from tessera.llm.line_dedup import repeated_lines
+from tessera.llm.phrases import mine_phrases
+from tessera.llm.source_audit import source_divergence
 from tessera.session import fresh_dir
 
 #: Score from which a text counts as good.
@@ -45,9 +47,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def held_out(id_column: str = "doc_id") -> F.Column:
-    """Whether a document is kept from training: a fifth of all, by a checksum of the id."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+def held_out(id_column: str = "doc_id", fold: int = 0) -> F.Column:
+    """Whether a document is kept from training: one of five folds, by a checksum of the id."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == fold
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of documents that repeat, exactly or nearly, a line of an earlier place."""
     return repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by a language model trained on the others' folds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    apart = held_out(fold=1)
+    model = language_model.train_katz_model(docs.where(~apart))
+    scored = language_model.score_texts(docs, model).withColumn("held_out", apart).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the typical terms of each source."""
+    return source_divergence(_table(spark, data_dir, "documents"))
