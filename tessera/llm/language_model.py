@@ -18,26 +18,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import BLANKS, LOWER, Group, mix, span_hashes, text_groups
+from tessera.llm.packed import bundles, pack, unpack
 from tessera.session import materialize
 
 #: Most frequent words and pairs that every task knows.
-COMMON_WORDS = 1 << 20
-COMMON_PAIRS = 1 << 18
+COMMON_WORDS = 1 << 19
+COMMON_PAIRS = 1 << 19
 
 #: Training tokens for each shard of the pair counts.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 
-#: Entries that a task gathers before it passes them on.
-_HELD = 2_000_000
+#: Entries that a task gathers before it passes them on: counts, and pairs of the texts it scores.
+_HELD = 1_500_000
+_ASKED = 400_000
 
 _END = np.uint64(1)  # the hash of the token that ends each text
 _START = 0  # the code of what precedes the first token; common words have 1 and up
@@ -105,25 +106,6 @@ def _shard(first: np.ndarray, second: np.ndarray, keys: np.ndarray, shards: int)
     return np.where(second < _RARE, keys, mix(second)) % np.uint64(shards)
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Numbers as compressed byte planes."""
-    planes = [np.ascontiguousarray(c.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
-
-
-def _unpack(data: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u8")[..., 0]
-
-
-def _bundles(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The entries of each shard, packed, in their order."""
-    order = np.argsort(shard, kind="stable")
-    names, starts = np.unique(shard[order], return_index=True)
-    for name, part in zip(names.tolist(), np.split(order, starts[1:])):
-        yield name, _pack(*(c[part] for c in columns))
-
-
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, where each first stands, and the sums of their counts."""
     keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
@@ -182,27 +164,27 @@ def _count_pairs(texts: DataFrame, common: Broadcast, shards: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
 
-        def bundles() -> pa.RecordBatch:
+        def counted() -> pa.RecordBatch:
             first, second, counts, keys = merged(parts)
-            order = np.lexsort((second, first))  # packs better than the order of keys
+            order = np.argsort(first)  # packs better than the order of keys
             shard = _shard(first, second, keys, shards)
-            rows = list(_bundles(shard[order], first[order], second[order], counts[order]))
+            rows = list(bundles(shard[order], first[order], second[order], counts[order]))
             return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["shard", "data"])
 
         for batch in batches:
             for group in text_groups(batch.column(0)):
                 first, second, _ = _coded_pairs(group, common.value)
-                parts.append(merged([(first, second, np.ones(len(first), np.int64))])[:3])
-                held += len(parts[-1][0])
+                parts.append((first, second, np.ones(len(first), np.int64)))
+                held += len(first)
                 if held > _HELD:
-                    yield bundles()
+                    yield counted()
                     parts, held = [], 0
         if parts:
-            yield bundles()
+            yield counted()
 
     def merge(table: pa.Table) -> pa.Table:
-        first, second, counts, _ = merged([tuple(_unpack(d, 3)) for d in table["data"].to_pylist()])
-        return pa.table({"shard": table["shard"][:1], "data": pa.array([_pack(first, second, counts)], pa.binary())})
+        first, second, counts, _ = merged([tuple(unpack(d, 3)) for d in table["data"].to_pylist()])
+        return pa.table({"shard": table["shard"][:1], "data": pa.array([pack(first, second, counts)], pa.binary())})
 
     return texts.mapInArrow(run, "shard long, data binary").groupBy("shard").applyInArrow(merge, "shard long, data binary")
 
@@ -214,7 +196,7 @@ def _pair_rows(pairs: DataFrame, schema: str, rows) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("data").to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows(*_unpack(data, 3))], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows(*unpack(data, 3))], names=names)
 
     return pairs.mapInArrow(run, schema)
 
@@ -351,7 +333,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
 
         def questions() -> pa.RecordBatch:
             rows, first, second, keys = (np.concatenate(c) for c in zip(*asked))
-            sent = list(_bundles(_shard(first, second, keys, shards), rows, first, second))
+            sent = list(bundles(_shard(first, second, keys, shards), rows, first, second))
             columns = [pa.array([s[0] for s in sent], pa.int64()), pa.array([1] * len(sent), pa.int32()), pa.array([s[1] for s in sent], pa.binary())]
             return pa.RecordBatch.from_arrays(columns + _parts(row=np.zeros(len(sent), np.int64)), names=["shard", "kind", "data", *_NAMES])
 
@@ -375,7 +357,7 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
                 asked.append((rows[text[~here]].astype(np.uint64), first[~here], second[~here], keys[~here]))
                 size += len(asked[-1][0])
                 row += texts
-                if size > _HELD:
+                if size > _ASKED:
                     yield questions()
                     asked, size = [], 0
         if size:
@@ -393,13 +375,14 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
             asked = batch.filter(pa.array(kinds < 2))
             for name, kind, data in zip(*(asked.column(c).to_pylist() for c in ("shard", "kind", "data"))):
                 if kind == 0 or name != shard:
-                    first, second, counts = _unpack(data, 3) if kind == 0 else (nothing, nothing, nothing)
+                    first, second, counts = unpack(data, 3) if kind == 0 else (nothing, nothing, nothing)
                     keys = _pair_keys(first, second)  # in order
                     _, rare, sums = _own_counts(second, counts, common.value)
-                    shard = name
+                    counts, shard = counts.copy(), name
+                    del first, second
                 if kind == 0:
                     continue
-                rows, before, word = _unpack(data, 3)
+                rows, before, word = unpack(data, 3)
                 at, met = _find(keys, _pair_keys(before, word))
                 n = np.where(met, counts[at], 0).astype(np.int64) if len(counts) else np.zeros(len(rows), np.int64)
                 unusual = word >= _RARE
