@@ -110,9 +110,10 @@ def find_passages(
     ``row`` is the input row without its text. ``hits`` are the merged spans of copied words, by
     word number (``first``, ``stop``) and by UTF-8 byte (``low``, ``high``). ``items`` are the ids, as text and in
     order, of the items with a copied window. An item of fewer than ``width`` words is one window. Null texts
-    and items have no words, and an empty benchmark gives no hits. Repeated rows are all returned.
+    and items have no words, and an empty benchmark gives no hits. Items without an id share the empty id.
+    Repeated rows are all returned.
     """
-    windows = _item_windows(items.select(F.col(item_id).cast("string"), F.col(item_text)), width).persist()
+    windows = _item_windows(items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias(item_id), F.col(item_text)), width).persist()
     blocks = max(1, -(-windows.count() // block_windows))
     others = [c for c in docs.columns if c != text_column]
     out = docs.select(

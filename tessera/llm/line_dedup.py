@@ -417,10 +417,13 @@ def repeated_lines(
     return equal.unionByName(similar).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: float) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: float = 1.0, **options: float
+) -> DataFrame:
     """The documents without their :func:`repeated_lines`, in the same columns.
 
-    A document that loses its last word with them is dropped. Documents that had none before,
+    A document that loses its last word with them is dropped, and so is one that loses more than the share
+    ``most`` of its characters: what is left of an edited copy are scraps. Documents that had no words before,
     null texts and rows without an id stay as they are. Rows that share an id are treated alike:
     a line number found for one of them is removed from all.
     """
@@ -429,5 +432,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     joined = whole.join(gone, "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("lines", i))
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    changed = joined.select("row", "lines", text.alias("text")).where(F.col("lines").isNull() | F.col("text").rlike("[^ \\t-\\r]"))
+    changed = joined.select("row", "lines", text.alias("text"), ((1 - most) * F.length("text")).alias("least"))
+    changed = changed.where(F.col("lines").isNull() | F.col("text").rlike("[^ \\t-\\r]") & (F.length("text") >= F.col("least")))
     return changed.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

@@ -5,33 +5,41 @@ the first shard on. A longer phrase is counted from the first shard that is scan
 one word shorter have reached the threshold, and is complete when every shard had its turn. So phrases
 of all lengths are counted in the same scans, and only those that can be frequent are counted at all.
 
-No list of active phrases is kept. Two bitmaps of fixed size say which phrases had reached the
-threshold now and at the last scan of the same shard: an occurrence counts if its phrase is active now
-and was not then. Phrases that share a bit with a frequent one are counted too, which costs work but
-changes no count.
+These scans count phrases by a part of their hash, so that counts take few bytes and no list of active
+phrases is kept. Two bitmaps of fixed size say which phrases had reached the threshold now and at the last
+scan of the same shard: an occurrence counts if its phrase is active now and was not then. Phrases that
+share a place with others may be taken for frequent. A last scan therefore counts all phrases that are
+left, by their texts, and so also those of the greatest length.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import LOWER, Group, byte_class, mix, ranges, span_hashes, spans, text_groups
+from tessera.llm.packed import bundles, unpack
 from tessera.session import fresh_dir, materialize
 
 #: Bits of the two bitmaps. More bits save work once billions of phrases are frequent.
 SLOTS = 1 << 26
 
+#: Bits whose counts are added up together.
+_BLOCK = 1 << 18
+
 #: Shards of the collection.
-SHARDS = 4
+SHARDS = 2
 
-#: Phrases that a task gathers before it passes their counts on.
-_HELD_PHRASES = 1_500_000
+#: Occurrences by hash, and phrases by text, that a task gathers before it passes their counts on.
+_HELD_COUNTS = 6_000_000
+_HELD_PHRASES = 1_000_000
 
 #: Parts into which the phrases of a language are dealt to find its best ones.
 _RANK_PARTS = 64
@@ -39,7 +47,7 @@ _RANK_PARTS = 64
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _PIECE_ENDS = byte_class((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD_ENDS = _PIECE_ENDS | byte_class((0x20, 0x20), (0x09, 0x09))
-_COUNTS = "lang string, phrase string, words int, slot int, n long"
+_PACKED = "block int, data binary"
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -61,126 +69,173 @@ class _Found:
 
     def merge(self) -> None:
         """Join equal phrases of different groups of texts."""
-        if not self.parts:
-            return
-        hashes, counts, words, langs = (np.concatenate([p[i] for p in self.parts]) for i in range(4))
-        texts = pa.concat_arrays([p[4] for p in self.parts])
-        hashes, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-        sums = np.zeros(len(hashes), np.int64)
-        np.add.at(sums, same, counts)
-        self.parts = [(hashes, sums, words[first], langs[first], texts.take(pa.array(first)))]
-        self.rows = len(hashes)
+        if self.parts:
+            hashes, counts, words, langs = (np.concatenate([p[i] for p in self.parts]) for i in range(4))
+            hashes, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+            texts = pa.concat_arrays([p[4] for p in self.parts]).take(pa.array(first))
+            sums = np.bincount(same, counts, len(first)).astype(np.int64)
+            self.parts = [(hashes, sums, words[first], langs[first], texts)]
+            self.rows = len(hashes)
 
     def drain(self, lang_names: list[str]) -> Iterator[pa.RecordBatch]:
+        """The phrases so far, which are then forgotten."""
         self.merge()
-        for hashes, counts, words, langs, texts in self.parts:
-            slots = (hashes & np.uint64(SLOTS - 1)).astype(np.int32)
+        for _, counts, words, langs, texts in self.parts:
             names = pa.array(lang_names, pa.string()).take(pa.array(langs))
-            for at in range(0, len(hashes), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [names[part], texts[part], pa.array(words[part], pa.int32()), pa.array(slots[part]), pa.array(counts[part])],
-                    names=["lang", "phrase", "words", "slot", "n"],
-                )
+            yield pa.RecordBatch.from_arrays([names, texts, pa.array(words), pa.array(counts)], names=["lang", "phrase", "words", "n"])
         self.parts, self.rows = [], 0
 
 
-def _count_group(group: Group, langs: np.ndarray, salts: np.ndarray, now, before, max_words: int, found: _Found) -> None:
-    """Count the phrases of a group of texts that are active now and were not ``before``.
-
-    ``before`` is None if the texts were not scanned yet; then their words are counted too.
-    """
-    data = LOWER[group.data]
-    starts, ends = spans(data, _WORD_ENDS)
-    if not len(starts):
-        return
-    doc = np.searchsorted(group.starts, starts, side="right") - 1
-    words = mix(span_hashes(data, starts, ends) ^ salts[doc])
-    piece = np.cumsum(_PIECE_ENDS[data], dtype=np.int32)[starts]
-    lengths = ends - starts
-    stops = np.cumsum(lengths + 1)
-    begins = stops - lengths - 1
-    line = None
-
-    at, hashes = np.arange(len(words)), words
-    old = np.full(len(words), before is not None)
-    for size in range(1, max_words + 1):
-        if size > 1:
-            if len(at) < 2:
+class _Words:
+    """The words of a group of texts, in order: hashes that tell languages apart, and their pieces."""
+
+    def __init__(self, group: Group, salts: np.ndarray):
+        self.data = LOWER[group.data]
+        self.starts, self.ends = spans(self.data, _WORD_ENDS)
+        self.text = np.searchsorted(group.starts, self.starts, side="right") - 1
+        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) ^ salts[self.text])
+        self.piece = np.cumsum(_PIECE_ENDS[self.data], dtype=np.int32)[self.starts]
+
+    def active(self, now: np.ndarray, before: np.ndarray | None, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, places and hashes of the phrases that are active ``now`` and were not ``before``.
+
+        Words count if there was no scan before.
+        """
+        at, hashes = np.arange(len(self.hashes)), self.hashes
+        old = np.full(len(at), before is not None)
+        for size in range(1, max_words + 1):
+            if size > 1:
+                hit = _marked(now, hashes)
+                go = hit[:-1] & hit[1:] & (at[1:] == at[:-1] + 1)
+                go[go] = self.piece[at[:-1][go]] == self.piece[at[:-1][go] + size - 1]
+                if before is not None:
+                    old = old & _marked(before, hashes)
+                old = (old[:-1] & old[1:])[go]
+                at, hashes = at[:-1][go], hashes[:-1][go]
+                hashes = mix(hashes * _STEP + self.hashes[at + size - 1])
+            if not len(at):
                 return
-            hit = _marked(now, hashes)
-            was = old & _marked(before, hashes) if before is not None else old
-            go = hit[:-1] & hit[1:] & (at[1:] == at[:-1] + 1)
-            go[go] = piece[at[:-1][go]] == piece[at[:-1][go] + size - 1]
-            old = (was[:-1] & was[1:])[go]
-            at, hashes = at[:-1][go], hashes[:-1][go]
-            hashes = mix(hashes * _STEP + words[at + size - 1])
-        new = ~old
-        if not new.any():
-            continue
-        if line is None:  # the words again, each followed by one space
-            line = np.full(int(stops[-1]), 0x20, dtype=np.uint8)
-            line[ranges(begins, lengths)] = data[ranges(starts, lengths)]
-        unique, first, counts = np.unique(hashes[new], return_index=True, return_counts=True)
-        place = at[new][first]
-        a, b = begins[place], stops[place + size - 1] - 1
-        offsets = np.zeros(len(a) + 1, np.int32)
-        np.cumsum(b - a, out=offsets[1:])
-        text = pa.Array.from_buffers(pa.string(), len(a), [None, pa.py_buffer(offsets), pa.py_buffer(line[ranges(a, b - a)])])
-        found.add(unique, counts, np.full(len(a), size, np.int32), langs[doc[place]], text)
-
-
-def _scan(shard: DataFrame, now: np.ndarray, before: np.ndarray | None, max_words: int) -> DataFrame:
-    """Counts of the phrases of a shard that became active since its last scan."""
-    maps = shard.sparkSession.sparkContext.broadcast((now, before))
+            if before is None:
+                yield size, at, hashes
+            elif not old.all():
+                yield size, at[~old], hashes[~old]
+
+
+def _each_group(batches: Iterator[pa.RecordBatch], names: dict[str, int]) -> Iterator[tuple[_Words, np.ndarray]]:
+    """The words of all texts, with the number of each text's language; ``names`` takes up the languages."""
+    salts: list[int] = []
+    for batch in batches:
+        codes = []
+        for lang in batch.column(0).to_pylist():
+            if lang not in names:
+                names[lang] = len(names)
+                salts.append(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
+            codes.append(names[lang])
+        langs, known = np.array(codes, np.int32), np.array(salts, np.uint64)
+        for group in text_groups(batch.column(1)):
+            mine = langs[group.rows.start : group.rows.stop]
+            yield _Words(group, known[mine]), mine
+
+
+def _sent(bitmap: np.ndarray | None) -> bytes | None:
+    return None if bitmap is None else zstandard.ZstdCompressor(level=1).compress(bitmap.tobytes())
+
+
+def _received(data: bytes | None) -> np.ndarray | None:
+    return None if data is None else np.frombuffer(zstandard.decompress(data), np.uint8)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = maps.value
-        names: dict[str, int] = {}
-        salts: list[int] = []
-        found = _Found()
-        for batch in batches:
-            codes = []
-            for lang in batch.column(0).to_pylist():
-                if lang not in names:
-                    names[lang] = len(names)
-                    salts.append(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
-                codes.append(names[lang])
-            langs, known = np.array(codes, np.int32), np.array(salts, np.uint64)
-            for group in text_groups(batch.column(1)):
-                mine = langs[group.rows.start : group.rows.stop]
-                _count_group(group, mine, known[mine], now, before, max_words, found)
-                if found.rows > _HELD_PHRASES:
-                    found.merge()
-                    if found.rows > _HELD_PHRASES // 2:
-                        yield from found.drain(list(names))
-        yield from found.drain(list(names))
 
-    return shard.mapInArrow(run, _COUNTS)
+def _scan(shard: DataFrame, now: np.ndarray, before: np.ndarray | None, max_words: int, folder: str) -> None:
+    """Write counts by hash of the phrases of a shard that became active since its last scan."""
+    maps = shard.sparkSession.sparkContext.broadcast((_sent(now), _sent(before)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, before = map(_received, maps.value)
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            slots, n = np.unique(np.concatenate(held), return_counts=True)
+            block, inside = np.divmod(slots.astype(np.int64), _BLOCK)
+            steps = np.diff(inside, prepend=0)
+            first = np.flatnonzero(np.diff(block, prepend=-1))
+            steps[first] = inside[first]
+            sent = list(bundles(block, steps, n))
+            return pa.RecordBatch.from_arrays([pa.array([s[0] for s in sent], pa.int32()), pa.array([s[1] for s in sent], pa.binary())], names=["block", "data"])
+
+        for words, _ in _each_group(batches, {}):
+            for _, _, hashes in words.active(now, before, max_words):
+                held.append((hashes & np.uint64(SLOTS - 1)).astype(np.uint32))
+                size += len(hashes)
+            if size > _HELD_COUNTS:
+                yield rows()
+                held, size = [], 0
+        if size:
+            yield rows()
+
+    shard.mapInArrow(run, _PACKED).write.parquet(folder)
+    maps.destroy()
 
 
 def _reached(counts: DataFrame, min_count: int) -> np.ndarray:
-    """The bitmap of all phrases whose counts so far, with those that share their bit, reach the threshold."""
-    full = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    place = F.col("slot").cast("long") + 1
-    blocks = full.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    bitmap = np.zeros(SLOTS // 8, np.uint8)
-    for row in blocks.toLocalIterator():  # at most SLOTS / 32768 blocks of 4 KB
-        start = (row.block - 1) * 4096
-        bitmap[start : start + len(row.bits)] = np.frombuffer(bytes(row.bits), np.uint8)
-    return bitmap
+    """The bitmap of all phrases whose counts, with those that share their bit, reach the threshold."""
+
+    def full(table: pa.Table) -> pa.Table:
+        sums = np.zeros(_BLOCK, np.int64)
+        for data in table["data"].to_pylist():
+            steps, n = unpack(data, 2)
+            sums[np.cumsum(steps).astype(np.int64)] += n.astype(np.int64)
+        return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(sums >= min_count, bitorder="little").tobytes()], pa.binary())})
+
+    bitmap = np.zeros((SLOTS // _BLOCK, _BLOCK // 8), np.uint8)
+    for row in counts.groupBy("block").applyInArrow(full, "block int, bits binary").collect():  # SLOTS bits at most
+        bitmap[row.block] = np.frombuffer(bytes(row.bits), np.uint8)
+    return bitmap.ravel()
+
+
+def _count_texts(texts: DataFrame, bitmap: np.ndarray, max_words: int) -> DataFrame:
+    """Counts by text of the phrases that can be frequent, and all words of a language as phrase of length 0."""
+    sent = texts.sparkSession.sparkContext.broadcast(_sent(bitmap))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _received(sent.value)
+        names: dict[str, int] = {}
+        found, totals = _Found(), Counter()
+        for words, langs in _each_group(batches, names):
+            totals.update(dict(enumerate(np.bincount(langs[words.text], minlength=len(names)).tolist())))
+            lengths = words.ends - words.starts
+            stops = np.cumsum(lengths + 1)
+            begins = stops - lengths - 1
+            line = np.full(int(stops[-1]) if len(stops) else 0, 0x20, dtype=np.uint8)  # each word with one space
+            line[ranges(begins, lengths)] = words.data[ranges(words.starts, lengths)]
+            for size, at, hashes in words.active(marks, None, max_words):
+                if size < max_words:
+                    keep = _marked(marks, hashes)
+                    at, hashes = at[keep], hashes[keep]
+                hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                place = at[first]
+                a, b = begins[place], stops[place + size - 1] - 1
+                offsets = np.zeros(len(a) + 1, np.int32)
+                np.cumsum(b - a, out=offsets[1:])
+                text = pa.Array.from_buffers(pa.string(), len(a), [None, pa.py_buffer(offsets), pa.py_buffer(line[ranges(a, b - a)])])
+                found.add(hashes, counts, np.full(len(a), size, np.int32), langs[words.text[place]], text)
+            if found.rows > _HELD_PHRASES:
+                found.merge()
+                if found.rows > _HELD_PHRASES // 2:
+                    yield from found.drain(list(names))
+        yield from found.drain(list(names))
+        columns = [pa.array(list(names), pa.string()), pa.array([""] * len(names)), pa.array([0] * len(names), pa.int32())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([totals[i] for i in range(len(names))], pa.int64())], names=["lang", "phrase", "words", "n"])
+
+    return texts.mapInArrow(run, "lang string, phrase string, words int, n long")
 
 
 def count_phrases(
     docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
     min_count: int = 100, max_words: int = 5, shards: int = SHARDS,
 ) -> DataFrame:
-    """Occurrences of words and of all phrases that can be frequent: ``lang``, ``phrase``, ``words``, ``n``.
+    """Words and phrases that occur ``min_count`` times in their language: ``lang``, ``phrase``, ``words``, ``a``.
 
-    A phrase has one row for each scan and task that met it; its counts add up to all its
-    occurrences if it occurs ``min_count`` times in its language. See :func:`mine_phrases`.
+    A further row per language, with an empty phrase of 0 words, has the number of all its words.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "phrases")
@@ -200,12 +255,13 @@ def count_phrases(
         else:
             waited = 0
             written.append(f"{folder}/scan={turn}")
-            _scan(dealt.where(F.col("shard") == at).select("lang", "text"), bitmap, seen[at], max_words).write.parquet(written[-1])
+            _scan(dealt.where(F.col("shard") == at).select("lang", "text"), bitmap, seen[at], max_words - 1, written[-1])
             seen[at] = bitmap
-            counted = spark.read.schema(_COUNTS).parquet(*written)
-            bitmap = bitmap | _reached(counted.where(F.col("words") < max_words), min_count)
+            # What a phrase counts lies in as many scans in a row as there are shards.
+            bitmap = bitmap | _reached(spark.read.schema(_PACKED).parquet(*written[-shards:]), min_count)
         turn += 1
-    return spark.read.schema(_COUNTS).parquet(*written).drop("slot")
+    counts = _count_texts(dealt.select("lang", "text"), bitmap, max_words).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
+    return materialize(counts.where((F.col("a") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
 
 
 def _words(phrase: str, first: F.Column | int, size: F.Column | int) -> F.Column:
@@ -231,9 +287,8 @@ def mine_phrases(
     Repeated rows count each time; other columns play no part. No documents give no rows.
     """
     counts = count_phrases(docs, lang_column, text_column, min_count, max_words, shards)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    frequent = materialize(frequent, "frequent-phrases")
+    totals = counts.where("words = 0").select("lang", F.col("a").alias("n"))
+    frequent = counts.where("words > 0")
     part = frequent.select("lang", F.col("phrase").alias("part"), F.col("a").alias("times"))
 
     phrases = frequent.where("words > 1")

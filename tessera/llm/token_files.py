@@ -19,12 +19,12 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import broadcast_file, shared_encoder
+from tessera.llm.stores import open_store
 from tessera.session import materialize
 
 MAGIC = b"TSRTOK1\n"
@@ -152,7 +152,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(spec)
         part = TaskContext.get().partitionId()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         path, out, count, ids = f"part-{part:06d}-{uuid.uuid4().hex}.tokens", None, 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -187,7 +187,7 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
         start += row.ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         names = ["doc_id", "start", "n_tokens", "ids"]
         for batch in batches:
             for path, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -25,7 +25,8 @@ _PIECE = re.compile(f"[{_WS}]*'?[^\\W_]+|[{_WS}]*(?:[^\\w{_WS}]|_)+|[{_WS}]+")
 #: Two white-space characters side by side, whose split into pre-tokens depends on what follows.
 _WS_RUN = re.compile(f"[{_WS}]{{2}}")
 
-#: Pieces remembered by one Python worker (about 200 bytes each).
+#: Pieces remembered since the last change of generation (about 200 bytes each). What was used in one
+#: generation is remembered through the next.
 MEMO_PIECES = 250_000
 
 
@@ -56,24 +57,33 @@ class PieceEncoder(dict):
         self._special = [t["content"] for t in content.get("added_tokens", [])]
         self._table = _byte_characters()
         self._pieces: dict[str, bytes] = {}
+        self._older_pieces: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         found = self._pieces.get(piece)
         if found is None:
-            if (piece[1:] if piece[0] == " " else piece).isalpha():  # one pre-token
-                written = piece.encode().decode("latin-1").translate(self._table)
-                ids = [t.id for t in self._model.tokenize(written)]
-            else:
-                ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-            found = self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(self._pieces) > MEMO_PIECES:
-                self._pieces.clear()
+            found = self._older_pieces.get(piece) or self._encode_piece(piece)
+            if len(self._pieces) >= MEMO_PIECES:
+                self._older_pieces, self._pieces = self._pieces, {}
+            self._pieces[piece] = found
         return found
 
+    def _encode_piece(self, piece: str) -> bytes:
+        if (piece[1:] if piece[0] == " " else piece).isalpha():  # one pre-token
+            written = piece.encode().decode("latin-1").translate(self._table)
+            ids = [t.id for t in self._model.tokenize(written)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
-        text = word if word[:1] in (" ", "\n") else " " + word
-        found = b"".join(map(self._piece, _PIECE.findall(text)))
+        found = self._older_words.get(word)
+        if found is None:
+            text = word if word[:1] in (" ", "\n") else " " + word
+            found = b"".join(map(self._piece, _PIECE.findall(text)))
         if len(self) >= MEMO_PIECES:
+            self._older_words = dict(self)
             self.clear()
         self[word] = found
         return found

@@ -12,36 +12,35 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.stores import open_store
 from tessera.session import materialize
 
-_TAG_REST = r"""(?:[^>"']|"[^"]*"|'[^']*')*+>"""
-#: What can stand in a head. Anything else ends it, since its end tag may be left out.
-_IN_HEAD = (
-    r"\s++|<!--.*?(?:-->|\Z)|<(title|script|style|noscript|template|noframes)\b[^>]*>"
-    r"(?:.*?</\2\s*>|.*?(?=</head\s*>|<body\b)|.*)"
-    r"|<(?:base|basefont|bgsound|link|meta)\b(?:" + _TAG_REST + r"|[^>]*>)|</(?!(?:head|body|html|br)\b)[^>]*>"
+#: The rest of a tag after its name; its end may be quoted inside.
+_TAG_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
+_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*>")
+_HREF = re.compile(r"""(?is)<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+
+#: Elements whose content is not shown.
+_HIDDEN = frozenset(["script", "style", "noscript", "template"])
+#: Elements that can stand in a head, with content and without. Anything else ends the head, whose end tag may be left out.
+_HEAD_TEXT = _HIDDEN | {"title", "noframes"}
+_HEAD_VOID = frozenset(["base", "basefont", "bgsound", "link", "meta"])
+#: Elements that begin a new line.
+_BLOCKS = frozenset(
+    "address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav"
+    " ol p pre section table tr ul".split()
 )
-_HIDDEN = re.compile(
-    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<title\b[^>]*>.*?</title\s*>"
-    r"|<head\b[^>]*>(?:" + _IN_HEAD + r")*+(?:</head\s*>)?"
-)
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-_LINK = re.compile(r"""(?is)<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
-_BREAK = re.compile(
-    r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
-    r"|pre|section|table|tr|ul)\b" + _TAG_REST
-)
-_TAG = re.compile(r"<[a-zA-Z/!?]" + _TAG_REST + r"|<[a-zA-Z/!?][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
 
@@ -57,11 +56,107 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+class Page:
+    """Title, links and visible text of an HTML page, found in one pass from its start to its end.
+
+    Every search goes on where the last one stopped, so broken pages take no longer than others.
+    """
+
+    def __init__(self, page: str):
+        self.title: str | None = None
+        self.links: list[str] = []
+        self._page = page
+        self._no_end: set[str] = set()  # elements without a further end tag
+        parts: list[str] = []
+        at, in_head = 0, False
+        while (start := page.find("<", at)) >= 0:
+            if start > at:
+                parts.append(page[at:start])
+                in_head = in_head and page[at:start].isspace()
+            if page.startswith("<!--", start):
+                at = self._after("-->", start + 4)
+                parts.append(" ")
+                continue
+            tag = _TAG_NAME.match(page, start)
+            stop = self._tag_end(tag.end()) if tag else start + 1
+            if stop < 0:  # no tag is closed any more
+                at = start
+                break
+            if not tag:
+                parts.append("<")
+                in_head, at = False, stop
+                continue
+            end, name = tag[1], (tag[2] or "").lower()
+            if name == "head" and not end:
+                in_head = True
+            elif in_head and (end and name in ("head", "body", "html", "br") or not end and name not in _HEAD_TEXT | _HEAD_VOID):
+                in_head = False
+            at = stop
+            if not end and (name in _HIDDEN or name == "title" or in_head and name in _HEAD_TEXT):
+                at = self._content(name, stop, in_head)
+                parts.append(" ")
+            elif name in _BLOCKS:
+                parts.append("\n")
+            elif not end and name == "a" and (link := _HREF.match(page[start:stop])):
+                self.links.append("".join(filter(None, link.groups())))
+        parts.append(page[at:])
+        lines = (_BLANKS.sub(" ", line).strip() for line in html.unescape("".join(parts)).split("\n"))
+        self.text = "\n".join(line for line in lines if line)
+
+    def _after(self, mark: str, at: int) -> int:
+        found = self._page.find(mark, at)
+        return found + len(mark) if found >= 0 else len(self._page)
+
+    def _tag_end(self, at: int) -> int:
+        """Where a tag ends whose name ends at ``at``, or -1. A quote that is never closed does not count."""
+        rest = _TAG_REST.match(self._page, at)
+        return rest.end() if rest else self._page.find(">", at) + 1 or -1
+
+    def _content(self, name: str, at: int, in_head: bool) -> int:
+        """Where the element ends whose content begins at ``at``. Without an end tag, a title is shown as text."""
+        end = None if name in self._no_end else re.compile(rf"(?i)</{name}\s*>").search(self._page, at)
+        if end:
+            if name == "title" and self.title is None:
+                self.title = self._page[at : end.start()]
+            return end.end()
+        self._no_end.add(name)
+        if in_head:
+            end = re.compile(r"(?i)</head\s*>|<body\b").search(self._page, at)
+            return end.start() if end else len(self._page)
+        return at if name == "title" else len(self._page)
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block of text."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    lines = (_BLANKS.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    return Page(page).text
+
+
+def _plain_body(headers: list[tuple[str, str]], body: bytes) -> bytes | None:
+    """The body without chunks and compression, as far as it is whole; None if its coding is unknown."""
+    codings = [c.strip().lower() for name in ("transfer-encoding", "content-encoding") for n, v in headers if n.lower() == name for c in reversed(v.split(","))]
+    for coding in codings:
+        if coding == "chunked":
+            parts, at = [], 0
+            while (line := body.find(b"\r\n", at)) >= 0:
+                size = body[at:line].split(b";")[0].strip()
+                if not re.fullmatch(rb"[0-9a-fA-F]{1,15}", size):
+                    break
+                if not int(size, 16):
+                    at = len(body)
+                    break
+                parts.append(body[line + 2 : line + 2 + int(size, 16)])
+                at = line + 2 + int(size, 16) + 2
+            body = b"".join(parts) if parts or at else body  # stored without its chunks
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            for kind in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a header, or bare
+                try:
+                    body = zlib.decompressobj(kind).decompress(body)
+                    break
+                except zlib.error:  # also if stored uncompressed
+                    continue
+        elif coding not in ("", "identity"):
+            return None
+    return body
 
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
@@ -82,25 +177,26 @@ def _one_line(value: str) -> str:
     return " ".join(value.split())
 
 
-def derive(record_id: str, uri: str, block: bytes) -> list[tuple[str | None, ...]]:
+def derive(record_id: str, uri: str, block: bytes, payload_digest: str | None = None) -> list[tuple[str | None, ...]]:
     """The metadata and the conversion record of one response, as rows of ``SCHEMA``."""
-    status, headers, body = split_response(block)
+    status, headers, stored = split_response(block)
+    body = _plain_body(headers, stored) or b""
     kind = next((v for n, v in headers if n.lower() == "content-type"), "")
-    charset = _CHARSET.search(kind)
+    charset = _CHARSET.search(kind) or _CHARSET.search(body[:1024].decode("latin-1"))  # a page may name its own
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # a charset that does not exist
         page = body.decode("utf-8", "replace")
-    title = _TITLE.search(page)
-    text = plain_text(page) if not kind or "html" in kind.lower() else page if kind.lower().startswith("text/") else ""
-    links = [_one_line(html.unescape("".join(found))) for found in _LINK.findall(_HIDDEN.sub(" ", page))]
-    facts = [("title", _one_line(html.unescape(_TAG.sub("", title[1]))))] if title else []
+    parsed = Page(page)
+    text = parsed.text if not kind or "html" in kind.lower() else page if kind.lower().startswith("text/") else ""
+    links = [_one_line(html.unescape(link)) for link in parsed.links]
+    facts = [("title", _one_line(html.unescape(_TAG.sub("", parsed.title))))] if parsed.title is not None else []
     facts += [("http-status", status)] if status else []
     facts += [(f"http-header-{name.lower()}", value) for name, value in headers]
     facts += [("outlink", _resolve(uri, link)) for link in dict.fromkeys(links)]
     meta = "".join(f"{name}: {value}\r\n" for name, value in facts)
     ids = _derived_id("metadata", record_id), _derived_id("conversion", record_id)
-    source = digest(body)
+    source = payload_digest or digest(stored)
     return [
         ("metadata", ids[0], record_id, ids[1], uri, "application/warc-fields", digest(meta.encode()), source, meta),
         ("conversion", ids[1], record_id, ids[0], uri, "text/plain", digest(text.encode()), source, text),
@@ -114,13 +210,16 @@ def _resolve(base: str, link: str) -> str:
         return link
 
 
-def derivative_records(responses: DataFrame, record_id: str = "record_id", uri: str = "target_uri", block: str = "block") -> DataFrame:
+def derivative_records(
+    responses: DataFrame, record_id: str = "record_id", uri: str = "target_uri", block: str = "block", payload_digest: str = "payload_digest"
+) -> DataFrame:
     """A metadata and a conversion record for every response (columns of ``SCHEMA``).
 
-    ``block`` holds the response as text or bytes, with or without its HTTP headers. The metadata record
+    ``block`` holds the response as text or bytes, with or without its HTTP headers. Chunked, gzip and deflate
+    bodies are decoded; a body in another coding has no text. The metadata record
     has the title, the source's status and headers, and its links; the conversion record has the visible text.
     ``refers_to`` is the response's record id, ``concurrent_to`` the other derived record, and ``source_digest`` the
-    digest of the response's body. Derived ids depend only on the response's id. Null blocks and addresses count as
+    digest that the response has in the column ``payload_digest``, or else that of its body as stored. Derived ids depend only on the response's id. Null blocks and addresses count as
     empty, and repeated rows give repeated records. A response without an id gives records that refer to
     nothing, with ids derived from address and body.
     """
@@ -128,15 +227,16 @@ def derivative_records(responses: DataFrame, record_id: str = "record_id", uri:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for source, address, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for source, address, data, given in zip(*(c.to_pylist() for c in batch.columns)):
                 address, data = address or "", data or b""
-                records = derive(source or f"{address} {digest(data)}", address, data)
+                records = derive(source or f"{address} {digest(data)}", address, data, given)
                 rows += records if source else [(*r[:2], None, *r[3:]) for r in records]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], names=_NAMES)
 
-    chosen = responses.select(F.col(record_id).cast("string"), F.col(uri).cast("string"), F.col(block).cast("binary"))
-    return chosen.toDF("record_id", "target_uri", "block").mapInArrow(run, SCHEMA)
+    given = F.col(payload_digest) if payload_digest in responses.columns else F.lit(None)
+    chosen = responses.select(F.col(record_id).cast("string"), F.col(uri).cast("string"), F.col(block).cast("binary"), given.cast("string"))
+    return chosen.toDF("record_id", "target_uri", "block", "payload_digest").mapInArrow(run, SCHEMA)
 
 
 def page_responses(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -162,7 +262,7 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
     }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         name, out, count = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             for row in batch.to_pylist():
@@ -183,7 +283,7 @@ def write_records(records: DataFrame, folder: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The response records of WARC files, compressed or not: ``record_id``, ``target_uri``, ``block``.
+    """The response records of WARC files, compressed or not: ``record_id``, ``target_uri``, ``payload_digest``, ``block``.
 
     ``paths`` are URIs. Each file is read by one task, record by record.
     """
@@ -191,17 +291,17 @@ def read_responses(spark: SparkSession, paths: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = open_store(path)
                 with store.open_input_stream(name, compression=None) as raw:
                     source = gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else raw
                     for fields, block in read_records(source):
                         if fields.get("warc-type") == "response":
-                            row = [fields.get("warc-record-id")], [fields.get("warc-target-uri")], [block]
-                            columns = [pa.array(row[0], pa.string()), pa.array(row[1], pa.string()), pa.array(row[2], pa.binary())]
-                            yield pa.RecordBatch.from_arrays(columns, names=["record_id", "target_uri", "block"])
+                            row = [fields.get(f"warc-{name}") for name in ("record-id", "target-uri", "payload-digest")]
+                            columns = [*(pa.array([v], pa.string()) for v in row), pa.array([block], pa.binary())]
+                            yield pa.RecordBatch.from_arrays(columns, names=["record_id", "target_uri", "payload_digest", "block"])
 
     files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
-    return files.mapInArrow(run, "record_id string, target_uri string, block binary")
+    return files.mapInArrow(run, "record_id string, target_uri string, payload_digest string, block binary")
 
 
 def read_records(source) -> Iterator[tuple[dict[str, str], bytes]]:

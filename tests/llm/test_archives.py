@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+import time
+import zlib
+
+import pytest
 
 from tessera.llm import warc
 from tessera.llm.secrets import scan_secrets
@@ -103,6 +108,29 @@ def test_a_head_without_end_hides_only_itself():
     assert warc.plain_text("<head><x-note></x-note><title>Tea</title></head><body>Green") == "Green"
 
 
+@pytest.mark.parametrize("junk", ["<a ", "<title>", '<p "', "<", "<!-", "<script>x", "<head>", "<a href='", "<title><a "])
+def test_broken_pages_take_no_longer_than_others(junk):
+    started = time.perf_counter()
+    warc.Page("<p>Tea" + junk * (1_000_000 // len(junk)))
+    assert time.perf_counter() - started < 5
+
+
+def test_encoded_bodies_are_decoded():
+    page = '<meta charset="latin-1"><title>Té</title>Grün'.encode("latin-1")
+    chunks = b"".join(b"%x;name=value\r\n%s\r\n" % (len(c), c) for c in (page[:7], page[7:])) + b"0\r\n\r\n"
+    bodies = {
+        "Content-Encoding: gzip": gzip.compress(page), "Content-Encoding: deflate": zlib.compress(page),
+        "Transfer-Encoding: chunked": chunks, "Content-Encoding: identity": page,
+        "Transfer-Encoding: Chunked ": page,  # stored without its chunks
+    }
+    for header, body in bodies.items():
+        block = f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + body
+        meta, text = warc.derive("1", "http://example.com/", block, "sha1:OWN")
+        assert text[-1] == "Grün" and "title: Té\r\n" in meta[-1] and text[-2] == meta[-2] == "sha1:OWN"
+        assert warc.derive("1", "", block)[0][-2] == warc.digest(body)
+    assert warc.derive("1", "", b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n" + page)[1][-1] == ""
+
+
 def test_written_records_can_be_read(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", f"<p>{prose(i, 30)}") for i in range(7)] + [(8, None, None)], "page_id long, url string, html string")
     records = warc.derivative_records(warc.page_responses(pages))

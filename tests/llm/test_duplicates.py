@@ -125,3 +125,5 @@ def test_documents_without_their_repeated_lines(spark):
     expected = {0: f"{line[0]}\nshort", 1: line[1], 3: None, 4: "", 5: f"{line[2]}\n", None: line[0]}
     assert {r.doc_id: r.text for r in kept.collect()} == expected
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+    copy = documents(spark, [f"{line[0]}\n{line[1]}", f"{line[0]}\n{line[1]}\nEdited.", f"{line[0]}\n{line[2]}\n{line[3]}"])
+    assert {r.doc_id for r in drop_repeated_lines(copy, most=0.5).collect()} == {0, 2}

@@ -66,8 +66,8 @@ def test_longer_phrases_start_late_and_are_complete(spark):
     """Phrases whose words become frequent only in the last shard still get all their occurrences."""
     text = "one two three four five. " * 5
     docs = spark.createDataFrame([(text, "en")] * 4, "text string, lang string").coalesce(1)
-    counts = count_phrases(docs, min_count=20, shards=4).groupBy("phrase").sum("n").collect()
-    assert {r[0]: r[1] for r in counts}["one two three four five"] == 20
+    counts = {r.phrase: r.a for r in count_phrases(docs, min_count=20, shards=4).collect()}
+    assert counts["one two three four five"] == 20 and counts[""] == 100
 
 
 def test_empty_table(spark):

@@ -110,14 +110,14 @@ def copied(texts: list[str | None], items: list[tuple[str | None, str | None]])
                 for at in range(len(got) - len(window) + 1):
                     if got[at : at + len(window)] == window:
                         hit |= set(range(at, at + len(window)))
-                        names.add(name)
+                        names.add(name or "")
         out.append((len(got), len(hit), ",".join(sorted(names))))
     return out
 
 
 @pytest.mark.parametrize("block_windows", [1_000_000, 25])
 def test_passages_equal_a_plain_search(spark, block_windows):
-    items = [("7", prose(1, 30)), ("12", "Only FIVE words, in here"), ("3", None), ("4", " .,; "), ("5", prose(1, 30)), ("8", prose(6, 12))]
+    items = [("7", prose(1, 30)), ("12", "Only FIVE words, in here"), ("3", None), ("4", " .,; "), ("5", prose(1, 30)), ("8", prose(6, 12)), (None, prose(6, 12))]
     part = " ".join(prose(1, 30).split()[4:19])
     texts = [*ODD_TEXTS, prose(9, 100), f"Before! {part} after.", f"{part}; {prose(6, 12).upper()} only five words in here", "only five words in", part[:40], part]
     table = spark.createDataFrame(items, "item_id string, text string")
