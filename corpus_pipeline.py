@@ -30,8 +30,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier line, and drop documents that have no words left."""
-    return _measured(line_dedup.drop_repeated_lines(docs))
+    """Cut lines that repeat an earlier line, and drop documents that mostly consist of such lines."""
+    return _measured(line_dedup.drop_repeated_lines(docs, most=0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
