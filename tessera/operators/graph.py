@@ -287,3 +287,63 @@ def path_metrics(
     if pairs == 0:
         return spark.createDataFrame([(0, None, None)], schema)
     return spark.createDataFrame([(pairs, level, dist_sum / pairs)], schema)
+
+
+def path_estimates(edges: DataFrame, src: str = "src", dst: str = "dst", precision: int = 12) -> DataFrame:
+    """Reachable pairs, mean shortest-path length and a diameter bound, with every node as a source.
+
+    Each node keeps a sketch that counts the nodes it reaches, instead of their list. In every round the nodes
+    whose sketch has grown send it against the edges, and each node merges what its successors send. After round
+    ``k`` a sketch counts all nodes within ``k`` edges, so the growth of the counts gives the number of pairs at each
+    distance (Boldi, Rosa and Vigna, 2011). The work of a round is one sketch per edge at most, whatever the number
+    of pairs. Counts are exact up to a few hundred nodes; beyond, their standard error is about
+    ``1 / sqrt(2 ** precision)``.
+
+    Output: ``reachable_pairs, mean_path_length, diameter_lower_bound``; repeated edges and loops change nothing.
+    """
+    spark = edges.sparkSession
+    links = edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).where("node <> next").distinct()
+    links = materialize(links, "path-links")
+    own = endpoints(links, "node", "next").distinct().groupBy("node").agg(F.hll_sketch_agg("node", precision).alias("sketch"))
+    state = materialize(own.select("node", "sketch", F.lit(1).cast("long").alias("size"), F.lit(True).alias("grown")), "path-sketches")
+    pairs, total, level, farthest = 0, 0, 0, None
+    while True:
+        level += 1
+        news = state.where("grown").select(F.col("node").alias("next"), "sketch")
+        sent = links.join(news, "next").select("node", "sketch", F.lit(0).cast("long").alias("size"))
+        merged = state.select("node", "sketch", "size").unionByName(sent).groupBy("node")
+        merged = merged.agg(F.hll_union_agg("sketch").alias("sketch"), F.max("size").alias("before"))
+        size = F.greatest(F.hll_sketch_estimate("sketch"), "before")
+        grown = merged.select("node", "sketch", size.alias("size"), (size > F.col("before")).alias("grown"), (size - F.col("before")).alias("more"))
+        state = materialize(grown, "path-sketches")
+        more = state.agg(F.sum("more")).first()[0] or 0
+        if not more:
+            break
+        pairs, total, farthest = pairs + more, total + level * more, level
+    row = (float(pairs), total / pairs if pairs else None, farthest)
+    return spark.createDataFrame([row], "reachable_pairs double, mean_path_length double, diameter_lower_bound int")
+
+
+def local_clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every node, with directions ignored.
+
+    Every link points from the end with fewer neighbours to the other, so that even a node with very many has few
+    links of its own: at most about the square root of twice the number of links. Each triangle is then found once, at
+    the node whose two links begin it.
+    Output: ``node, neighbours, triangles, clustering``; the last is null for fewer than two neighbours.
+    """
+    pairs = edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).where("a <> b").distinct()
+    pairs = materialize(pairs, "neighbour-pairs")
+    degrees = endpoints(pairs, "a", "b").groupBy("node").agg(F.count("*").alias("neighbours"))
+    ranked = [degrees.select(F.col("node").alias(c), F.struct("neighbours", "node").alias(f"rank_{c}")) for c in "ab"]
+    both = pairs.join(ranked[0], "a").join(ranked[1], "b")
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    links = materialize(both.select(low["node"].alias("low"), high["node"].alias("high"), high.alias("rank")), "neighbour-links")
+    first = links.select("low", F.col("high").alias("x"), F.col("rank").alias("rank_x"))
+    second = links.select("low", F.col("high").alias("y"), F.col("rank").alias("rank_y"))
+    open_ = first.join(second, "low").where("rank_x < rank_y").select("low", "x", "y")
+    closed = open_.join(links.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    counts = closed.select(F.explode(F.array("low", "x", "y")).alias("node")).groupBy("node").agg(F.count("*").alias("triangles"))
+    nodes = endpoints(edges, src, dst).distinct().join(degrees, "node", "left").join(counts, "node", "left").na.fill(0)
+    k = F.col("neighbours")
+    return nodes.select("node", "neighbours", "triangles", F.when(k > 1, F.col("triangles") / (k * (k - 1) / 2)).alias("clustering"))

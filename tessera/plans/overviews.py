@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scaling import clamped_log_scale, linear_scale, sqrt_scale
@@ -33,18 +33,32 @@ def overview_near_ids(
     return text_near(_overviews(spark, data_dir).select("id", "overview"), "overview", a, b, gap, ("id",))
 
 
+#: Bytes of a row group of the search index. A search reads whole row groups.
+_INDEX_GROUP = 1 << 20
+
+
+def write_search_index(rows: DataFrame, path: str, text: str = "overview", keep: tuple[str, ...] = ("id", "name")) -> None:
+    """Write the postings of a text column: ``term``, ``row`` (a number of the table row), ``length``, ``positions``.
+
+    Each posting also has the row's columns ``keep`` and the number of tokens in its text. Postings are sorted by term over
+    all files, so that a search for a few words skips all row groups but theirs.
+    """
+    cut = rows.select(F.monotonically_increasing_id().alias("row"), *keep, tokens(F.col(text)).alias("t"))
+    places = cut.select("row", *keep, F.size("t").alias("length"), F.posexplode("t").alias("place", "term"))
+    postings = places.groupBy("term", "row", *keep, "length").agg(F.array_sort(F.collect_list("place")).alias("positions"))
+    ordered = postings.repartitionByRange("term", "row").sortWithinPartitions("term", "row")
+    ordered.write.option("parquet.block.size", _INDEX_GROUP).parquet(path)
+
+
 def overview_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the full-text index of the overviews and return its vocabulary.
 
-    ``{out_dir}/index`` has one row per term and overview row: ``term``, ``row`` (a number of the table
-    row), ``id`` and ``positions`` of the tokens. Term counts and proximity searches can be answered from
-    it, see :func:`index_term_count` and :func:`index_near_ids`.
+    The index lies in ``{out_dir}/index`` (see :func:`write_search_index`). Term counts, proximity and ranked searches can be
+    answered from it, see :func:`index_term_count`, :func:`index_near_ids` and :func:`ranked_search`.
     Output: ``term, row_count, occurrence_count``.
     """
     index = f"{out_dir or fresh_dir(spark, 'overview_index')}/index"
-    rows = _overviews(spark, data_dir).select(F.monotonically_increasing_id().alias("row"), "id", tokens(F.col("overview")).alias("t"))
-    places = rows.select("row", "id", F.posexplode("t").alias("place", "term"))
-    places.groupBy("term", "row", "id").agg(F.array_sort(F.collect_list("place")).alias("positions")).write.parquet(index)
+    write_search_index(_overviews(spark, data_dir), index)
     counts = spark.read.parquet(index).groupBy("term")
     return counts.agg(F.count("*").alias("row_count"), F.sum(F.size("positions")).alias("occurrence_count"))
 
@@ -55,11 +69,48 @@ def index_term_count(index: DataFrame, term: str) -> DataFrame:
 
 
 def index_near_ids(index: DataFrame, a: str, b: str, gap: int = 5) -> DataFrame:
-    """Ids of overview rows with ``a`` and ``b`` at most ``gap`` tokens apart, from the written index."""
-    left = index.where(F.col("term") == fold_term(a)).select("row", "id", F.explode("positions").alias("x"))
-    right = index.where(F.col("term") == fold_term(b)).select("row", F.explode("positions").alias("y"))
-    near = left.join(right, "row").where(F.abs(F.col("x") - F.col("y")).between(1, gap + 1))
-    return near.select("row", "id").distinct().select("id")
+    """Ids of overview rows with ``a`` and ``b`` at most ``gap`` tokens apart, from the written index.
+
+    The places of both words are put in one order; the closest two of different words are neighbours there.
+    """
+
+    def places(word: str, name: str, mark: int) -> DataFrame:
+        marked = F.transform("positions", lambda at: F.struct(at.alias("at"), F.lit(mark).alias("word")))
+        return index.where(F.col("term") == fold_term(word)).select("row", "id", marked.alias(name))
+
+    both = places(a, "a", 0).join(places(b, "b", 1).drop("id"), "row").select("row", "id", F.array_sort(F.concat("a", "b")).alias("all"))
+    steps = F.zip_with(
+        F.slice("all", 1, F.size("all") - 1), F.slice("all", 2, F.size("all") - 1),
+        lambda x, y: (x["word"] != y["word"]) & (y["at"] - x["at"]).between(1, gap + 1),
+    )
+    return both.where(F.exists(steps, lambda hit: hit)).select("id")
+
+
+def ranked_search(index: DataFrame, words: tuple[str, ...], rows: int, mean_length: float, k: int = 10) -> DataFrame:
+    """The ``k`` rows of a written index that match the words best: ``rank, id, name, score`` (BM25).
+
+    ``rows`` and ``mean_length`` describe all texts. A word counts more the fewer rows hold it, and the more often it occurs
+    in a short text. Equal matches are listed once; ties go to the smaller id, then to the smaller name.
+    """
+    found = index.where(F.col("term").isin([fold_term(w) for w in words]))
+    held = found.groupBy("term").agg(F.count("*").alias("n"))
+    f, length = F.size("positions"), F.col("length") / F.lit(mean_length)
+    weight = F.log(1 + (F.lit(rows) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    scored = found.join(F.broadcast(held), "term").withColumn("part", weight * 2.2 * f / (f + 0.3 + 0.9 * length))  # one row per word
+    scored = scored.groupBy("row", "id", "name").agg(F.round(F.sum("part"), 6).alias("score")).select("id", "name", "score").distinct()
+    best = scored.orderBy(F.desc("score"), "id", "name").limit(k)
+    return best.select(F.row_number().over(Window.orderBy(F.desc("score"), "id", "name")).alias("rank"), "id", "name", "score")
+
+
+def overview_ranked_search(
+    spark: SparkSession, data_dir: str, words: tuple[str, ...] = ("fight", "love", "story"), k: int = 10
+) -> DataFrame:
+    """The ten overviews that match several words best, with their titles."""
+    texts = _overviews(spark, data_dir)
+    rows, mean_length = texts.where("overview is not null").agg(F.count("*"), F.avg(F.size(tokens(F.col("overview"))))).first()
+    index = f"{fresh_dir(spark, 'overview_index')}/index"
+    write_search_index(texts, index)
+    return ranked_search(spark.read.parquet(index), words, rows, mean_length or 1.0, k)
 
 
 def _extent(df: DataFrame, col: str) -> tuple[float | None, float | None]:

@@ -338,3 +338,25 @@ def _pagerank_sql(rounds: int, damping: float = 0.85) -> str:
 
 
 PAGERANK_SCORES_SQL = _pagerank_sql(10)
+
+
+def rating_graph_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path lengths of the whole rating graph, every user being a source, from mergeable sketches."""
+    return G.path_estimates(_edges(spark, data_dir).select("src", "dst"))
+
+
+def rating_graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit the graph is around each user: neighbours, triangles and clustering coefficient."""
+    return G.local_clustering(_edges(spark, data_dir).select("src", "dst"))
+
+
+RATING_GRAPH_TRIANGLES_SQL = """
+WITH p AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM rating_edges WHERE src <> dst),
+t AS (SELECT x.a AS a, x.b AS b, y.b AS c FROM p x JOIN p y ON y.a = x.b JOIN p z ON z.a = x.a AND z.b = y.b),
+c AS (SELECT node, count(*) AS n FROM (SELECT a AS node FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t) e GROUP BY node),
+d AS (SELECT node, count(*) AS k FROM (SELECT a AS node FROM p UNION ALL SELECT b FROM p) e GROUP BY node)
+SELECT node, coalesce(k, 0) AS neighbours, coalesce(n, 0) AS triangles,
+       CASE WHEN k > 1 THEN coalesce(n, 0) / (k * (k - 1) / 2.0) END AS clustering
+FROM (SELECT src AS node FROM rating_edges UNION SELECT dst FROM rating_edges) v
+LEFT JOIN d USING (node) LEFT JOIN c USING (node)
+"""

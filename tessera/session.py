@@ -104,3 +104,25 @@ def materialize(df, job: str = "stage"):
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Copy the contents of ``parts``, in this order, into the new file ``target``, as a stream."""
+    out_path, fs = _fs(spark, target)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    out = fs.create(out_path, False)
+    try:
+        for part in parts:
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+
+
+def remove_made_here(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of parts that the calling function has just made under a new name."""
+    p, fs = _fs(spark, folder)
+    fs.delete(p, True)

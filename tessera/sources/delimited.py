@@ -7,12 +7,15 @@ field is a literal quote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import glob_paths, join_files, remove_made_here
+
 _KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -103,14 +106,25 @@ def delimited_sink(
 
     Fields holding the separator, quotes or line breaks are quoted (quotes doubled), blanks
     are kept, nulls are written as empty fields and empty strings as ``""``.
-    ``single_file`` merges the output into one part file; the work upstream keeps its
-    parallelism and only the final write runs as one task, so use it for bounded results.
+    ``single_file`` makes one file of the whole result. With ``sort_by``, its rows are sorted and written in
+    parallel parts, which are then joined in order; no task holds or sorts them all.
     """
+    if single_file and sort_by:
+        spark, options = df.sparkSession, {"sep": sep, "line_sep": line_sep, "quote": quote}
+        parts, names = f"{path}/_parts-{uuid.uuid4().hex}", []
+        delimited_sink(df.repartitionByRange(*sort_by), f"{parts}/rows", sort_by=sort_by, **options)
+        if header:
+            title = spark.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns))))
+            delimited_sink(title.repartition(1), f"{parts}/header", **options)
+            names = glob_paths(spark, f"{parts}/header/part-*")
+        names += glob_paths(spark, f"{parts}/rows/part-*")
+        join_files(spark, names, f"{path}/part-00000.csv")
+        remove_made_here(spark, parts)
+        join_files(spark, [], f"{path}/_SUCCESS")
+        return
     out = df
     if single_file:
         out = out.repartition(1)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
         out = out.sortWithinPartitions(*sort_by)
     w = out.write.options(**_KEEP_BLANKS).option("sep", sep).option("header", str(header).lower())

@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import glob
+import math
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +75,36 @@ def test_near_counts_tokens_between(spark):
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
     assert [r[0] for r in df.select(near(tokens(F.col("t")), "a", "b", 2)).collect()] == [e for _, e in cases]
     assert [r[0] for r in df.select(near(tokens(F.col("t")), "a", "a", 2)).collect()] == [False, False, False, True, False, False, False]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranked_search_equals_plain_scores(spark, folder):
+    d = data_dir(folder)
+    rows = spark.read.parquet(f"{d}/movie_overviews.parquet").where("overview is not null").select("id", "name", "overview").collect()
+    cut = [re.findall(r"[a-z0-9\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.overview)) for r in rows]
+    mean = sum(map(len, cut)) / len(cut)
+    scores = set()
+    for r, got in zip(rows, cut):
+        total = 0.0
+        for word in ("fight", "love", "story"):
+            n = sum(word in c for c in cut) if word in got else 0
+            f = got.count(word)
+            total += math.log(1 + (len(rows) - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(got) / mean)
+        if total:
+            scores.add((-round(total, 6), r.id, r.name.encode()))
+    found = O.overview_ranked_search(spark, d).collect()
+    assert [(r.rank, r.id, r.name.encode(), -r.score) for r in found] == [(i, b, c, a) for i, (a, b, c) in enumerate(sorted(scores)[:10], 1)]
+
+
+def test_a_search_reads_few_row_groups_of_the_index(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(O, "_INDEX_GROUP", 1 << 14)
+    path = f"{scratch_dir}/index"
+    O.write_search_index(spark.read.parquet(f"{data_dir('sf0.1')}/movie_overviews.parquet"), path)
+    holding = total = 0
+    for part in glob.glob(f"{path}/*.parquet"):
+        meta = pq.ParquetFile(part).metadata
+        for i in range(meta.num_row_groups):
+            stats = meta.row_group(i).column(0).statistics
+            total += 1
+            holding += stats.min <= "fight" <= stats.max
+    assert 1 <= holding <= total / 4

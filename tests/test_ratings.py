@@ -22,6 +22,7 @@ CASES = [
     (RT.out_degree_index, RT.OUT_DEGREE_INDEX_SQL),
     (RT.rating_graph_summary, RT.RATING_GRAPH_SUMMARY_SQL),
     (RT.pagerank_scores, RT.PAGERANK_SCORES_SQL),
+    (RT.rating_graph_triangles, RT.RATING_GRAPH_TRIANGLES_SQL),
 ]
 
 
@@ -177,3 +178,49 @@ def test_edge_list_scan(spark, tmp_path):
     with pytest.raises(Exception):
         edge_list_scan(spark, str(bad)).collect()
     assert os.path.exists(str(p))
+
+
+def _distances(edges) -> list[int]:
+    """Lengths of the shortest paths between all pairs of different nodes, by plain search."""
+    after = {}
+    for a, b in edges:
+        after.setdefault(a, set()).add(b)
+    out = []
+    for start in {n for e in edges for n in e}:
+        seen, queue = {start: 0}, deque([start])
+        while queue:
+            node = queue.popleft()
+            for other in after.get(node, ()):
+                if other not in seen:
+                    seen[other] = seen[node] + 1
+                    queue.append(other)
+        out += [d for d in seen.values() if d]
+    return out
+
+
+def test_path_estimates_of_small_graphs_are_exact(spark):
+    chain = [(i, i + 1) for i in range(12)] + [(12, 3), (5, 5), (1, 2), (1, 2), (40, 41)]
+    d = _distances(chain)
+    row = G.path_estimates(spark.createDataFrame(chain, "src bigint, dst bigint")).first()
+    assert tuple(row) == (len(d), pytest.approx(sum(d) / len(d)), max(d))
+    assert tuple(G.path_estimates(spark.createDataFrame([(1, 1)], "src bigint, dst bigint")).first()) == (0, None, None)
+
+
+def test_path_estimates_of_the_rating_graph(spark):
+    folder = data_dir("sf0.01")
+    edges = [tuple(r) for r in spark.read.parquet(f"{folder}/rating_edges.parquet").select("src", "dst").distinct().collect()]
+    d = sorted(_distances(edges))
+    row = RT.rating_graph_paths(spark, folder).first()
+    assert row.reachable_pairs == pytest.approx(len(d), rel=0.1)
+    assert row.mean_path_length == pytest.approx(sum(d) / len(d), rel=0.1)
+    assert d[int(0.99 * len(d))] <= row.diameter_lower_bound <= d[-1]
+
+
+def test_inbound_weight_is_one_sorted_file(spark, scratch_dir):
+    path = f"{scratch_dir}/weights"
+    found = RT.inbound_weight(spark, data_dir("sf0.01"), path).collect()
+    files = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
+    assert len(files) == 1 and os.path.exists(f"{path}/_SUCCESS") and not [f for f in os.listdir(path) if "parts" in f]
+    with open(f"{path}/{files[0]}") as lines:
+        rows = [tuple(map(int, line.split("\t"))) for line in lines]
+    assert rows == sorted(map(tuple, found)) and len(rows) > 100
