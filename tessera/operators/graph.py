@@ -148,6 +148,7 @@ def pagerank(
     store: Callable[[int, DataFrame], DataFrame] | None = None,
     start: tuple[int, DataFrame] | None = None,
     partitions: int | None = None,
+    block_links: int = 500_000,
 ) -> tuple[DataFrame, float, int]:
     """Fixed-count power iteration ``r'(v) = (1 - d)/N + d * sum r(u)/outdeg(u)`` over ``u -> v``.
 
@@ -158,7 +159,8 @@ def pagerank(
     value ``(1 - d)/N`` (or ``1/N`` before the first round), so a round touches the edges
     and the targets, never the full id range. Parallel edges are folded into a
     multiplicity once, and the folded edges are hash-partitioned by source and persisted,
-    so each round shuffles only the per-target contributions (partially aggregated).
+    so each round shuffles only the per-target contributions (partially aggregated). A source
+    with more than ``block_links`` targets has them dealt into blocks, each with a copy of its rank.
 
     ``store(round, ranks)`` must write a round's ranks to reliable storage and return them
     read back; it cuts the lineage every round and lets an interrupted run resume from
@@ -174,13 +176,16 @@ def pagerank(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     folded = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.count(F.lit(1)).alias("m"))
-    outdeg = folded.groupBy("u").agg(F.sum("m").alias("outdeg"))
+    blocks = F.ceil(F.count("*") / block_links).cast("int").alias("blocks")
+    sources = folded.groupBy("u").agg(F.sum("m").alias("outdeg"), blocks)
     links = (
-        folded.join(outdeg, "u")
-        .select("u", "v", (F.col("m") / F.col("outdeg")).alias("share"))
-        .repartition(parts, "u")
+        folded.join(sources, "u")
+        .select("u", F.pmod(F.hash("v"), F.col("blocks")).alias("block"), "v", (F.col("m") / F.col("outdeg")).alias("share"))
+        .repartition(parts, "u", "block")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    large = materialize(sources.where("blocks > 1").select("u", "blocks"), "large-sources")
+    any_large = not large.isEmpty()
 
     if start is None:
         done, ranks, default = 0, spark.createDataFrame([], "node bigint, score double"), 1.0 / n
@@ -190,7 +195,12 @@ def pagerank(
 
     for k in range(done + 1, iterations + 1):
         r = ranks.select(F.col("node").alias("u"), F.col("score").alias("r"))
-        contrib = links.join(r, "u", "left").select(
+        if any_large:
+            each = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("block")
+            r = r.join(large, "u", "left").select("u", "r", each)
+        else:
+            r = r.withColumn("block", F.lit(0))
+        contrib = links.join(r, ["u", "block"], "left").select(
             "v", (F.coalesce(F.col("r"), F.lit(default)) * F.col("share")).alias("c")
         )
         new = contrib.groupBy(F.col("v").alias("node")).agg(

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
@@ -163,22 +164,32 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed):
 def pca_summary(df: DataFrame, features: Sequence[str], k: int = 10) -> list[tuple[int, float, float]]:
     """Explained-variance ratios and singular values of the first ``k`` principal components.
 
-    The covariance matrix is summed from mean-centred products in one distributed aggregate
-    (``d (d + 1) / 2`` sums), which avoids the cancellation of ``E[xx] - E[x]E[x]`` when
-    features have very different spreads; the ``d x d`` eigenproblem is solved on the
-    driver. Singular values are ``sqrt(lambda * (n - 1))``.
+    Every task multiplies its mean-centred rows into a partial ``d x d`` matrix, and the rows of these matrices are added up
+    in as many groups as there are features. Centring first avoids the cancellation of ``E[xx] - E[x]E[x]`` when
+    features have very different spreads. The eigenproblem is solved on the driver, which gets one matrix of
+    ``d x d`` numbers. Singular values are ``sqrt(lambda * (n - 1))``. Rows with a missing feature are left out.
     """
     feats = list(features)
-    means_row = df.agg(F.count(F.lit(1)), *[F.avg(c) for c in feats]).first()
-    n = means_row[0]
-    means = [float(v) for v in means_row[1:]]
+    whole = df.select(*[F.col(c).cast("double") for c in feats]).dropna()
+    n, *means = whole.agg(F.count(F.lit(1)), *[F.avg(c) for c in feats]).first()
+    centre = np.array([m or 0.0 for m in means])
     d = len(feats)
-    centred = [F.col(c).cast("double") - F.lit(means[i]) for i, c in enumerate(feats)]
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    sums = df.agg(*[F.sum(centred[i] * centred[j]) for i, j in pairs]).first()
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((d, d))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy() for c in batch.columns]) - centre
+            total += x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(range(d), pa.int32()), pa.array([r.tobytes() for r in total], pa.binary())], names=["row", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(r) for r in table["sums"].to_pylist())
+        return pa.table({"row": table["row"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "row int, sums binary"
     cov = np.zeros((d, d))
-    for (i, j), v in zip(pairs, sums):
-        cov[i, j] = cov[j, i] = float(v) / max(n - 1, 1)
+    for row in whole.mapInArrow(multiply, schema).groupBy("row").applyInArrow(add, schema).collect():
+        cov[row["row"]] = np.frombuffer(bytes(row["sums"])) / max(n - 1, 1)
     lam = np.clip(np.linalg.eigvalsh(cov)[::-1], 0.0, None)
     total = float(lam.sum())
     out = []

@@ -7,6 +7,7 @@ The split into training and test rows is a seeded hash of ``reading_id`` (70/30
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tessera.functions.hashing import hash_fold, hash_uniform
 from tessera.operators import models as MD
 from tessera.operators import trees as TR
 from tessera.operators.indexing import dense_index
+from tessera.operators.svm import LinearModel, train_linear_svms
 from tessera.session import ensure_checkpoint_dir, fresh_dir, materialize
 from tessera.sources.tables import read_table
 
@@ -24,6 +26,7 @@ TREE_FEATURES = TR.Features(tuple(FEATURES), ("site",))
 SPLIT_SEED, TRAIN_SHARE = 100, 0.7
 CV_SEED, CV_FOLDS = 7, 4
 GRID_SEED, GRID_FOLDS = 11, 10
+_SVM_MEANS = {"train_accuracy": "train_accuracy", "test_accuracy": "test_accuracy", "fit_seconds": "seconds"}
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,38 +288,35 @@ def _normalized(df: DataFrame) -> DataFrame:
     return MD.l2_normalize(df, FEATURES).select("reading_id", F.col("y").cast("double").alias("label"), "features")
 
 
+def _svm_rows(df: DataFrame, fold: F.Column | str) -> DataFrame:
+    """Normalized readings as the columns that :func:`tessera.operators.svm.train_linear_svms` takes."""
+    fold = F.col(fold) if isinstance(fold, str) else fold
+    return df.select(fold.cast("int").alias("fold"), "label", vector_to_array("features").alias("features"))
+
+
+def _svm_accuracy(spark: SparkSession, data_dir: str, c: float, expand=None) -> DataFrame:
+    """Accuracy on both splits of a model trained on the training rows."""
+    normalized = with_split(_normalized(_readings(spark, data_dir).repartition("reading_id")))
+    rows = _svm_rows(normalized, F.when(F.col("split") == "test", 1).otherwise(0)).persist()
+    model = train_linear_svms(rows, [LinearModel(c, fold=1)], expand)[0]
+    rows.unpersist()
+    return spark.createDataFrame([("train", model.train_accuracy), ("test", model.test_accuracy)], "split string, accuracy double")
+
+
 def svm_linear(spark: SparkSession, data_dir: str, c: float = 0.0001) -> DataFrame:
     """Accuracy on both splits of a linear SVM on L2-normalized readings."""
-    rows = _normalized(with_split(_readings(spark, data_dir)).repartition("reading_id")).select("reading_id", "label", "features")
-    rows = with_split(rows).persist()
-    train = rows.filter(F.col("split") == "train")
-    model = MD.linear_svm(c, train.count()).fit(train)
-    hit = F.avg((F.col("label") == F.col("prediction")).cast("double"))
-    scored = dict(model.transform(rows).groupBy("split").agg(hit).collect())
-    rows.unpersist()
-    acc = [(name, scored.get(name)) for name in ("train", "test")]
-    return spark.createDataFrame(acc, "split string, accuracy double")
+    return _svm_accuracy(spark, data_dir, c)
 
 
-def rbf_map(gamma: float = 1.0 / 24, dim: int = 512, seed: int = 0) -> MD.RandomFourierFeatures:
-    return MD.RandomFourierFeatures(
-        inputCol="features", outputCol="rff", numFeatures=dim, gamma=gamma, inputDim=len(FEATURES), seed=seed
-    )
+def rbf_map(gamma: float = 1.0 / 24, dim: int = 512, seed: int = 0):
+    """Random Fourier features of a matrix of readings, on which a linear model approximates an RBF kernel."""
+    w, b = MD.RandomFourierFeatures(numFeatures=dim, gamma=gamma, inputDim=len(FEATURES), seed=seed).weights()
+    return lambda rows: np.sqrt(2.0 / dim) * np.cos(rows @ w + b)
 
 
 def svm_rbf_approx(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float = 1.0 / 24) -> DataFrame:
     """Accuracy on both splits of an RBF-kernel SVM approximated by random Fourier features."""
-    fmap = rbf_map(gamma)
-    train = fmap.transform(_normalized(_train(spark, data_dir))).persist()
-    test = fmap.transform(_normalized(_test(spark, data_dir)))
-    n = train.count()
-    model = MD.linear_svm(c, n, features_col="rff").fit(train)
-    acc = [
-        (name, MD.accuracy(model.transform(d), "label", "prediction").first()["accuracy"])
-        for name, d in (("train", train), ("test", test))
-    ]
-    train.unpersist()
-    return spark.createDataFrame(acc, "split string, accuracy double")
+    return _svm_accuracy(spark, data_dir, c, rbf_map(gamma))
 
 
 def pca_summary(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -386,17 +386,20 @@ def tuned_forest_scoring(spark: SparkSession, data_dir: str, **grid) -> DataFram
 def svm_grid_search(
     spark: SparkSession, data_dir: str, cs=(0.0001, 0.001, 0.01), kernels=("linear", "rbf"), folds: int = GRID_FOLDS
 ) -> DataFrame:
-    """Cross-validated grid search of SVM penalty and kernel on all L2-normalized readings."""
-    base = stratified_folds(_normalized(_readings(spark, data_dir)), GRID_SEED, folds)
-    fmap = rbf_map()
-    df = fmap.transform(base).select("fold", "label", "features", "rff").persist()
-    settings = [{"c": c, "kernel": k} for c in cs for k in kernels]
+    """Cross-validated grid search of SVM penalty and kernel on all L2-normalized readings.
 
-    def make(s, n):
-        return MD.linear_svm(s["c"], n, features_col="features" if s["kernel"] == "linear" else "rff")
-
-    res = MD.grid_search(df, "fold", settings, make)
-    df.unpersist()
+    All penalties and folds of a kernel are trained in the same passes over the readings, whose time they share equally.
+    """
+    rows = _svm_rows(stratified_folds(_normalized(_readings(spark, data_dir)), GRID_SEED, folds), "fold").persist()
+    res = []
+    for kernel in kernels:
+        models = [LinearModel(c, fold) for c in cs for fold in range(1, folds + 1)]
+        train_linear_svms(rows, models, None if kernel == "linear" else rbf_map())
+        for c in cs:
+            mine = [m for m in models if m.c == c and m.test_accuracy is not None and m.train_accuracy is not None]
+            means = {f"mean_{name}": float(np.mean([getattr(m, of) for m in mine])) for name, of in _SVM_MEANS.items()}
+            res.append({"c": c, "kernel": kernel, **means})
+    rows.unpersist()
     res = _best_flags(res, lambda r: (-r["mean_test_accuracy"], r["c"], r["kernel"] != "linear"))
     return spark.createDataFrame(
         [(r["c"], r["kernel"], r["mean_train_accuracy"], r["mean_test_accuracy"], r["mean_fit_seconds"], r["is_best"]) for r in res],

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as MD
+from tessera.operators.graph import path_metrics
+from tessera.operators.svm import LinearModel, train_linear_svms
 from tessera.operators import trees as TR
 from tessera.plans import eeg as E
 from tessera.session import checkpoint_root
@@ -290,3 +293,74 @@ def test_bagging_keeps_its_trees(spark, tmp_path):
     row = E.forest_oob_error(spark, data_dir("sf0.001"), trees=3, max_depth=2, out_dir=str(tmp_path)).first()
     nodes = spark.read.parquet(f"{tmp_path}/forest_nodes")
     assert {r.tree_id for r in nodes.collect()} == {1, 2, 3} and row.accuracy + row.oob_error == pytest.approx(1)
+
+
+def test_models_trained_together_equal_separate_ones(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 3))
+    y = (x @ [1.0, -2.0, 0.5] + 0.3 + rng.normal(size=400) > 0).astype(float)
+    data = [(int(i % 3), float(y[i]), x[i].tolist()) for i in range(400)]
+    rows = spark.createDataFrame(data, "fold int, label double, features array<double>").persist()
+    models = train_linear_svms(rows, [LinearModel(c, fold) for c in (0.01, 1.0) for fold in (0, 1, 2)])
+
+    def objective(model, weights):
+        used = np.arange(400) % 3 != model.fold
+        gap = 1 - (2 * y[used] - 1) * (x[used] @ weights[:-1] + weights[-1])
+        return 0.5 * weights[:-1] @ weights[:-1] + model.c * np.maximum(gap, 0).sum()
+
+    for model in models:
+        alone = train_linear_svms(rows, [LinearModel(model.c, model.fold)])[0]
+        assert alone.weights == pytest.approx(model.weights, rel=1e-6, abs=1e-8)
+        best = objective(model, model.weights)
+        nearby = [objective(model, model.weights + rng.normal(scale=0.2, size=4)) for _ in range(200)]
+        assert best <= min(nearby) * 1.01
+        right = (x @ model.weights[:-1] + model.weights[-1] > 0) == (y > 0)
+        held = np.arange(400) % 3 == model.fold
+        assert (model.train_accuracy, model.test_accuracy) == pytest.approx((right[~held].mean(), right[held].mean()))
+
+
+def test_kernel_approximation_is_trained_and_scored(spark):
+    found = {r.split: r.accuracy for r in E.svm_rbf_approx(spark, data_dir("sf0.01")).collect()}
+    test = [r.y for r in E._test(spark, data_dir("sf0.01")).select("y").collect()]
+    assert set(found) == {"train", "test"} and found["test"] >= max(np.mean(test), 1 - np.mean(test)) - 0.02
+
+
+def test_pca_of_many_features(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(500, 300)) * np.linspace(1, 1000, 300)
+    names = [f"f{i}" for i in range(300)]
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], ", ".join(f"{n} double" for n in names)).repartition(3)
+    expected = np.linalg.svd(x - x.mean(axis=0), compute_uv=False)[:5]
+    assert [r[2] for r in MD.pca_summary(df, names, 5)] == pytest.approx(list(expected))
+
+
+def test_regression_folds_match_numpy(spark):
+    d = data_dir("sf0.01")
+    table = E._readings(spark, d).select("reading_id", "y", *E.FEATURES).toPandas()
+    fold = [int(4 * int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16) / 2**32) + 1 for i in table["reading_id"]]
+    x, y, fold = np.column_stack((np.ones(len(table)), table[E.FEATURES])), table["y"].to_numpy(float), np.array(fold)
+    for row in E.regression_cv(spark, d).collect():
+        held = fold == row.fold
+        error = y[held] - x[held] @ np.linalg.lstsq(x[~held], y[~held], rcond=None)[0]
+        rse = (error**2).sum() / ((y[held] - y[held].mean()) ** 2).sum()
+        assert (row.rows, row.mae, row.rse) == (held.sum(), pytest.approx(abs(error).mean()), pytest.approx(rse))
+
+
+def test_classifiers_work_after_a_path_search(spark):
+    path_metrics(spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")).collect()
+    d = data_dir("sf0.001")
+    for query in (E.random_forest_classify, E.svm_linear, E.svm_rbf_approx, E.linear_regression_classify, E.feature_importances):
+        assert query(spark, d).count() > 1
+    assert E.forest_grid_search(spark, d, trees=(3,), depths=(2,), folds=2).count() == 1
+
+
+def test_tree_queries_agree(spark):
+    d = data_dir("sf0.001")
+    nodes = E.decision_tree_fit(spark, d).collect()
+    split = E.best_split(spark, d).first()
+    root = min(nodes, key=lambda n: n.node_id)
+    assert split.feature == root.feature
+    routed = {r.reading_id: r for r in E.decision_tree_predict(spark, d).collect()}
+    right = [routed[r.reading_id].prediction == r.y for r in E._test(spark, d).collect()]
+    assert E.tree_test_accuracy(spark, d).first().accuracy == pytest.approx(np.mean(right))
+    assert E.bagged_forest_fit(spark, d, trees=2, max_depth=2).select("tree_id").distinct().count() == 2

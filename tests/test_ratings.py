@@ -224,3 +224,12 @@ def test_inbound_weight_is_one_sorted_file(spark, scratch_dir):
     with open(f"{path}/{files[0]}") as lines:
         rows = [tuple(map(int, line.split("\t"))) for line in lines]
     assert rows == sorted(map(tuple, found)) and len(rows) > 100
+
+
+def test_pagerank_of_a_large_source_in_blocks(spark):
+    edges = [(0, i) for i in range(1, 60)] + [(i, i // 2) for i in range(1, 60)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    for block_links in (10, 1000):
+        ranks, default, n = G.pagerank(df, iterations=4, block_links=block_links)
+        found = {r.node_id: r.score for r in G.expand_ranks(spark, ranks, default, n).collect()}
+        assert [found[i] for i in range(n)] == pytest.approx(_ranks(edges, 4))
