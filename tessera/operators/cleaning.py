@@ -1,4 +1,4 @@
-"""Cleaning reports: blank counts, split columns and name clusters."""
+"""Cleaning reports: blank counts, split columns, name clusters and typing errors."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import fingerprint
+from tessera.session import materialize
+
+#: Names with more characters are looked up by their thirds instead of by shortened spellings,
+#: whose number grows with the square of the length.
+LONG_NAME = 64
 
 
 def blank_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -58,3 +63,62 @@ def cluster_names(df: DataFrame, col: str, count_name: str = "listing_count") ->
         F.count(F.lit(1)).alias("_k"),
     )
     return grouped.filter(F.col("_k") >= 2).select("fingerprint", "spellings", count_name)
+
+
+def _shortened(names: DataFrame) -> DataFrame:
+    """Every spelling of a name with none, one or two characters left out, as ``key, _id``.
+
+    Names at most two edits apart have such a spelling in common.
+    """
+    places = names.withColumn("_i", F.explode(F.sequence(F.lit(0), "_length")))
+    places = places.withColumn("_j", F.explode(F.sequence("_i", "_length"))).where("_i = 0 or _i < _j")
+    left = F.expr("concat(substring(_name, 1, _i - 1), substring(_name, _i + 1, _j - _i - 1), substring(_name, _j + 1))")
+    return places.select(F.xxhash64(left).alias("key"), "_id")
+
+
+def _equal_thirds(names: DataFrame) -> DataFrame:
+    """Pairs of which one name holds a third of the other one, at most two places away from its own.
+
+    Two edits leave one third of the shorter name whole, so names at most two edits apart are found.
+    """
+    part = F.explode(F.sequence(F.lit(0), F.lit(2))).alias("_part")
+    size = F.expr("if(_part = 2, _n - 2 * (_n div 3), _n div 3)").cast("int")
+    first = F.expr("_part * (_n div 3) + 1").cast("int")
+    own = names.select("_id", "_name", F.col("_length").alias("_n"), part)
+    own = own.select("_id", F.xxhash64("_n", "_part", F.substring("_name", first, size)).alias("key"))
+    other = names.select("_id", "_name", F.explode(F.sequence(F.col("_length") - 2, "_length")).alias("_n"))
+    other = other.select("*", part).select("*", F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("_move"))
+    text = F.substring("_name", first + F.col("_move"), size)
+    other = other.where(first + F.col("_move") > 0).select(F.col("_id").alias("_id2"), F.xxhash64("_n", "_part", text).alias("key"))
+    met = own.join(other, "key").where("_id <> _id2")
+    return met.select(F.least("_id", "_id2").alias("_id1"), F.greatest("_id", "_id2").alias("_id2"))
+
+
+def near_names(df: DataFrame, col: str, count_name: str = "listing_count") -> DataFrame:
+    """All pairs of distinct names that one or two edits turn into each other.
+
+    An edit inserts, deletes or replaces one character. Names are compared as they are; null and
+    empty ones are skipped. Instead of comparing all names, those are compared that become equal
+    when up to two characters are left out, or, if they are long, that have a third in common.
+    Output: ``{col}1, {col}2`` (in binary order), ``edits``, and the rows with each name,
+    ``{count_name}1`` and ``{count_name}2``.
+    """
+    names = df.where(F.col(col) != "").groupBy(F.col(col).alias("_name")).agg(F.count("*").alias("_rows"))
+    names = names.withColumns({"_id": F.monotonically_increasing_id(), "_length": F.length("_name")})
+    names = materialize(names, "names")
+    keys = _shortened(names.where(F.col("_length") <= LONG_NAME))
+    short = keys.alias("a").join(keys.alias("b"), F.expr("a.key = b.key and a._id < b._id"))
+    short = short.select(F.col("a._id").alias("_id1"), F.col("b._id").alias("_id2"))
+    long = _equal_thirds(names.where(F.col("_length") > LONG_NAME - 2))
+    pairs = short.unionByName(long).distinct()
+    for i in "12":
+        pairs = pairs.join(names.select(*[F.col(c).alias(c + i) for c in ("_id", "_name", "_rows")]), f"_id{i}")
+    edits = F.levenshtein("_name1", "_name2", 2)
+    found = pairs.withColumn("edits", edits).where("edits > 0")
+    swap = F.col("_name1") > F.col("_name2")
+
+    def ordered(c: str, out: str) -> list:
+        a, b = F.col(f"{c}1"), F.col(f"{c}2")
+        return [F.when(swap, b).otherwise(a).alias(f"{out}1"), F.when(swap, a).otherwise(b).alias(f"{out}2")]
+
+    return found.select(*ordered("_name", col), "edits", *ordered("_rows", count_name))

@@ -77,6 +77,21 @@ def cooccurrence_pairs(
     return pairs.select(F.col("_item").alias(item), "id1", "name1", "id2", "name2")
 
 
+def possible_partners(
+    credits: DataFrame, min_count: int, item: str = "movie_id", member: str = "cast_id", weight: str = "_w"
+) -> DataFrame:
+    """Credits of members who may share ``min_count`` items with somebody, repeated credits multiplying.
+
+    In one item, a pair counts at most the member's credits times the most credits that any member
+    has there. Members whose sum of these bounds is too small are in no pair that counts.
+    """
+    own = credits.groupBy(item, member).agg(F.sum(weight).alias("_own"))
+    most = own.groupBy(F.col(item).alias("_item")).agg(F.max("_own").alias("_most"))
+    bound = own.join(most, own[item] == F.col("_item")).groupBy(F.col(member).alias("_member"))
+    enough = bound.agg(F.sum(F.col("_own") * F.col("_most")).alias("_bound")).where(F.col("_bound") >= min_count)
+    return credits.join(enough, credits[member].eqNullSafe(F.col("_member")), "left_semi")
+
+
 def good_collaboration(
     members: DataFrame,
     items: DataFrame,
@@ -93,8 +108,9 @@ def good_collaboration(
 
     Repeated credit rows are first folded into a multiplicity, so the self-join pairs
     distinct credits and a pair's weight is the product of the two multiplicities; the
-    result equals pairing every raw row. Scores are attached before the self-join, and both
-    sides of the self-join read the same scored credits, shuffled once by item.
+    result equals pairing every raw row. Members who cannot share enough items with anybody are
+    left out first, so a huge cast of people with few credits makes no pairs. Scores are attached
+    before the self-join, and both sides of it read the same scored credits.
     Output: ``cast_member_id1, cast_member_id2, movie_count, average_movie_score``.
     """
     credits = (
@@ -108,6 +124,7 @@ def good_collaboration(
     # Read from a written table, both sides of the self-join are plain shuffles, whose large
     # partitions (a movie with very many credits) adaptive execution can split.
     scored = materialize(scored, "scored_credits")
+    scored = materialize(possible_partners(scored, min_count, item, member), "partners")
     a, b = scored.alias("a"), scored.alias("b")
     pairs = a.join(b, (F.col(f"a.{item}") == F.col(f"b.{item}")) & (F.col(f"a.{name}") < F.col(f"b.{name}")), "inner")
     pairs = pairs.select(

@@ -359,30 +359,36 @@ def oob_vote(
     """Majority vote of the trees whose sample holds no row with the same feature values.
 
     A row seen by every tree is voted on by all trees; ties go to the lowest label.
-    Identical rows are folded into a multiplicity first; each distinct row is then paired
-    with the ``trees`` tree ids (a fixed factor) and routed through its tree.
+    Rows with equal features are folded into one, which knows how many of them have each label
+    and, as bits, which trees have seen one of them. It is then routed through every tree.
     Output: ``accuracy, oob_error``.
     """
     fcols = list(feats.numeric + feats.categorical)
-    key = F.struct(*[F.col(c) for c in fcols]).alias("_key")
-    inbag = samples.join(df.select(id_col, key).distinct(), id_col).select("tree_id", "_key").distinct()
-    rows = df.groupBy(id_col, *fcols, label).agg(F.count(F.lit(1)).alias("_m"))
-    per_tree = rows.withColumn("tree_id", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("_key", key)
+    words = [f"_seen{i}" for i in range((trees + 62) // 63)]
+    bit = "cast((tree_id - 1) % 63 as int)"
+    seen = samples.groupBy(id_col).agg(*[
+        F.expr(f"bit_or(if((tree_id - 1) div 63 = {i}, shiftleft(1L, {bit}), 0L))").alias(w) for i, w in enumerate(words)
+    ])
+    rows = df.select(id_col, *fcols, F.col(label).alias("_y")).join(seen, id_col, "left").groupBy(*fcols).agg(
+        F.count("*").alias("_m"), F.count_if(F.col("_y") != 0).alias("_m1"),
+        *[F.coalesce(F.bit_or(w), F.lit(0)).alias(w) for w in words],
+    )
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "distinct_rows")
+    per_tree = rows.withColumn("tree_id", F.explode(F.sequence(F.lit(1), F.lit(trees))))
     voted = predict_leaves(per_tree, nodes, feats, max_depth, "_vote")
-    oob = voted.join(inbag, ["tree_id", "_key"], "left_anti").select(id_col, "_key", F.lit(True).alias("_oob"), "tree_id")
-    flagged = voted.join(oob, [id_col, "_key", "tree_id"], "left")
-    per_row = flagged.groupBy(id_col, "_key", F.col(label).alias("_y"), "_m").agg(
-        F.count_if(F.col("_oob").isNotNull()).alias("_k"),
-        F.count_if(F.col("_oob").isNotNull() & (F.col("_vote") != 0)).alias("_ones"),
+    word = f"get(array({', '.join(words)}), cast((tree_id - 1) div 63 as int))"
+    voted = voted.withColumn("_oob", F.expr(f"(shiftright({word}, {bit}) & 1) = 0"))
+    per_row = voted.groupBy("_row").agg(
+        F.max("_m").alias("_m"), F.max("_m1").alias("_m1"),
+        F.count_if("_oob").alias("_k"),
+        F.count_if(F.col("_oob") & (F.col("_vote") != 0)).alias("_ones"),
         F.count(F.lit(1)).alias("_k_all"),
         F.count_if(F.col("_vote") != 0).alias("_ones_all"),
     )
     use_all = F.col("_k") == 0
     k = F.when(use_all, F.col("_k_all")).otherwise(F.col("_k"))
     ones = F.when(use_all, F.col("_ones_all")).otherwise(F.col("_ones"))
-    vote = F.when(ones * 2 > k, F.lit(1)).otherwise(F.lit(0))
-    truth = F.when(F.col("_y") != 0, F.lit(1)).otherwise(F.lit(0))
-    correct = F.when(vote == truth, F.col("_m")).otherwise(F.lit(0))
+    correct = F.when(ones * 2 > k, F.col("_m1")).otherwise(F.col("_m") - F.col("_m1"))
     acc = per_row.agg((F.sum(correct) / F.sum("_m")).alias("accuracy"))
     return acc.select("accuracy", (F.lit(1.0) - F.col("accuracy")).alias("oob_error"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.cleaning import fill_null, fingerprint, keyword_flag, threshold_flag
-from tessera.operators.cleaning import blank_counts, cluster_names, split_column
+from tessera.operators.cleaning import blank_counts, cluster_names, near_names, split_column
 from tessera.session import fresh_dir
 from tessera.sources.delimited import csv_scan_typed, delimited_sink
 from tessera.sources.tables import read_table
@@ -68,6 +68,11 @@ def brand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_names(_listings(spark, data_dir).select("brand"), "brand")
 
 
+def listing_name_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that are probably typing errors of each other: all pairs one or two edits apart."""
+    return near_names(_listings(spark, data_dir).select("name"), "name")
+
+
 def brand_fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing brands replaced by 'Unbranded'."""
     return _listings(spark, data_dir).select("listing_id", fill_null(F.col("brand"), DEFAULT_BRAND).alias("brand"))

@@ -8,17 +8,20 @@ partial aggregation of every per-node total absorbs before the shuffle.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators.components import connected_components
+from tessera.operators.indexing import dense_index
 from tessera.operators.relational import distinct_rows, outer_merge
 from tessera.session import (
     attempt_dir, ensure_checkpoint_dir, files_fingerprint, fresh_dir, glob_paths, materialize, stable_dir,
 )
 from tessera.sources.delimited import delimited_sink, tsv_scan
+from tessera.sources.edges import edge_list_scan
 from tessera.sources.tables import read_table
 
 
@@ -360,3 +363,33 @@ SELECT node, coalesce(k, 0) AS neighbours, coalesce(n, 0) AS triangles,
 FROM (SELECT src AS node FROM rating_edges UNION SELECT dst FROM rating_edges) v
 LEFT JOIN d USING (node) LEFT JOIN c USING (node)
 """
+
+
+# --------------------------------------------------------------------------- packed graphs
+
+
+def convert_edge_list(spark: SparkSession, edge_list: str, graph_dir: str) -> DataFrame:
+    """Turn text files of ``src dst`` lines into the packed graph ``graph_dir``; returns its edges.
+
+    The graph has three parts: ``edges`` (``position, src, dst``, sorted by source and target, every
+    line once), ``degrees`` (the out-degree of every id from 0 to the largest one) and ``manifest``
+    (edge and node counts, largest id, mean degree). Each conversion writes a new version, which
+    counts once its manifest is there, so a stopped one leaves the earlier graph in place.
+    """
+    version = f"{graph_dir.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    lines = edge_list_scan(spark, edge_list).withColumn("edge", F.struct("src", "dst"))
+    numbered = dense_index(lines, "edge", "position").select("position", "src", "dst")
+    numbered.repartitionByRange("position").sortWithinPartitions("position").write.parquet(f"{version}/edges")
+    edges = spark.read.parquet(f"{version}/edges")
+    G.out_degree_index(edges).write.parquet(f"{version}/degrees")
+    G.graph_summary(edges).write.parquet(f"{version}/manifest")
+    return edges
+
+
+def packed_graph(spark: SparkSession, graph_dir: str) -> dict[str, DataFrame]:
+    """The parts ``edges``, ``degrees`` and ``manifest`` of the last graph converted into ``graph_dir``."""
+    done = glob_paths(spark, f"{graph_dir.rstrip('/')}/version-*/manifest/_SUCCESS")
+    if not done:
+        raise FileNotFoundError(f"no packed graph in {graph_dir}")
+    version = done[-1].rsplit("/", 2)[0]
+    return {part: spark.read.parquet(f"{version}/{part}") for part in ("edges", "degrees", "manifest")}

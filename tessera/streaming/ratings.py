@@ -11,7 +11,7 @@ from tessera.streaming.incremental import incremental
 RATING_SCHEMA = "src bigint, dst bigint, weight int, rated_at timestamp"
 
 
-def inbound_weight_stream(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def inbound_weight_stream(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Incoming weight per user, kept current as rating files arrive.
 
     No time window applies: every row counts whenever it arrives, late or not. After all
@@ -25,7 +25,7 @@ def inbound_weight_stream(spark: SparkSession, source: str, state_dir: str, file
 
 
 def weighted_degree_stream(
-    spark: SparkSession, source: str, state_dir: str, min_weight: int = 5, files_per_batch: int = 1
+    spark: SparkSession, source: str, state_dir: str, min_weight: int = 5, files_per_batch: int | None = None
 ) -> DataFrame:
     """Weighted degrees over distinct strong ratings, kept current as rating files arrive.
 

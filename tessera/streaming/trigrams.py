@@ -13,7 +13,7 @@ TRIGRAM_SCHEMA = "trigram string, year int, occurrences bigint, books bigint"
 
 def trigram_stream_top_ratio(
     spark: SparkSession, source: str, state_dir: str, min_occurrences: int = 400, min_books: int = 15,
-    k: int = 20, files_per_batch: int = 1,
+    k: int = 20, files_per_batch: int | None = None,
 ) -> DataFrame:
     """The ``k`` trigrams with the most occurrences per book, kept current as files arrive.
 

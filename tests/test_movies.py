@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tessera.operators import relational as R
 from tessera.plans import movies as M
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -68,3 +71,16 @@ def test_cleaned_credits_keep_unknown_movies_aside(spark, small_catalog, scratch
     rows = sorted(map(tuple, M.movie_cast_cleanup(spark, small_catalog, scratch_dir).collect()))
     assert rows == [(1, 10, "Ann"), (1, 11, "Bo"), (1, 12, "Ann"), (2, 10, "Ann"), (2, 11, "Bo"), (2, 13, None), (3, 10, "Ann"), (3, 11, "Bo"), (4, 10, "Ann")]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/unknown_movies").collect()] == [(9, 11, "BO")]
+
+
+def test_a_huge_cast_of_people_with_few_credits_makes_no_pairs(spark):
+    # Made-up credits: one movie with 500 people, of whom three also share others; one credit is repeated.
+    credits = [(1, i, f"p{i:03d}") for i in range(500)] + [(m, i, f"p{i:03d}") for m in (2, 3) for i in (7, 8)]
+    credits += [(4, 9, "p009"), (4, 9, "p009"), (4, 10, "p010"), (4, 10, "p010"), (5, None, "q"), (5, 11, None)]
+    members = spark.createDataFrame(credits, "movie_id long, cast_id long, cast_name string")
+    movies = spark.createDataFrame([(m, 50 + m) for m in range(1, 6)], "id long, score long")
+    got = sorted(tuple(r) for r in R.good_collaboration(members, movies).collect())
+    assert got == [(7, 8, 3, 52.0), (9, 10, 5, (51 + 4 * 54) / 5)]
+    counted = members.groupBy("movie_id", "cast_id", "cast_name").agg(F.count("*").alias("_w"))
+    left = {r.cast_id for r in R.possible_partners(counted, 3).collect()}
+    assert left == {7, 8, 9, 10}

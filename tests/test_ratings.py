@@ -4,6 +4,7 @@ import os
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.plans import ratings as RT
@@ -233,3 +234,35 @@ def test_pagerank_of_a_large_source_in_blocks(spark):
         ranks, default, n = G.pagerank(df, iterations=4, block_links=block_links)
         found = {r.node_id: r.score for r in G.expand_ranks(spark, ranks, default, n).collect()}
         assert [found[i] for i in range(n)] == pytest.approx(_ranks(edges, 4))
+
+
+def test_edge_list_becomes_a_packed_graph(spark, tmp_path):
+    # A made-up list: numbers sort as numbers, repeated lines and self-links stay.
+    lines = tmp_path / "edges.txt"
+    lines.write_text("# src dst\n10 1\n9 2\n\n9 10\n9 2\n3 3\n")
+    graph = str(tmp_path / "graph")
+    edges = RT.convert_edge_list(spark, str(lines), graph)
+    want = [(3, 3), (9, 2), (9, 2), (9, 10), (10, 1)]
+    assert sorted(tuple(r) for r in edges.collect()) == [(i, *e) for i, e in enumerate(want)]
+    parts = RT.packed_graph(spark, graph)
+    degrees = {r.node_id: r.out_degree for r in parts["degrees"].collect()}
+    assert degrees == {i: {3: 1, 9: 3, 10: 1}.get(i, 0) for i in range(11)}
+    manifest = parts["manifest"].first()
+    assert (manifest.edge_count, manifest.node_count, manifest.max_node) == (5, 5, 10)
+
+    lines.write_text("1 2\n")  # converting again replaces the graph
+    RT.convert_edge_list(spark, str(lines), graph)
+    assert [tuple(r) for r in RT.packed_graph(spark, graph)["edges"].collect()] == [(0, 1, 2)]
+    lines.write_text("1 2 3\n")  # and a failed conversion leaves it as it was
+    with pytest.raises(Exception, match="malformed edge line"):
+        RT.convert_edge_list(spark, str(lines), graph)
+    assert RT.packed_graph(spark, graph)["edges"].count() == 1
+
+
+def test_pagerank_of_a_packed_graph(spark, tmp_path):
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/rating_edges.parquet").select("src", "dst")
+    table.select(F.concat_ws(" ", "src", "dst")).write.text(str(tmp_path / "list"))
+    edges = RT.convert_edge_list(spark, str(tmp_path / "list"), str(tmp_path / "graph"))
+    got = {r[0]: r[1] for r in G.pagerank(edges, iterations=3)[0].collect()}
+    want = {r[0]: r[1] for r in G.pagerank(table, iterations=3)[0].collect()}
+    assert got == pytest.approx(want)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.plans import trigrams as TG
+from tessera.session import glob_paths
+from tessera.streaming.incremental import latest, read_stream, run_updates
 from tessera.streaming.ratings import inbound_weight_stream, weighted_degree_stream
 from tessera.streaming.trigrams import trigram_stream_top_ratio
 from tests.helpers import data_dir
@@ -54,3 +56,20 @@ def test_trigram_stream_matches_batch(spark, tmp_path):
     got = trigram_stream_top_ratio(spark, src, state).collect()
     want = TG.top_trigram_ratios(tri).collect()
     assert [(r.trigram, r.ratio) for r in got] == [(r.trigram, r.ratio) for r in want]
+
+
+def test_whole_results_replace_old_updates(spark, tmp_path):
+    src, state = str(tmp_path / "in"), str(tmp_path / "state")
+    want: dict[int, int] = {}
+    for i in range(5):
+        rows = [(1, 1, 1), (2, 10 + i, i)]
+        for _, dst, weight in rows:
+            want[dst] = want.get(dst, 0) + weight
+        spark.createDataFrame(rows, "src long, dst long, weight int").coalesce(1).write.mode("append").parquet(src)
+        stream = G.inbound_weight(read_stream(spark, src, "src long, dst long, weight int"))
+        run_updates(stream, state, "compacted", ["node"], ["weight"], compact_every=2)
+        assert {r.node: r.weight for r in latest(spark, state, ["node"], ["weight"]).collect()} == want
+    assert len(glob_paths(spark, f"{state}/totals/*/*/_SUCCESS")) >= 2
+    # Updates before the last whole result are not read any more.
+    files = latest(spark, state, ["node"], ["weight"]).inputFiles()
+    assert any("/totals/" in f for f in files)
