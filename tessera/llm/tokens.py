@@ -25,6 +25,9 @@ _PIECE = re.compile(f"[{_WS}]*'?[^\\W_]+|[{_WS}]*(?:[^\\w{_WS}]|_)+|[{_WS}]+")
 #: Two white-space characters side by side, whose split into pre-tokens depends on what follows.
 _WS_RUN = re.compile(f"[{_WS}]{{2}}")
 
+#: What a text must hold to have such a run. These are found much faster than the run itself.
+_RARE = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if re.match(f"[{_WS}]", chr(c)) and chr(c) not in " \n")]
+
 #: Pieces remembered since the last change of generation (about 200 bytes each). What was used in one
 #: generation is remembered through the next.
 MEMO_PIECES = 250_000
@@ -56,11 +59,14 @@ class PieceEncoder(dict):
         self._model = self._tokenizer.model
         self._special = [t["content"] for t in content.get("added_tokens", [])]
         self._table = _byte_characters()
+        self._packed = [struct.pack("<I", i) for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
         self._pieces: dict[str, bytes] = {}
         self._older_pieces: dict[str, bytes] = {}
         self._older_words: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
+        if piece[0] == " " and piece[1:].isalpha():
+            return self[piece[1:]]
         found = self._pieces.get(piece)
         if found is None:
             found = self._older_pieces.get(piece) or self._encode_piece(piece)
@@ -70,18 +76,26 @@ class PieceEncoder(dict):
         return found
 
     def _encode_piece(self, piece: str) -> bytes:
-        if (piece[1:] if piece[0] == " " else piece).isalpha():  # one pre-token
-            written = piece.encode().decode("latin-1").translate(self._table)
-            ids = [t.id for t in self._model.tokenize(written)]
-        else:
-            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece.isalpha():
+            return self._encode_letters(piece)
+        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _encode_letters(self, letters: str) -> bytes:
+        """The ids of one pre-token: letters, perhaps with a space before them."""
+        written = letters.encode().decode("latin-1").translate(self._table)
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(written)])
+
     def __missing__(self, word: str) -> bytes:
         found = self._older_words.get(word)
         if found is None:
-            text = word if word[:1] in (" ", "\n") else " " + word
-            found = b"".join(map(self._piece, _PIECE.findall(text)))
+            if word.isalpha():
+                found = self._encode_letters(" " + word)
+            elif word[:-1].isalpha():  # the sign after a run of letters begins a new pre-token
+                found = self[word[:-1]] + self._piece(word[-1])
+            else:
+                text = word if word[:1] in (" ", "\n") else " " + word
+                found = b"".join(map(self._piece, _PIECE.findall(text)))
         if len(self) >= MEMO_PIECES:
             self._older_words = dict(self)
             self.clear()
@@ -93,7 +107,7 @@ class PieceEncoder(dict):
         if any(s in text for s in self._special):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        if _WS_RUN.search(text):
+        if any(map(text.__contains__, _RARE)) and _WS_RUN.search(text):
             return b"".join(map(self._piece, _PIECE.findall(text)))
         first, *words = text.replace("\n", " \n").split(" ")
         start = b"".join(map(self._piece, _PIECE.findall(first)))
