@@ -5,7 +5,7 @@ its first bytes, second bytes and so on, or its lowest bits, next bits and so on
 is compressed on its own, so the high planes, which are nearly constant, take almost no room.
 
 A file holds, in this order: the compressed planes of all blocks, one after the other; the
-compressed index (plane sizes, document ids, document lengths); a fixed-size tail with the
+compressed index (plane sizes, document ids, which documents have one, document lengths); a fixed-size tail with the
 counts needed to read the index. Blocks can therefore be found without reading others.
 """
 
@@ -27,10 +27,13 @@ from tessera.llm.tokens import broadcast_file, shared_encoder
 from tessera.llm.stores import open_store
 from tessera.session import materialize
 
-MAGIC = b"TSRTOK1\n"
+MAGIC = b"TSRTOK2\n"
 
-#: Documents, blocks, ids in a block, planes in a block, bytes of each of three index parts, magic.
-_TAIL = struct.Struct("<QQIIQQQ8s")
+#: Documents, blocks, ids in a block, planes in a block, bytes of each of four index parts, magic.
+_TAIL = struct.Struct("<QQIIQQQQ8s")
+
+#: Types of the index parts.
+_INDEX = ("<u4", "<i8", "u1", "<u8")
 
 BLOCK_IDS = 1 << 16
 
@@ -63,10 +66,10 @@ class TokenFileWriter:
         self._held = bytearray()
         self._sizes: list[int] = []
         self._blocks = 0
-        self._doc_ids: list[int] = []
+        self._doc_ids: list[int | None] = []
         self._lengths: list[int] = []
 
-    def add(self, doc_id: int, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         """Append a document, whose ids are little-endian unsigned 32-bit integers."""
         self._doc_ids.append(doc_id)
         self._lengths.append(len(ids) // 4)
@@ -86,10 +89,9 @@ class TokenFileWriter:
     def close(self) -> None:
         if self._held:
             self._write_block(bytes(self._held))
-        parts = [
-            self._zstd.compress(np.array(values, kind).tobytes())
-            for values, kind in ((self._sizes, "<u4"), (self._doc_ids, "<i8"), (self._lengths, "<u8"))
-        ]
+        named = [i is not None for i in self._doc_ids]
+        index = (self._sizes, [i or 0 for i in self._doc_ids], named, self._lengths)
+        parts = [self._zstd.compress(np.array(values, kind).tobytes()) for values, kind in zip(index, _INDEX)]
         for part in parts:
             self._out.write(part)
         planes = 32 if self._bits else 4
@@ -97,7 +99,7 @@ class TokenFileWriter:
         self._out.write(_TAIL.pack(*counts))
 
 
-def read_documents(source: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+def read_documents(source: pa.NativeFile) -> Iterator[tuple[int | None, bytes]]:
     """Each document's id and token ids, in file order; one block is decoded at a time."""
     size = source.size()
     source.seek(size - _TAIL.size)
@@ -106,12 +108,11 @@ def read_documents(source: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
         raise ValueError("not a token file")
     unpack = zstandard.ZstdDecompressor().decompress
     source.seek(size - _TAIL.size - sum(index))
-    kinds = ("<u4", "<i8", "<u8")
-    sizes, doc_ids, lengths = (np.frombuffer(unpack(source.read(n)), k) for n, k in zip(index, kinds))
+    sizes, doc_ids, named, lengths = (np.frombuffer(unpack(source.read(n)), k) for n, k in zip(index, _INDEX))
     total = int(lengths.sum())
     source.seek(0)
     held, at, block = bytearray(), 0, 0
-    for doc_id, length in zip(doc_ids.tolist(), lengths.tolist()):
+    for doc_id, known, length in zip(doc_ids.tolist(), named.tolist(), lengths.tolist()):
         while len(held) - at < 4 * length:
             count = min(block_ids, total - block * block_ids)
             rows = [
@@ -122,7 +123,7 @@ def read_documents(source: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
             at = 0
             held += from_planes(np.stack(rows), count).tobytes()
             block += 1
-        yield doc_id, bytes(held[at : at + 4 * length])
+        yield doc_id if known else None, bytes(held[at : at + 4 * length])
         at += 4 * length
 
 
@@ -142,7 +143,7 @@ def write_token_files(
     the run that counted is listed. ``folder`` is a URI that every task can write to.
 
     ``end_id`` closes every document; null and empty texts hold nothing else. Repeated rows
-    are all written. Rows without an id are left out, as a file could not name them.
+    are all written. Rows without an id come last and keep their null id.
     """
     spark = docs.sparkSession
     spec = broadcast_file(spark, tokenizer_path)
@@ -171,11 +172,16 @@ def write_token_files(
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     # The second key deals many rows with one id over several files.
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = chosen.where("doc_id is not null").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    ordered = chosen.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(ordered.mapInArrow(run, schema), "token-files")
 
 
+def _columns(rows: list[tuple]) -> list[pa.Array]:
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+
+
 def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """The documents of the listed files: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
@@ -198,10 +204,10 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
                         at += len(ids) // 4
                         held += len(ids)
                         if held >= _BATCH_BYTES:
-                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                            yield pa.RecordBatch.from_arrays(_columns(rows), names=names)
                             rows, held = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                    yield pa.RecordBatch.from_arrays(_columns(rows), names=names)
 
     table = spark.createDataFrame(listed, "path string, start long").repartition(max(1, len(listed)))
     return table.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

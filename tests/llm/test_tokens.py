@@ -132,6 +132,7 @@ def test_planes_round_trip(bits, count):
 def test_file_round_trip_over_block_borders(bits):
     rng = np.random.default_rng(5)
     docs = [(i * 7 - 20, rng.integers(0, 50_000, n, dtype=np.uint32).tobytes()) for i, n in enumerate([0, 3, 64, 1, 500, 0, 129])]
+    docs.append((None, docs[1][1]))
     out = io.BytesIO()
     writer = token_files.TokenFileWriter(out, bits, block_ids=64)
     for doc_id, ids in docs:
@@ -146,10 +147,11 @@ def test_stored_ids_follow_document_order(spark, library):
     folder = fresh_dir(spark, "token-test")
     files = token_files.write_token_files(docs, folder, BYTE_BPE)
     rows = sorted(token_files.read_token_files(spark, folder, files).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in rows] == sorted([*range(len(TEXTS)), 12])
+    assert [r.doc_id for r in rows] == [*sorted([*range(len(TEXTS)), 12]), None]
     start = 0
     for row in rows:
-        ids = [*library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids, 2]
+        text = "no id" if row.doc_id is None else TEXTS[row.doc_id]
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens, row.ids) == (start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
 
