@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tessera.llm import token_files
+from tessera.llm import token_files, tokens
 from tessera.llm.packing import balance, pack, pack_documents
 from tessera.llm.token_counts import token_counts
 from tessera.llm.tokens import PieceEncoder
@@ -160,3 +160,17 @@ def test_token_files_of_no_documents(spark):
     folder = fresh_dir(spark, "token-test")
     files = token_files.write_token_files(spark.createDataFrame([], SCHEMA), folder, BYTE_BPE)
     assert token_files.read_token_files(spark, folder, files).collect() == []
+
+
+def test_encoder_equals_the_library_while_it_forgets(library, monkeypatch):
+    # Made-up texts of odd characters; the small cache changes generations all the time.
+    monkeypatch.setattr(tokens, "MEMO_PIECES", 50)
+    with open(BYTE_BPE, encoding="utf-8") as f:
+        encoder = tokens.PieceEncoder(f.read())
+    rng = random.Random(3)
+    bits = ["the", "don", "'", "s", "'ll", "_", ",", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "é", "e\u0301"]
+    bits += ["中文", "12", "\u2177", "😀", "\u200d", "\x1c", "\x85", "\x00"]
+    for _ in range(5000):
+        text = "".join(rng.choices(bits, k=rng.randrange(12)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), repr(text)
