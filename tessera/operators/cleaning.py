@@ -104,6 +104,9 @@ def near_names(df: DataFrame, col: str, count_name: str = "listing_count") -> Da
     ``{count_name}1`` and ``{count_name}2``.
     """
     names = df.where(F.col(col) != "").groupBy(F.col(col).alias("_name")).agg(F.count("*").alias("_rows"))
+    # A small table of names becomes a large one of spellings, so all tasks get a part of it. Ids are
+    # given by the tasks that write the table: a task that is run again cannot give an id twice.
+    names = names.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_name")
     names = names.withColumns({"_id": F.monotonically_increasing_id(), "_length": F.length("_name")})
     names = materialize(names, "names")
     keys = _shortened(names.where(F.col("_length") <= LONG_NAME))
