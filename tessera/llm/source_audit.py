@@ -94,14 +94,16 @@ def _merge_runs(min_docs: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
+            if not len(batch):
+                continue
             rows = pa.Table.from_batches([batch])
+            final = rows.slice(len(rows) - 1).to_pylist()[0]
             rows = rows if rest is None else pa.concat_tables([rest, rows])
+            # The sums do not keep the order of the rows.
             sums = rows.group_by(["lang", "term", "source"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
             rows = sums.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select(["lang", "term", "source", "n", "docs"])
-            if not len(rows):
-                continue
             # The last term may go on in the next batch.
-            last = pc.and_(pc.equal(rows["lang"], rows["lang"][-1]), pc.equal(rows["term"], rows["term"][-1]))
+            last = pc.and_(pc.equal(rows["lang"], final["lang"]), pc.equal(rows["term"], final["term"]))
             rest = rows.filter(last)
             yield from frequencies(rows.filter(pc.invert(last))).to_batches()
         if rest is not None:
@@ -189,7 +191,7 @@ def _all_corrections(frequencies: DataFrame, groups: DataFrame, pass_sources: in
         for b, first, _ in blocks[i : i + 1] if whole else blocks[i:]:
             if whole and i or first > last:  # numbers go by language: no pair lies in both blocks
                 continue
-            inside = F.col("number").between(0, 2 * half - 1) if whole else F.floor(F.col("number") / half).isin(a, b)
+            inside = F.floor(F.col("number") / half).isin([block for block, *_ in blocks]) if whole else F.floor(F.col("number") / half).isin(a, b)
             roster = groups.where(inside).select("number", "lang", "source", "total").collect()
             part = _corrections(frequencies, [tuple(r) for r in roster])
             if not whole and a != b:

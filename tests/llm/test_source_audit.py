@@ -67,6 +67,14 @@ def test_equals_brute_force(spark, monkeypatch, pass_sources):
     assert sorted(map(tuple, found)) == divergence_by_hand(rows, 4, 3)
 
 
+def test_languages_without_kept_terms_lie_between_others(spark):
+    """Made-up texts: the sources of the middle language fill a block of their own."""
+    rows = [(text, lang, s, None, None, None) for lang, text in (("a", "x y y"), ("b", ""), ("c", "z w w")) for s in "pq" for _ in range(3)]
+    rows += [("x", "a", "p", None, None, None), ("z", "c", "q", None, None, None)]
+    found = source_divergence(spark.createDataFrame(rows, SCHEMA), min_docs=2, pass_sources=4).collect()
+    assert sorted(map(tuple, found)) == divergence_by_hand(rows, 2, 10)
+
+
 def test_runs_of_a_full_memory_are_merged(spark, monkeypatch):
     runs = []
     monkeypatch.setattr(source_audit, "BLOCK_POSTINGS", 10)
@@ -90,6 +98,17 @@ def test_runs_of_a_full_memory_are_merged(spark, monkeypatch):
     assert {(t["lang"], t["term"]): dict(zip(t["sources"], t["counts"])) for t in terms} == {k: dict(v) for k, v in wanted.items() if docs[k] >= 2}
 
 
+def test_terms_that_go_on_in_the_next_batch_are_added_up():
+    import pyarrow as pa
+
+    names = sorted(f"term{i}" for i in range(3000))
+    rows = [{"lang": "en", "term": t, "source": s, "n": 2, "docs": 1} for t in names for s in ("a", "b", "a")]
+    batches = pa.Table.from_pylist(rows).to_batches(1000)
+    found = [t for part in source_audit._merge_runs(3)(iter(batches)) for t in part.to_pylist()]
+    assert sorted(t["term"] for t in found) == names
+    assert all(dict(zip(t["sources"], t["counts"])) == {"a": 4, "b": 2} for t in found)
+
+
 def test_shares_are_exact():
     import numpy as np
 
