@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hash_fold, hash_uniform
 from tessera.operators import models as MD
 from tessera.operators import trees as TR
+from tessera.operators.forests import score_forests
 from tessera.operators.indexing import dense_index
 from tessera.operators.svm import LinearModel, train_linear_svms
 from tessera.session import ensure_checkpoint_dir, fresh_dir, materialize
@@ -347,15 +348,18 @@ def _best_flags(results: list[dict], order) -> list[dict]:
 def forest_grid_search(
     spark: SparkSession, data_dir: str, trees=(100, 125, 150), depths=(2, 4, 6), folds: int = GRID_FOLDS
 ) -> DataFrame:
-    """Cross-validated grid search of forest size and depth on the training rows."""
+    """Cross-validated grid search of forest size and depth on the training rows.
+
+    The forests of all settings and folds grow in the same passes over the readings, whose time they share. Bootstrap
+    samples draw copies of a reading together.
+    """
     df = stratified_folds(_ml_frame(_train(spark, data_dir)), GRID_SEED, folds)
-    df = df.select("fold", "features", "label").persist()
-    settings = [{"num_trees": t, "max_depth": d} for t in trees for d in depths]
-    res = MD.grid_search(df, "fold", settings, lambda s, n: MD.random_forest(s["num_trees"], s["max_depth"], 0))
+    df = df.select("fold", "label", F.xxhash64("reading_id").alias("key"), vector_to_array("features").alias("features")).persist()
+    found = score_forests(df, [(t, d) for t in trees for d in depths])
     df.unpersist()
-    res = _best_flags(res, lambda r: (-r["mean_test_accuracy"], r["max_depth"], r["num_trees"]))
+    best = min(found, key=lambda r: (-r.test_accuracy, r.max_depth, r.num_trees), default=None)
     return spark.createDataFrame(
-        [(r["num_trees"], r["max_depth"], r["mean_test_accuracy"], r["mean_train_accuracy"], r["mean_fit_seconds"], r["is_best"]) for r in res],
+        [(r.num_trees, r.max_depth, r.test_accuracy, r.train_accuracy, r.fit_seconds, r is best) for r in found],
         "num_trees int, max_depth int, mean_test_accuracy double, mean_train_accuracy double, "
         "mean_fit_seconds double, is_best boolean",
     )

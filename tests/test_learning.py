@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import models as MD
 from tessera.operators.graph import path_metrics
+from tessera.operators.forests import score_forests
 from tessera.operators.svm import LinearModel, train_linear_svms
 from tessera.operators import trees as TR
 from tessera.plans import eeg as E
@@ -252,6 +253,26 @@ def test_grid_search_flags_one_best(spark):
         assert 0 <= r.mean_test_accuracy <= 1 and r.mean_fit_seconds > 0
 
 
+def test_forests_of_a_grid_grow_in_the_same_passes(spark):
+    def search(**grid):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        rows = E.forest_grid_search(spark, data_dir("sf0.001"), folds=3, **grid).collect()
+        return {(r.num_trees, r.max_depth): r[2:4] for r in rows}, len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before
+
+    (many, jobs), (one, fewest) = search(trees=(3, 6), depths=(1, 2, 3)), search(trees=(6,), depths=(3,))
+    assert jobs <= fewest + 2 and one[6, 3] == many[6, 3]
+    assert search(trees=(3,), depths=(2,))[0][3, 2] == many[3, 2]
+
+
+def test_forest_finds_two_cuts(spark):
+    """Made-up readings: the label is 1 in the middle third of the only feature."""
+    rows = [(i % 3 + 1, int(100 <= i < 200), i * 7919, [float(i)]) for i in range(300)]
+    found = score_forests(spark.createDataFrame(rows, "fold int, label int, key long, features array<double>"), [(1, 1), (9, 2), (15, 2)])
+    assert [(r.num_trees, r.max_depth) for r in found] == [(1, 1), (9, 2), (15, 2)]
+    assert found[0].test_accuracy < 0.75 and min(found[1].test_accuracy, found[2].test_accuracy) > 0.9
+    assert 0 < found[1].fit_seconds < found[2].fit_seconds
+
+
 def test_saved_forest_scores_every_test_row(spark):
     d = data_dir("sf0.001")
     out = E.tuned_forest_scoring(spark, d, trees=(5, 10), depths=(2, 4), folds=3)
