@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 #: Width of the rounded corner of the hinge loss, which makes the loss smooth.
 CORNER = 0.05
 
+#: Rows whose features are expanded at once.
+PART_ROWS = 1000
+
 
 @dataclass
 class LinearModel:
@@ -69,13 +72,33 @@ def lbfgs(size: int, max_iterations: int, tolerance: float = 1e-5, memory: int =
     return x
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """Readings as few large rows, which pass to Python quickly, in one partition for each core."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                parts = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).flatten().to_numpy())
+                columns = [pa.array([np.ascontiguousarray(p, t).tobytes()], pa.binary()) for p, t in zip(parts, (np.int32, np.int8, float))]
+                yield pa.RecordBatch.from_arrays(columns, names=["fold", "label", "features"])
+
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "fold binary, label binary, features binary")
+
+
 def _batches(batches: Iterator[pa.RecordBatch], expand: Callable[[np.ndarray], np.ndarray] | None):
-    """Fold, label (-1 or 1) and features with a column of ones, batch by batch."""
+    """Fold, label (-1 or 1) and features, in parts that fit in a core's cache."""
     for batch in batches:
-        if len(batch):
-            rows = batch.column(2).flatten().to_numpy().reshape(len(batch), -1)
-            rows = expand(rows) if expand else rows
-            yield batch.column(0).to_numpy(), 2 * batch.column(1).to_numpy() - 1, np.column_stack((rows, np.ones(len(rows))))
+        for fold, label, features in zip(*(c.to_pylist() for c in batch.columns)):
+            fold, label = np.frombuffer(fold, np.int32), 2 * np.frombuffer(label, np.int8) - 1
+            features = np.frombuffer(features).reshape(len(fold), -1)
+            for at in range(0, len(fold), PART_ROWS):
+                part = slice(at, at + PART_ROWS)
+                yield fold[part], label[part], expand(features[part]) if expand else features[part]
+
+
+def _decide(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each model says about each row; the last weight is the intercept."""
+    return (x @ weights[:, :-1].T.astype(x.dtype)).astype(float) + weights[:, -1]
 
 
 def _sum_rows(rows: DataFrame, models: int, width: int) -> np.ndarray:
@@ -93,7 +116,8 @@ def train_linear_svms(
 
     Each minimises ``0.5 |w|^2 + c * sum(hinge)`` over the rows outside its fold, with an unpenalised intercept.
     ``expand`` maps a matrix of features to the one that the models see, inside the tasks. A model's ``seconds`` are its
-    shares of the passes it took part in; all models of a pass have equal shares. Persist ``rows`` before.
+    shares of the passes it took part in; all models of a pass have equal shares. Persist ``rows`` before. The driver gets
+    one small matrix for each core and pass, however many rows there are.
     """
     counts = {r[0]: r[1] for r in rows.groupBy("fold").count().collect()}
     total = sum(counts.values())
@@ -106,19 +130,22 @@ def train_linear_svms(
     searches = [lbfgs(width, max_iterations) for _ in models]
     points = [next(s) for s in searches]
     active = list(range(len(models)))
+    data = _packed(rows.select("fold", "label", "features")).persist()
 
     def losses(folds: np.ndarray, at: np.ndarray) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = np.zeros((len(at), width + 1))
             for fold, label, x in _batches(batches, expand):
-                gap = 1 - label[:, None] * (x @ at.T)
+                gap = 1 - label[:, None] * _decide(x, at)
                 used = (fold[:, None] != folds) & (gap > 0)
                 slope = np.where(used, np.minimum(gap / CORNER, 1), 0)
                 out[:, 0] += np.where(used, np.where(gap < CORNER, gap * gap / (2 * CORNER), gap - CORNER / 2), 0).sum(axis=0)
-                out[:, 1:] -= (slope * label[:, None]).T @ x
+                slope *= label[:, None]
+                out[:, 1:-1] -= slope.T.astype(x.dtype) @ x
+                out[:, -1] -= slope.sum(axis=0)
             yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["sums"])
 
-        return rows.mapInArrow(run, "sums binary")
+        return data.mapInArrow(run, "sums binary")
 
     while active:
         started = time.perf_counter()
@@ -145,13 +172,14 @@ def train_linear_svms(
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros((len(folds), 2))
         for fold, label, x in _batches(batches, expand):
-            right = (x @ weights.T > 0) == (label[:, None] > 0)
+            right = (_decide(x, weights) > 0) == (label[:, None] > 0)
             held = fold[:, None] == folds
             out += np.column_stack(((right & ~held).sum(axis=0), (right & held).sum(axis=0)))
         yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["sums"])
 
-    for model, size, (train, test) in zip(models, sizes, _sum_rows(rows.mapInArrow(hits, "sums binary"), len(models), 2)):
+    for model, size, (train, test) in zip(models, sizes, _sum_rows(data.mapInArrow(hits, "sums binary"), len(models), 2)):
         held = counts.get(model.fold, 0)
         model.train_accuracy = float(train / size) if total > held else None
         model.test_accuracy = float(test / held) if held else None
+    data.unpersist()
     return models

@@ -312,7 +312,8 @@ def svm_linear(spark: SparkSession, data_dir: str, c: float = 0.0001) -> DataFra
 def rbf_map(gamma: float = 1.0 / 24, dim: int = 512, seed: int = 0):
     """Random Fourier features of a matrix of readings, on which a linear model approximates an RBF kernel."""
     w, b = MD.RandomFourierFeatures(numFeatures=dim, gamma=gamma, inputDim=len(FEATURES), seed=seed).weights()
-    return lambda rows: np.sqrt(2.0 / dim) * np.cos(rows @ w + b)
+    w, b, scale = w.astype(np.float32), b.astype(np.float32), np.float32(np.sqrt(2.0 / dim))
+    return lambda rows: scale * np.cos(rows.astype(np.float32) @ w + b)
 
 
 def svm_rbf_approx(spark: SparkSession, data_dir: str, c: float = 1.0, gamma: float = 1.0 / 24) -> DataFrame:
