@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from tessera.session import materialize
 #: whose number grows with the square of the length.
 LONG_NAME = 64
 
+#: Shortened spellings that a task makes, or compares, at once.
+PART_SPELLINGS = 2_000_000
+
+#: Random factors for the places of a spelling.
+_PLACES = np.random.default_rng(1).integers(0, 2**64, LONG_NAME + 2, np.uint64) | np.uint64(1)
+
 
 def blank_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Null cells per column, and for text columns also empty strings, in one pass.
@@ -65,15 +73,66 @@ def cluster_names(df: DataFrame, col: str, count_name: str = "listing_count") ->
     return grouped.filter(F.col("_k") >= 2).select("fingerprint", "spellings", count_name)
 
 
+def _shortened_keys(names: list[str]) -> np.ndarray:
+    """Hashes of all spellings of names of one length with none, one or two characters left out: a row for each name.
+
+    A spelling's hash is the sum of its characters, each times the factor of its place. So it consists of
+    three parts of running sums: before the first gap, between the gaps, and behind them.
+    """
+    size = len(names[0])
+    letters = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32).reshape(-1, size).astype(np.uint64)
+    letters = (letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    letters ^= letters >> np.uint64(29)
+    sums = np.zeros((3, len(names), size + 1), np.uint64)
+    for gone in range(min(3, size)):
+        np.cumsum(letters[:, gone:] * _PLACES[: size - gone], axis=1, out=sums[gone, :, gone + 1 :])
+    whole, one, two = sums
+    i, j = np.triu_indices(size, 1)
+    return np.column_stack((
+        whole[:, -1],
+        whole[:, :-1] + one[:, -1:] - one[:, 1:],
+        whole[:, i] + one[:, j] - one[:, i + 1] + two[:, -1:] - two[:, j + 1],
+    ))
+
+
 def _shortened(names: DataFrame) -> DataFrame:
-    """Every spelling of a name with none, one or two characters left out, as ``key, _id``.
+    """Spellings with none, one or two characters left out that several names have in common, as ``key, _id``.
 
-    Names at most two edits apart have such a spelling in common.
+    Names at most two edits apart have such a spelling in common. Most spellings belong to one name only. They
+    are sorted out in shards, each with all spellings whose hashes fall into it, which cross the shuffle as packed numbers.
     """
-    places = names.withColumn("_i", F.explode(F.sequence(F.lit(0), "_length")))
-    places = places.withColumn("_j", F.explode(F.sequence("_i", "_length"))).where("_i = 0 or _i < _j")
-    left = F.expr("concat(substring(_name, 1, _i - 1), substring(_name, _i + 1, _j - _i - 1), substring(_name, _j + 1))")
-    return places.select(F.xxhash64(left).alias("key"), "_id")
+    total = names.agg(F.sum(F.expr("_length * (_length + 1) div 2 + 1"))).first()[0] or 0
+    shards = max(names.sparkSession.sparkContext.defaultParallelism, -(-total // PART_SPELLINGS))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist(), object)
+            sizes = np.array([len(t) for t in texts])
+            for size in np.unique(sizes):
+                same, step = np.flatnonzero(sizes == size), PART_SPELLINGS // (size * (size + 1) // 2 + 1)
+                for at in range(0, len(same), step):
+                    some = same[at : at + step]
+                    keys = _shortened_keys(list(texts[some]))
+                    of, keys = np.repeat(ids[some], keys.shape[1]), keys.ravel()
+                    shard = (keys >> np.uint64(32)) % np.uint64(shards)
+                    order = np.argsort(shard, kind="stable")
+                    found, starts = np.unique(shard[order], return_index=True)
+                    parts = [np.split(x[order], starts[1:]) for x in (keys, of)]
+                    columns = [pa.array([p.tobytes() for p in part], pa.binary()) for part in parts]
+                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *columns], names=["shard", "keys", "ids"])
+
+    def shared(parts: pa.Table) -> pa.Table:
+        keys, ids = (np.frombuffer(b"".join(parts[c].to_pylist()), np.int64) for c in ("keys", "ids"))
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
+        kept = np.repeat(several, np.diff(np.r_[starts, len(keys)]))
+        return pa.table({"key": keys[kept], "_id": ids[kept]})
+
+    packed = names.select("_id", "_name").mapInArrow(spell, "shard int, keys binary, ids binary")
+    met = packed.groupBy("shard").applyInArrow(shared, "key long, _id long")
+    return materialize(met.distinct(), "spellings")
 
 
 def _equal_thirds(names: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from tessera.operators.cleaning import near_names
+from tessera.operators.cleaning import _shortened, near_names
 from tessera.plans import listings as L
 from tests.helpers import data_dir
 
@@ -46,3 +46,9 @@ def test_listing_name_typos(spark):
     folder = data_dir("sf0.001")
     names = [r.name for r in spark.read.parquet(f"{folder}/listings.parquet").select("name").collect()]
     assert {tuple(r) for r in L.listing_name_typos(spark, folder).collect()} == _near(names)
+
+
+def test_only_spellings_of_several_names_are_compared(spark):
+    names = [(1, "Oak Pan", 7), (2, "Oak Pen", 7), (3, "Teak Table", 10), (4, "Steel Lamp", 10)]
+    found = _shortened(spark.createDataFrame(names, "_id long, _name string, _length int")).collect()
+    assert len(found) == 14 and {r._id for r in found} == {1, 2}  # without "a" or "e", and at most one more letter
