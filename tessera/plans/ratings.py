@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
-from tessera.operators.components import connected_components
+from tessera.operators.components import connected_components, with_totals
 from tessera.operators.indexing import dense_index
 from tessera.operators.relational import distinct_rows, outer_merge
 from tessera.session import (
@@ -282,8 +282,10 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: ``node``, ``component`` (the smallest id in it) and ``component_size``.
     """
     found = materialize(connected_components(_edges(spark, data_dir)), "components")
-    sizes = found.groupBy("component").agg(F.count("*").alias("component_size"))
-    return found.join(sizes, "component").select("node", "component", "component_size")
+    members = found.select(F.col("component").alias("u"), F.col("node").alias("v"))
+    sizes = members.groupBy("u").agg(F.count("*").alias("n"))
+    sized = with_totals(members, sizes.withColumn("m", F.col("n")))
+    return sized.select(F.col("v").alias("node"), F.col("u").alias("component"), F.col("m").alias("component_size"))
 
 
 RATING_GRAPH_COMPONENTS_SQL = """

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
+from tessera.operators.components import connected_components, with_totals
 from tessera.plans import ratings as RT
 from tessera.sources.edges import edge_list_scan
 from tests.helpers import assert_same_rows, data_dir, duck
@@ -266,3 +267,13 @@ def test_pagerank_of_a_packed_graph(spark, tmp_path):
     got = {r[0]: r[1] for r in G.pagerank(edges, iterations=3)[0].collect()}
     want = {r[0]: r[1] for r in G.pagerank(table, iterations=3)[0].collect()}
     assert got == pytest.approx(want)
+
+
+def test_links_of_a_hub_are_dealt_into_blocks(spark):
+    links = spark.createDataFrame([(0, v) for v in range(1, 101)] + [(200, 201)], "u bigint, v bigint")
+    totals = spark.createDataFrame([(0, -1, 100), (200, -2, 1)], "u bigint, m bigint, n bigint")
+    dealt = with_totals(links, totals, block_links=10)
+    assert sorted((r.u, r.v, r.m) for r in dealt.collect()) == [(0, v, -1) for v in range(1, 101)] + [(200, 201, -2)]
+    assert dealt.where("u = 0").select("block").distinct().count() == 10
+    found = connected_components(links, "v", "u", block_links=10).collect()
+    assert sorted(map(tuple, found)) == [(v, 0) for v in range(101)] + [(200, 200), (201, 200)]
