@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators.components import connected_components, with_totals
 from tessera.plans import ratings as RT
+from tessera.session import materialize_by
 from tessera.sources.edges import edge_list_scan
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -277,3 +278,11 @@ def test_links_of_a_hub_are_dealt_into_blocks(spark):
     assert dealt.where("u = 0").select("block").distinct().count() == 10
     found = connected_components(links, "v", "u", block_links=10).collect()
     assert sorted(map(tuple, found)) == [(v, 0) for v in range(101)] + [(200, 200), (201, 200)]
+
+
+def test_rows_in_buckets_are_joined_without_a_shuffle(spark):
+    rows = materialize_by(spark.range(100).selectExpr("id % 10 AS node", "id"), ["node"])
+    others = materialize_by(spark.range(10).selectExpr("id AS node", "id AS other"), ["node"])
+    joined = rows.join(others.hint("merge"), "node")
+    assert joined.count() == 100 and joined.where("node <> other").count() == 0
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
