@@ -336,7 +336,8 @@ def stratified_folds(df: DataFrame, seed: int, folds: int, label: str = "label")
     ids = df.groupBy("reading_id").agg(F.min(label).alias("_label"))
     ordered = ids.withColumn("_order", F.struct("_label", hash_uniform(seed, F.col("reading_id")), "reading_id"))
     dealt = dense_index(ordered, "_order", "_row")
-    return df.join(dealt.select("reading_id", (F.col("_row") % folds + 1).cast("int").alias("fold")), "reading_id")
+    dealt = dealt.select("reading_id", (F.col("_row") % folds + 1).cast("int").alias("fold"))
+    return df.join(dealt.hint("merge"), "reading_id")  # compressed ids look small enough to be broadcast by way of the driver
 
 
 def _best_flags(results: list[dict], order) -> list[dict]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as MD
+from tessera.operators import svm as SV
 from tessera.operators.graph import path_metrics
 from tessera.operators.forests import score_forests
 from tessera.operators.svm import LinearModel, train_linear_svms
@@ -385,3 +386,17 @@ def test_tree_queries_agree(spark):
     right = [routed[r.reading_id].prediction == r.y for r in E._test(spark, d).collect()]
     assert E.tree_test_accuracy(spark, d).first().accuracy == pytest.approx(np.mean(right))
     assert E.bagged_forest_fit(spark, d, trees=2, max_depth=2).select("tree_id").distinct().count() == 2
+
+
+def test_svm_passes_return_one_matrix_per_core(spark, monkeypatch):
+    rows = [(i % 2, float(i % 3 % 2), [float(i % 3), float(i % 5)]) for i in range(300)]
+    rows = spark.createDataFrame(rows, "fold int, label double, features array<double>").repartition(60)
+    returned, add_up = [], SV._sum_rows
+    monkeypatch.setattr(SV, "_sum_rows", lambda sums, *size: returned.append(sums.count()) or add_up(sums, *size))
+    SV.train_linear_svms(rows, [LinearModel(1.0, 0)], max_iterations=2)
+    assert returned and max(returned) <= spark.sparkContext.defaultParallelism
+
+
+def test_random_features_take_single_precision():
+    found = E.rbf_map(dim=2000)(np.array([[0.0] * 24, [0.5] + [0.0] * 23]))
+    assert found.dtype == np.float32 and found[0] @ found[1] == pytest.approx(math.exp(-0.25 / 24), abs=0.1)
