@@ -3,7 +3,8 @@
 A grid search fits one model for each setting and fold. Their data are the same rows but for the fold left out,
 so each pass computes loss and gradient of all models at once: one matrix product for each batch of rows. Every model
 follows its own optimiser (L-BFGS), which asks for the loss at one point after the other. The number of passes is that of
-the slowest model, not the sum over all.
+the slowest model, not the sum over all. Features that rise and fall together would make it large, so a first pass
+multiplies them with each other, and the optimisers search along directions in which the rows are spread evenly.
 """
 
 from __future__ import annotations
@@ -109,6 +110,16 @@ def _sum_rows(rows: DataFrame, models: int, width: int) -> np.ndarray:
     return out
 
 
+def _even_directions(spread: np.ndarray, penalties: list[float]) -> list[np.ndarray]:
+    """For each penalty the matrix whose columns are directions in which the loss is curved about alike.
+
+    ``spread`` has the mean products of the features, of which the lower half counts. Equal penalties share a matrix.
+    """
+    curved, directions = np.linalg.eigh(spread)
+    made = {p: directions / np.sqrt(np.maximum(curved, 0) + p) for p in set(penalties)}
+    return [made[p] for p in penalties]
+
+
 def train_linear_svms(
     rows: DataFrame, models: list[LinearModel], expand: Callable[[np.ndarray], np.ndarray] | None = None, max_iterations: int = 100
 ) -> list[LinearModel]:
@@ -127,10 +138,21 @@ def train_linear_svms(
         return models
     inputs = np.array([first[0]], float)
     width = (expand(inputs) if expand else inputs).shape[1] + 1
+    data = _packed(rows.select("fold", "label", "features")).persist()
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros((width, width))
+        for _, _, x in _batches(batches, expand):
+            out[:-1, :-1] += x.T @ x
+            out[-1, :-1] += x.sum(axis=0)
+            out[-1, -1] += len(x)
+        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["sums"])
+
+    spread = _sum_rows(data.mapInArrow(products, "sums binary"), width, width) / total
+    bases = _even_directions(spread, [1 / (m.c * n) for m, n in zip(models, sizes)])
     searches = [lbfgs(width, max_iterations) for _ in models]
-    points = [next(s) for s in searches]
+    points = [base @ next(s) for base, s in zip(bases, searches)]
     active = list(range(len(models)))
-    data = _packed(rows.select("fold", "label", "features")).persist()
 
     def losses(folds: np.ndarray, at: np.ndarray) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +182,10 @@ def train_linear_svms(
             loss = sums[row, 0] + 0.5 * float(weight[row] @ at[row])
             models[i].seconds += (time.perf_counter() - started) / len(active)
             try:
-                points[i] = searches[i].send((loss, sums[row, 1:] + weight[row]))
+                points[i] = bases[i] @ searches[i].send((loss, bases[i].T @ (sums[row, 1:] + weight[row])))
                 going.append(i)
             except StopIteration as end:
-                models[i].weights = end.value
+                models[i].weights = bases[i] @ end.value
         active = going
 
     weights = np.array([m.weights for m in models])

@@ -341,6 +341,14 @@ def test_models_trained_together_equal_separate_ones(spark):
         assert (model.train_accuracy, model.test_accuracy) == pytest.approx((right[~held].mean(), right[held].mean()))
 
 
+def test_kernel_features_take_few_passes(spark, monkeypatch):
+    """Random features of a wide kernel nearly repeat each other, which must not slow the search down."""
+    passes, sums = [], SV._sum_rows
+    monkeypatch.setattr(SV, "_sum_rows", lambda *args: passes.append(1) or sums(*args))
+    E.svm_rbf_approx(spark, data_dir("sf0.01"))
+    assert len(passes) <= 25
+
+
 def test_kernel_approximation_is_trained_and_scored(spark):
     found = {r.split: r.accuracy for r in E.svm_rbf_approx(spark, data_dir("sf0.01")).collect()}
     test = [r.y for r in E._test(spark, data_dir("sf0.01")).select("y").collect()]
