@@ -116,11 +116,12 @@ def score_forests(rows: DataFrame, settings: list[tuple[int, int]], seed: int =
     features tried at each split. Its trees vote with the label shares of their leaves. A setting's time is its share of the passes.
     """
     spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    rows = rows.coalesce(tasks)  # one task merges what all partitions know of the features' spread, so few make it quick
     first = rows.select("features").first()
     if first is None:
         return []
     features = len(first[0])
-    tasks = spark.sparkContext.defaultParallelism
     data = _binned(rows.select("fold", F.col("label").cast("int").alias("label"), "key", "features"), features).repartition(tasks).persist()
     sizes = dict(data.groupBy("fold").count().collect())
     folds, total = sorted(sizes), sum(sizes.values())

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import forests as FO
 from tessera.operators import models as MD
 from tessera.operators import svm as SV
 from tessera.operators.graph import path_metrics
@@ -274,6 +275,14 @@ def test_forest_finds_two_cuts(spark):
     assert 0 < found[1].fit_seconds < found[2].fit_seconds
 
 
+def test_spread_of_features_is_merged_from_few_partitions(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("cast(id % 2 AS int) fold", "cast(id % 3 = 0 AS int) label", "id key", "array(rand(1)) features")
+    partitions, binned = [], FO._binned
+    monkeypatch.setattr(FO, "_binned", lambda df, n: partitions.append(df.rdd.getNumPartitions()) or binned(df, n))
+    assert len(score_forests(rows.repartition(60), [(2, 1)])) == 1
+    assert partitions and max(partitions) <= spark.sparkContext.defaultParallelism
+
+
 def test_saved_forest_scores_every_test_row(spark):
     d = data_dir("sf0.001")
     out = E.tuned_forest_scoring(spark, d, trees=(5, 10), depths=(2, 4), folds=3)
