@@ -83,7 +83,10 @@ class PieceEncoder(dict):
 
     def _encode_letters(self, letters: str) -> bytes:
         """The ids of one pre-token: letters, perhaps with a space before them."""
-        written = letters.encode().decode("latin-1").translate(self._table)
+        if letters.isascii():  # only the space is written in another way
+            written = self._table[ord(" ")] + letters[1:] if letters[0] == " " else letters
+        else:
+            written = letters.encode().decode("latin-1").translate(self._table)
         return b"".join([self._packed[t.id] for t in self._model.tokenize(written)])
 
     def __missing__(self, word: str) -> bytes:
