@@ -37,7 +37,7 @@ SHARD_TOKENS = 2_000_000
 DISCOUNTED = 5
 
 #: Entries that a task gathers before it passes them on: counts, and pairs of the texts it scores.
-_HELD = 1_500_000
+_HELD = 1_000_000
 _ASKED = 400_000
 
 _END = np.uint64(1)  # the hash of the token that ends each text
@@ -107,9 +107,12 @@ def _shard(first: np.ndarray, second: np.ndarray, keys: np.ndarray, shards: int)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each first stands, and the sums of their counts."""
-    keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
-    return keys, first, np.bincount(same, counts, len(keys)).astype(np.int64)
+    """Distinct keys in order, a place where each stands, and the sums of their counts."""
+    order = np.argsort(keys)
+    keys, new = keys[order], np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(new)
+    return keys[starts], order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -158,6 +161,7 @@ def _count_pairs(texts: DataFrame, common: Broadcast, shards: int) -> DataFrame:
 
     def merged(parts: list[tuple]) -> tuple[np.ndarray, ...]:
         first, second, counts = (np.concatenate(c) for c in zip(*parts))
+        parts.clear()  # sorting needs the room
         keys, at, counts = _summed(_pair_keys(first, second), counts)
         return first[at], second[at], counts, keys
 
@@ -377,9 +381,11 @@ def score_texts(docs: DataFrame, model: KatzModel, id_column: str = "doc_id", te
                 if kind == 0 or name != shard:
                     first, second, counts = unpack(data, 3) if kind == 0 else (nothing, nothing, nothing)
                     keys = _pair_keys(first, second)  # in order
-                    _, rare, sums = _own_counts(second, counts, common.value)
+                    del first
+                    uncommon = second >= _RARE
+                    rare, _, sums = _summed(second[uncommon], counts[uncommon])
                     counts, shard = counts.copy(), name
-                    del first, second
+                    del second, uncommon
                 if kind == 0:
                     continue
                 rows, before, word = unpack(data, 3)
