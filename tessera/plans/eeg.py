@@ -7,7 +7,10 @@ The split into training and test rows is a seeded hash of ``reading_id`` (70/30
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ TREE_FEATURES = TR.Features(tuple(FEATURES), ("site",))
 SPLIT_SEED, TRAIN_SHARE = 100, 0.7
 CV_SEED, CV_FOLDS = 7, 4
 GRID_SEED, GRID_FOLDS = 11, 10
+REPORT_SECTIONS = 4  # worked on at a time
 _SVM_MEANS = {"train_accuracy": "train_accuracy", "test_accuracy": "test_accuracy", "fit_seconds": "seconds"}
 
 
@@ -416,23 +420,28 @@ def svm_grid_search(
 
 def eeg_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole classifier script as report lines: split sizes, least squares, forest,
-    importances, both grid searches, the SVMs and PCA. Output ``section, line_no, line``."""
-    lines: list[tuple[str, str]] = []
-
-    def add(section: str, df: DataFrame):
-        for r in df.collect():
-            lines.append((section, ", ".join(f"{k}={v}" for k, v in r.asDict().items())))
-
-    split = train_test_split(spark, data_dir).groupBy("split").count()
-    add("split", split.orderBy("split"))
-    add("linear_regression", linear_regression_classify(spark, data_dir).filter(~F.col("name").startswith("x")))
-    add("random_forest", random_forest_classify(spark, data_dir))
-    imp = feature_importances(spark, data_dir)
-    add("importance", imp.filter(F.col("rank").isin(1, len(FEATURES))).orderBy("rank"))
-    add("forest_grid", forest_grid_search(spark, data_dir).filter("is_best"))
-    add("svm_rbf", svm_rbf_approx(spark, data_dir))
-    add("svm_grid", svm_grid_search(spark, data_dir).filter("is_best"))
-    add("svm_linear", svm_linear(spark, data_dir))
-    add("pca", pca_summary(spark, data_dir))
-    rows = [(s, i + 1, line) for i, (s, line) in enumerate(lines)]
+    importances, both grid searches, the SVMs and PCA. Output ``section, line_no, line``.
+
+    Sections do not need each other. Most of their passes over the readings are short and leave
+    cores idle, so several sections are worked on at a time.
+    """
+    sections = {
+        "split": lambda: train_test_split(spark, data_dir).groupBy("split").count().orderBy("split"),
+        "linear_regression": lambda: linear_regression_classify(spark, data_dir).filter(~F.col("name").startswith("x")),
+        "random_forest": lambda: random_forest_classify(spark, data_dir),
+        "importance": lambda: feature_importances(spark, data_dir).filter(F.col("rank").isin(1, len(FEATURES))).orderBy("rank"),
+        "forest_grid": lambda: forest_grid_search(spark, data_dir).filter("is_best"),
+        "svm_rbf": lambda: svm_rbf_approx(spark, data_dir),
+        "svm_grid": lambda: svm_grid_search(spark, data_dir).filter("is_best"),
+        "svm_linear": lambda: svm_linear(spark, data_dir),
+        "pca": lambda: pca_summary(spark, data_dir),
+    }
+
+    def lines(section: str) -> list[tuple[str, str]]:
+        found = sections[section]().collect()
+        return [(section, ", ".join(f"{k}={v}" for k, v in r.asDict().items())) for r in found]
+
+    with ThreadPoolExecutor(REPORT_SECTIONS) as pool:
+        report = [line for part in pool.map(inheritable_thread_target(spark)(lines), sections) for line in part]
+    rows = [(s, i + 1, line) for i, (s, line) in enumerate(report)]
     return spark.createDataFrame(rows, "section string, line_no int, line string")

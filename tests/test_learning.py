@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import threading
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
@@ -417,3 +418,26 @@ def test_svm_passes_return_one_matrix_per_core(spark, monkeypatch):
 def test_random_features_take_single_precision():
     found = E.rbf_map(dim=2000)(np.array([[0.0] * 24, [0.5] + [0.0] * 23]))
     assert found.dtype == np.float32 and found[0] @ found[1] == pytest.approx(math.exp(-0.25 / 24), abs=0.1)
+
+
+def test_report_works_on_several_sections_at_a_time(spark, monkeypatch):
+    both = threading.Barrier(2)
+
+    def part(name, waits=False):
+        def query(*_):
+            if waits:
+                both.wait(timeout=60)  # breaks if the other section has to wait for this one
+            return spark.createDataFrame([(name, 1, True)], "name string, rank int, is_best boolean")
+
+        return query
+
+    parts = [
+        "linear_regression_classify", "random_forest_classify", "feature_importances", "forest_grid_search",
+        "svm_rbf_approx", "svm_grid_search", "svm_linear", "pca_summary",
+    ]
+    for name in parts:
+        monkeypatch.setattr(E, name, part(name, waits=name in parts[:2]))
+    lines = E.eeg_model_report(spark, data_dir("sf0.001")).collect()
+    assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
+    assert [r.section for r in lines[:2]] == ["split", "split"]
+    assert [r.line.split(",")[0] for r in lines[2:]] == [f"name={name}" for name in parts]
