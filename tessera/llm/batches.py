@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; temporary arrays take about forty times as much.
 GROUP_BYTES = 1 << 20
@@ -124,19 +125,20 @@ def text_groups(texts: pa.Array) -> Iterator[Group]:
 
     A text longer than that forms a group of its own.
     """
-    values = [v or b"" for v in texts.cast(pa.binary()).to_pylist()]
+    texts = texts.cast(pa.binary())
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     first = size = 0
-    for i, value in enumerate(values):
-        if size and size + len(value) >= GROUP_BYTES:
-            yield _group(values, first, i)
+    for i, length in enumerate(lengths):
+        if size and size + length >= GROUP_BYTES:
+            yield _group(texts, first, i)
             first, size = i, 0
-        size += len(value) + 1
-    if first < len(values):
-        yield _group(values, first, len(values))
+        size += length + 1
+    if first < len(lengths):
+        yield _group(texts, first, len(lengths))
 
 
-def _group(values: list[bytes], first: int, last: int) -> Group:
-    part = values[first:last]
+def _group(texts: pa.Array, first: int, last: int) -> Group:
+    part = [v or b"" for v in texts.slice(first, last - first).to_pylist()]  # the others are not copied yet
     data = np.frombuffer(b"\n".join(part) + b"\n", dtype=np.uint8)
     starts = np.zeros(len(part) + 1, dtype=np.int64)
     np.cumsum([len(v) + 1 for v in part], out=starts[1:])

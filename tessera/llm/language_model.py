@@ -31,7 +31,7 @@ COMMON_WORDS = 1 << 19
 COMMON_PAIRS = 1 << 19
 
 #: Training tokens for each shard of the pair counts.
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5

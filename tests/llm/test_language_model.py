@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tessera.llm import language_model
+from tessera.llm.batches import text_groups
 from tessera.llm.language_model import score_texts, train_katz_model
 from tests.llm.texts import ODD_TEXTS, documents, lower, prose, words
 
@@ -84,3 +87,13 @@ def test_repeated_rows_missing_ids_and_no_training(spark):
     rows = score_texts(docs, model).collect()
     assert sorted(r.n_tokens for r in rows) == [1, 3, 3] and all(r.score == 0 and r.n_known == 0 for r in rows)
     assert score_texts(docs.limit(0), train_katz_model(docs)).collect() == []
+
+
+def test_texts_of_a_batch_are_copied_group_by_group():
+    texts = pa.array([None, "", *["some words " * 20_000] * 100])
+    tracemalloc.start()
+    rows = [row for group in text_groups(texts) for row in group.rows]
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == list(range(102))
+    assert most < texts.nbytes / 3
