@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ SHARDS = 2
 _HELD_COUNTS = 6_000_000
 _HELD_PHRASES = 1_000_000
 
+#: Phrases that can be frequent for each part in which their counts are added up.
+_PART_PHRASES = 10_000
+
+_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+
 #: Parts into which the phrases of a language are dealt to find its best ones.
 _RANK_PARTS = 64
 
@@ -77,15 +83,35 @@ class _Found:
             self.parts = [(hashes, sums, words[first], langs[first], texts)]
             self.rows = len(hashes)
 
-    def drain(self, lang_names: list[str]) -> Iterator[pa.RecordBatch]:
-        """The phrases so far, which are then forgotten."""
+    def drain(self, lang_names: list[str], parts: int) -> Iterator[pa.RecordBatch]:
+        """The phrases so far, as a bundle for each part, which are then forgotten."""
         self.merge()
-        for _, counts, words, langs, texts in self.parts:
+        for hashes, counts, words, langs, texts in self.parts:
             names = pa.array(lang_names, pa.string()).take(pa.array(langs))
-            yield pa.RecordBatch.from_arrays([names, texts, pa.array(words), pa.array(counts)], names=["lang", "phrase", "words", "n"])
+            yield _bundled(hashes % np.uint64(parts), pa.table([names, texts, pa.array(words), pa.array(counts)], schema=_PHRASES))
         self.parts, self.rows = [], 0
 
 
+def _bundled(part: np.ndarray, phrases: pa.Table) -> pa.RecordBatch:
+    """One row for each part, with its phrases in their order, of which neighbours share their beginnings and so take few bytes."""
+    phrases = phrases.append_column("part", pa.array(part.astype(np.int32)))
+    phrases = phrases.sort_by([("part", "ascending"), ("phrase", "ascending")])
+    names, starts = np.unique(phrases["part"].to_numpy(), return_index=True)
+    data = []
+    for start, stop in zip(starts, [*starts[1:], len(phrases)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _PHRASES, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(phrases.slice(start, stop - start).drop_columns("part").combine_chunks())
+        data.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(data, pa.binary())], names=["part", "data"])
+
+
+def _added(phrases: list[pa.Table]) -> pa.Table:
+    """Equal phrases as one, with the sum of their counts."""
+    sums = pa.concat_tables(phrases).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n"}).select(_PHRASES.names)
+
+
 class _Words:
     """The words of a group of texts, in order: hashes that tell languages apart, and their pieces."""
 
@@ -192,8 +218,12 @@ def _reached(counts: DataFrame, min_count: int) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _count_texts(texts: DataFrame, bitmap: np.ndarray, max_words: int) -> DataFrame:
-    """Counts by text of the phrases that can be frequent, and all words of a language as phrase of length 0."""
+def _count_texts(texts: DataFrame, bitmap: np.ndarray, max_words: int, min_count: int) -> DataFrame:
+    """Frequent phrases by text, and all words of a language as phrase of length 0: ``lang``, ``phrase``, ``words``, ``a``.
+
+    Tasks send their counts in bundles, by a part of the phrases' hashes. There are more parts the more phrases can be frequent.
+    """
+    parts = 1 + int(np.bitwise_count(bitmap).sum(dtype=np.int64)) // _PART_PHRASES
     sent = texts.sparkSession.sparkContext.broadcast(_sent(bitmap))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,12 +251,25 @@ def _count_texts(texts: DataFrame, bitmap: np.ndarray, max_words: int) -> DataFr
             if found.rows > _HELD_PHRASES:
                 found.merge()
                 if found.rows > _HELD_PHRASES // 2:
-                    yield from found.drain(list(names))
-        yield from found.drain(list(names))
-        columns = [pa.array(list(names), pa.string()), pa.array([""] * len(names)), pa.array([0] * len(names), pa.int32())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([totals[i] for i in range(len(names))], pa.int64())], names=["lang", "phrase", "words", "n"])
-
-    return texts.mapInArrow(run, "lang string, phrase string, words int, n long")
+                    yield from found.drain(list(names), parts)
+        yield from found.drain(list(names), parts)
+        if names:
+            columns = [list(names), [""] * len(names), [0] * len(names), [totals[i] for i in range(len(names))]]
+            yield _bundled(np.zeros(len(names)), pa.table(columns, schema=_PHRASES))
+
+    def add_up(bundles: pa.Table) -> pa.Table:
+        held, rows = [], 0
+        for data in bundles["data"]:
+            held.append(pa.ipc.open_stream(data.as_buffer()).read_all())
+            rows += len(held[-1])
+            if rows > _HELD_PHRASES:
+                held, rows = [_added(held)], 0
+        sums = _added(held)
+        frequent = pc.or_(pc.greater_equal(sums["n"], min_count), pc.equal(sums["words"], 0))
+        return sums.filter(frequent).rename_columns(["lang", "phrase", "words", "a"])
+
+    bundles = texts.mapInArrow(run, "part int, data binary")
+    return bundles.groupBy("part").applyInArrow(add_up, "lang string, phrase string, words int, a long")
 
 
 def count_phrases(
@@ -260,8 +303,7 @@ def count_phrases(
             # What a phrase counts lies in as many scans in a row as there are shards.
             bitmap = bitmap | _reached(spark.read.schema(_PACKED).parquet(*written[-shards:]), min_count)
         turn += 1
-    counts = _count_texts(dealt.select("lang", "text"), bitmap, max_words).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
-    return materialize(counts.where((F.col("a") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
+    return materialize(_count_texts(dealt.select("lang", "text"), bitmap, max_words, min_count), "frequent-phrases")
 
 
 def _words(phrase: str, first: F.Column | int, size: F.Column | int) -> F.Column:

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm.phrases import count_phrases, mine_phrases
+import numpy as np
+import pyarrow as pa
+
+from tessera.llm.phrases import _Found, count_phrases, mine_phrases
 from tests.llm.texts import ODD_TEXTS, lower
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long, slot int"
@@ -72,3 +75,16 @@ def test_longer_phrases_start_late_and_are_complete(spark):
 
 def test_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_leave_a_task_in_bundles():
+    """However many phrases a task has counted, it sends one row for each part."""
+    found, names = _Found(), [f"phrase {i}" for i in range(5000)]
+    for _ in range(2):
+        found.add(np.arange(5000, dtype=np.uint64), np.full(5000, 3), np.full(5000, 2, np.int32), np.zeros(5000, np.int32), pa.array(names))
+    (sent,) = found.drain(["en"], 4)
+    assert sent["part"].to_pylist() == [0, 1, 2, 3]
+    for part, data in zip(range(4), sent["data"]):
+        rows = pa.ipc.open_stream(data.as_buffer()).read_all().to_pylist()
+        assert sorted(r["phrase"] for r in rows) == sorted(names[part::4])
+        assert {(r["lang"], r["words"], r["n"]) for r in rows} == {("en", 2, 6)}
