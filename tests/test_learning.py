@@ -437,7 +437,8 @@ def test_report_works_on_several_sections_at_a_time(spark, monkeypatch):
     ]
     for name in parts:
         monkeypatch.setattr(E, name, part(name, waits=name in parts[:2]))
-    lines = E.eeg_model_report(spark, data_dir("sf0.001")).collect()
+    monkeypatch.setattr(E, "train_test_split", lambda *_: spark.createDataFrame([(1, "train"), (2, "test")], "reading_id long, split string"))
+    lines = E.eeg_model_report(spark, "unread").collect()
     assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))
     assert [r.section for r in lines[:2]] == ["split", "split"]
     assert [r.line.split(",")[0] for r in lines[2:]] == [f"name={name}" for name in parts]
