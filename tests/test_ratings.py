@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators.components import connected_components, with_totals
 from tessera.plans import ratings as RT
-from tessera.session import materialize_by
+from tessera.session import checkpoint_root, materialize_by
 from tessera.sources.edges import edge_list_scan
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -165,6 +165,18 @@ def test_path_metrics_brute_force(spark):
     assert got.mean_path_length == pytest.approx(mean)
 
 
+def test_path_metrics_packs_sources_and_keeps_one_round(spark):
+    edges = [(i, (2 * i + k) % 1300) for i in range(1300) for k in (0, 1)]
+    searches = f"{checkpoint_root(spark).removeprefix('file:')}/tessera/bfs"
+    before = set(os.listdir(searches)) if os.path.exists(searches) else set()
+    got = G.path_metrics(spark.createDataFrame(edges, "src bigint, dst bigint")).first()
+    pairs, diam, mean = _bfs_metrics(edges)
+    assert (got.reachable_pairs, got.diameter) == (pairs, diam)
+    assert got.mean_path_length == pytest.approx(mean)
+    (left,) = set(os.listdir(searches)) - before
+    assert spark.read.parquet(f"{searches}/{left}").count() == 2 * 1300
+
+
 def test_edge_list_scan(spark, tmp_path):
     p = tmp_path / "edges"
     p.mkdir()
